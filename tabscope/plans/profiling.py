@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tabscope.operators import columns as C
 from tabscope.operators import profile as P
+from tabscope.plans.reference_columns import LOANS, PURCHASES, present, union_all, value
 from tabscope.plans.tables import table
 from tabscope.session import new_output_dir
 
+_NUMERIC = ("bigint", "double")
+
 
 def column_roles(spark: SparkSession, base: str) -> DataFrame:
     """Role of each purchases column: datetime, numeric, categorical or text."""
@@ -130,3 +133,94 @@ def quality_audit(spark: SparkSession, base: str) -> DataFrame:
     audit.write.mode("overwrite").parquet(f"{out}/columns")
     dups.write.mode("overwrite").parquet(f"{out}/duplicates")
     return spark.read.parquet(f"{out}/columns")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COLUMN_INFO_SQL = union_all([
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS ordinal, CAST(count(*) FILTER (WHERE {present(c, t)}) AS BIGINT) AS non_null, "
+    f"'{t}' AS data_type FROM purchases"
+    for i, (c, t) in enumerate(PURCHASES, start=1)
+])
+
+DATASET_OVERVIEW_SQL = (
+    "SELECT CAST(n AS BIGINT) AS rows, CAST(16 AS INTEGER) AS columns, CAST(m AS BIGINT) AS missing_cells, "
+    "CASE WHEN n > 0 THEN 100.0 * m / (n * 16) ELSE 0.0 END AS missing_pct, CAST(b AS BIGINT) AS logical_bytes "
+    "FROM (SELECT count(*) AS n, "
+    + " + ".join(f"count(*) FILTER (WHERE NOT {present(c, t)})" for c, t in PURCHASES) + " AS m, "
+    + " + ".join(f"coalesce(sum(strlen(\"{c}\")), 0)" if t == "string" else f"8 * count(\"{c}\")" for c, t in PURCHASES)
+    + " AS b FROM purchases) s"
+)
+
+MISSING_BY_COLUMN_SQL = (
+    "SELECT column_name, missing, CASE WHEN rows > 0 THEN round_even(100.0 * missing / rows, 2) ELSE 0.0 END AS missing_pct, "
+    "CAST(row_number() OVER (ORDER BY missing DESC, ordinal) AS INTEGER) AS rank FROM ("
+    + union_all([f"SELECT '{c}' AS column_name, {i} AS ordinal, CAST(count(*) FILTER (WHERE NOT {present(c, t)}) AS BIGINT) AS missing, "
+                 f"count(*) AS rows FROM purchases" for i, (c, t) in enumerate(PURCHASES, start=1)])
+    + ")"
+)
+
+DUPLICATE_COUNT_SQL = (
+    "SELECT 'purchases' AS table_name, CAST((SELECT count(*) FROM purchases) AS BIGINT) AS rows, "
+    "CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM purchases)) AS BIGINT) AS distinct_rows, "
+    "CAST((SELECT count(*) FROM purchases) - (SELECT count(*) FROM (SELECT DISTINCT * FROM purchases)) AS BIGINT) AS duplicates "
+    "UNION ALL SELECT 'loans', CAST((SELECT count(*) FROM loans) AS BIGINT), "
+    "CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM loans)) AS BIGINT), "
+    "CAST((SELECT count(*) FROM loans) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loans)) AS BIGINT)"
+)
+
+NUMERIC_SUMMARY_SQL = union_all([
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, quantile_cont(v, 0.5) AS median, "
+    f"CASE WHEN count(v) = 1 THEN 0.0 ELSE stddev_samp(v) END AS std, min(v) AS min, quantile_cont(v, 0.25) AS q1, "
+    f"quantile_cont(v, 0.75) AS q3, max(v) AS max, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr, "
+    f"CASE WHEN count(v) >= 3 THEN coalesce(skewness(v), 0.0) END AS skewness, "
+    f"CASE WHEN count(v) >= 4 THEN coalesce(kurtosis(v), 0.0) END AS kurtosis "
+    f"FROM (SELECT {value(c, t)} AS v FROM purchases)"
+    for c, t in PURCHASES if t in _NUMERIC
+])
+
+CATEGORICAL_SUMMARY_SQL = union_all([
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS levels, "
+    f"(SELECT \"{c}\" FROM purchases WHERE \"{c}\" IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS mode, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM purchases WHERE \"{c}\" IS NOT NULL GROUP BY \"{c}\" ORDER BY count(*) DESC, \"{c}\" LIMIT 1) AS mode_freq "
+    f"FROM purchases"
+    for c, t in PURCHASES if t == "string"
+])
+
+TOP_CATEGORIES_SQL = (
+    "SELECT column_name, CAST(rank AS INTEGER) AS rank, value, rows, round_even(100.0 * rows / (SELECT count(*) FROM purchases), 2) AS pct FROM ("
+    "SELECT column_name, value, rows, row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC NULLS LAST) AS rank FROM ("
+    + union_all([f"SELECT '{c}' AS column_name, \"{c}\" AS value, CAST(count(*) AS BIGINT) AS rows FROM purchases GROUP BY 2"
+                 for c, t in PURCHASES if t == "string"])
+    + ")) WHERE rank <= 10"
+)
+
+KPI_SUMMARY_SQL = union_all([
+    f"SELECT '{tbl}' AS table_name, '{c}' AS column_name, sum(v) AS total, avg(v) AS average, min(v) AS min, max(v) AS max "
+    f"FROM (SELECT {value(c, 'double')} AS v FROM {tbl}) HAVING count(v) > 0"
+    for tbl, c in (("purchases", "revenue"), ("purchases", "cost"), ("loans", "annual_income"), ("loans", "loan_amount"))
+])
+
+IQR_OUTLIER_COUNTS_SQL = (
+    "SELECT column_name, q1, q3, lo AS lower_fence, hi AS upper_fence, outliers, "
+    "CAST(row_number() OVER (ORDER BY outliers DESC, ordinal) AS INTEGER) AS rank FROM ("
+    + union_all([
+        f"SELECT '{c}' AS column_name, {i} AS ordinal, q1, q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, "
+        f"(SELECT CAST(count(*) AS BIGINT) FROM loans WHERE \"{c}\" < q1 - 1.5 * (q3 - q1) OR \"{c}\" > q3 + 1.5 * (q3 - q1)) AS outliers "
+        f"FROM (SELECT quantile_cont(\"{c}\", 0.25) AS q1, quantile_cont(\"{c}\", 0.75) AS q3 FROM loans)"
+        for i, (c, t) in enumerate(LOANS, start=1) if t in _NUMERIC])
+    + ")"
+)
+
+ID_COLUMNS_SQL = union_all([
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {value(c, t) if t == 'double' else chr(34) + c + chr(34)}) AS BIGINT) AS distinct_values, "
+    f"CAST(count(*) AS BIGINT) AS row_count, "
+    f"(count(DISTINCT {value(c, t) if t == 'double' else chr(34) + c + chr(34)}) > 0.9 * count(*)) OR lower('{c}') LIKE '%id' AS is_id FROM purchases"
+    for c, t in PURCHASES
+])
+
+APPROX_TOP_ACCOUNTS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rows_estimate DESC, account_id) AS INTEGER) AS rank, account_id, rows_estimate "
+    "FROM (SELECT account_id, CAST(count(*) AS BIGINT) AS rows_estimate FROM purchases WHERE account_id IS NOT NULL GROUP BY 1) "
+    "ORDER BY rank LIMIT 10"
+)
