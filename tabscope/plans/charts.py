@@ -80,3 +80,93 @@ def bivariate_summary(spark: SparkSession, base: str) -> DataFrame:
         part = S.bivariate_summary(p, x, y)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_REV = "(CASE WHEN isnan(revenue) THEN NULL ELSE revenue END)"
+
+MEAN_BY_GROUP_SQL = (
+    "SELECT category, rows, mean_revenue, CAST(row_number() OVER (ORDER BY mean_revenue DESC, category) AS INTEGER) AS rank "
+    f"FROM (SELECT category, CAST(count(*) AS BIGINT) AS rows, avg({_REV}) AS mean_revenue FROM purchases "
+    f"WHERE category IS NOT NULL AND {_REV} IS NOT NULL GROUP BY 1)"
+)
+
+RATE_BY_GROUP_SQL = (
+    "SELECT plan, accounts, churn_pct, CAST(row_number() OVER (ORDER BY churn_pct DESC, plan) AS INTEGER) AS rank "
+    "FROM (SELECT plan, CAST(count(*) AS BIGINT) AS accounts, 100.0 * avg(churn) AS churn_pct FROM accounts "
+    "WHERE plan IS NOT NULL AND churn IS NOT NULL GROUP BY 1)"
+)
+
+COUNT_BY_GROUP_SQL = (
+    "SELECT channel, rows, CAST(row_number() OVER (ORDER BY rows DESC, channel) AS INTEGER) AS rank "
+    "FROM (SELECT channel, CAST(count(*) AS BIGINT) AS rows FROM purchases WHERE channel IS NOT NULL GROUP BY 1)"
+)
+
+CROSSTAB_TOP_SQL = (
+    "WITH base AS (SELECT category, channel FROM purchases WHERE category IS NOT NULL AND channel IS NOT NULL), "
+    "top AS (SELECT category FROM base GROUP BY 1 ORDER BY count(*) DESC, category LIMIT 25), "
+    "ch AS (SELECT DISTINCT channel FROM base), cells AS (SELECT category, channel, count(*) AS n FROM base GROUP BY 1, 2) "
+    "SELECT t.category, c.channel, CAST(coalesce(cells.n, 0) AS BIGINT) AS rows FROM top t CROSS JOIN ch c "
+    "LEFT JOIN cells ON cells.category = t.category AND cells.channel = c.channel"
+)
+
+MONTHLY_TREND_SQL = (
+    f"WITH m AS (SELECT date_trunc('month', purchased_at)::DATE AS m, count(*) AS n, avg({_REV}) AS mean "
+    f"FROM purchases WHERE purchased_at IS NOT NULL AND {_REV} IS NOT NULL GROUP BY 1), "
+    "cal AS (SELECT unnest(generate_series((SELECT min(m) FROM m), (SELECT max(m) FROM m), INTERVAL 1 MONTH))::DATE AS m) "
+    "SELECT last_day(cal.m) AS month_end, CAST(coalesce(n, 0) AS BIGINT) AS rows, mean AS mean_revenue FROM cal LEFT JOIN m USING (m)"
+)
+
+DATE_COUNTS_SQL = (
+    "SELECT CAST(rank AS INTEGER) AS rank, day, rows FROM (SELECT day, rows, row_number() OVER (ORDER BY rows DESC, day ASC NULLS LAST) AS rank "
+    "FROM (SELECT CAST(purchased_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows FROM purchases GROUP BY 1)) WHERE rank <= 20"
+)
+
+HISTOGRAM_SQL = (
+    "WITH v AS (SELECT interest_rate AS v FROM loans WHERE interest_rate IS NOT NULL AND NOT isnan(interest_rate)), "
+    "r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo, "
+    "CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v), "
+    "b AS (SELECT v, lo, (hi - lo) / 30 AS w, least(29, greatest(0, CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER))) AS b0 FROM v, r), "
+    "c AS (SELECT least(29, greatest(0, CASE WHEN v < lo + b0 * w THEN b0 - 1 WHEN v >= lo + (b0 + 1) * w AND b0 <> 29 THEN b0 + 1 ELSE b0 END)) AS bin, "
+    "count(*) AS n FROM b GROUP BY 1) "
+    "SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * (hi - lo) / 30 AS lower, lo + (g.bin + 1) * (hi - lo) / 30 AS upper, "
+    "CAST(coalesce(c.n, 0) AS BIGINT) AS rows FROM (SELECT unnest(range(30)) AS bin) g CROSS JOIN r LEFT JOIN c ON c.bin = g.bin"
+)
+
+_LOAN_NUMERIC = ["loan_id", "annual_income", "loan_amount", "term_months", "credit_score", "interest_rate", "dti",
+                 "employment_years", "defaulted"]
+
+
+def _box_sql(source: str, value: str, group: str | None) -> str:
+    g = f"{group}, " if group else ""
+    gsel = f"{group}" if group else ""
+    join = f"ON v.{group} IS NOT DISTINCT FROM q.{group}" if group else "ON TRUE"
+    return (
+        f"WITH v AS (SELECT {g}{value} AS v FROM {source} WHERE {value} IS NOT NULL AND NOT isnan({value})), "
+        f"q AS (SELECT {g}count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 "
+        f"FROM v {'GROUP BY ' + gsel if group else ''}) "
+        f"SELECT {('q.' + group + ', ') if group else ''}CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3, "
+        "min(v) FILTER (WHERE v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker, "
+        "max(v) FILTER (WHERE v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker, "
+        "CAST(count(*) FILTER (WHERE v < q.q1 - 1.5 * (q.q3 - q.q1) OR v > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS beyond "
+        f"FROM q JOIN v {join} GROUP BY {('q.' + group + ', ') if group else ''}q.n, q.q1, q.median, q.q3"
+    )
+
+
+BOX_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, * FROM ({_box_sql(f'(SELECT CAST({c} AS DOUBLE) AS {c} FROM loans)', c, None)})"
+    for c in _LOAN_NUMERIC
+)
+
+BOX_STATS_BY_GROUP_SQL = _box_sql("purchases", "revenue", "channel")
+
+SCATTER_FIT_SQL = (
+    "WITH p AS (SELECT revenue AS x, cost AS y FROM purchases WHERE revenue IS NOT NULL AND NOT isnan(revenue) "
+    "AND cost IS NOT NULL AND NOT isnan(cost)), "
+    "s AS (SELECT count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, avg(x) AS mx, avg(y) AS my FROM p) "
+    "SELECT CAST(n AS BIGINT) AS n, CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r, "
+    "CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope, CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept, "
+    "CASE WHEN n >= 3 AND sxx > 0 THEN sqrt(greatest(0, syy - sxy / sxx * sxy) / (n - 2) / sxx) END AS slope_se, "
+    "CASE WHEN n >= 3 AND sxx > 0 THEN sqrt(greatest(0, syy - sxy / sxx * sxy) / (n - 2) * (1.0 / n + mx * mx / sxx)) END AS intercept_se FROM s"
+)

@@ -115,3 +115,74 @@ def account_revenue_rollup(spark: SparkSession, base: str) -> DataFrame:
     j = per_account.join(acc, "account_id")
     return j.groupBy("plan", "country").agg(
         F.count(F.lit(1)).alias("accounts"), F.sum("purchases").cast("bigint").alias("purchases"), F.sum("revenue").alias("revenue"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COERCE_NUMERIC_SQL = (
+    "SELECT txn_id, ingested_at, quantity_text, CASE WHEN regexp_matches(s, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+    "THEN TRY_CAST(s AS DOUBLE) END AS quantity FROM (SELECT *, regexp_replace(replace(quantity_text, ',', ''), '^\\s+|\\s+$', '', 'g') AS s FROM purchases)"
+)
+
+COERCE_TIMESTAMP_SQL = (
+    "SELECT txn_id, ingested_at, order_date_text, coalesce("
+    "CASE WHEN regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(s, '%Y-%m-%d') END, "
+    "CASE WHEN regexp_matches(s, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN try_strptime(s, '%d/%m/%Y') END, "
+    "CASE WHEN regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN try_strptime(s, '%Y-%m-%d %H:%M:%S') END"
+    ") AS order_date FROM (SELECT *, regexp_replace(order_date_text, '^\\s+|\\s+$', '', 'g') AS s FROM purchases)"
+)
+
+BINARY_ENCODE_SQL = (
+    "SELECT txn_id, ingested_at, returned, CAST(CASE WHEN lower(returned) IN ('yes', 'y', 'true', '1') THEN 1 "
+    "WHEN lower(returned) IN ('no', 'n', 'false', '0') THEN 0 END AS INTEGER) AS returned_flag FROM purchases"
+)
+
+COMPLETE_CASES_SQL = (
+    "SELECT txn_id, revenue, cost FROM purchases WHERE revenue IS NOT NULL AND NOT isnan(revenue) "
+    "AND cost IS NOT NULL AND NOT isnan(cost)"
+)
+
+IMPUTE_MEAN_SQL = (
+    "SELECT loan_id, " + ", ".join(
+        f"coalesce(CAST({c} AS DOUBLE), (SELECT avg(CAST({c} AS DOUBLE)) FROM loans)) AS {c}" for c in LOAN_GAPS) + " FROM loans"
+)
+
+IMPUTE_MEDIAN_SQL = (
+    "SELECT loan_id, " + ", ".join(
+        f"coalesce(CAST({c} AS DOUBLE), (SELECT quantile_cont(CAST({c} AS DOUBLE), 0.5) FROM loans)) AS {c}" for c in LOAN_GAPS) + " FROM loans"
+)
+
+IMPUTE_MODE_SQL = (
+    "SELECT txn_id, " + ", ".join(
+        f"coalesce({c}, (SELECT {c} FROM purchases WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if c == 'discount_pct' else ''} "
+        f"GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS {c}"
+        for c in ("channel", "category", "region", "status", "discount_pct")) + " FROM purchases"
+)
+
+FILL_FORWARD_SQL = (
+    "SELECT store_id, day, reported_at, "
+    "last_value(revenue IGNORE NULLS) OVER w AS revenue, last_value(active_users IGNORE NULLS) OVER w AS active_users "
+    "FROM daily_metrics WINDOW w AS (PARTITION BY store_id ORDER BY day, reported_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+
+FILL_BACKWARD_SQL = (
+    "SELECT store_id, day, reported_at, "
+    "first_value(revenue IGNORE NULLS) OVER w AS revenue, first_value(active_users IGNORE NULLS) OVER w AS active_users "
+    "FROM daily_metrics WINDOW w AS (PARTITION BY store_id ORDER BY day, reported_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+)
+
+PURCHASES_LATEST_MERGE_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) AS rn FROM purchases) WHERE rn = 1"
+)
+
+DAILY_METRICS_RESTATEMENT_MERGE_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY store_id, day ORDER BY reported_at DESC) AS rn "
+    "FROM daily_metrics) WHERE rn = 1"
+)
+
+ACCOUNT_REVENUE_ROLLUP_SQL = (
+    "WITH cur AS (" + PURCHASES_LATEST_MERGE_SQL + ") "
+    "SELECT a.plan, a.country, CAST(count(DISTINCT c.account_id) AS BIGINT) AS accounts, CAST(count(*) AS BIGINT) AS purchases, "
+    "sum(c.revenue) AS revenue FROM cur c JOIN accounts a ON a.account_id = c.account_id "
+    "WHERE c.status = 'completed' AND c.revenue IS NOT NULL AND NOT isnan(c.revenue) GROUP BY 1, 2"
+)
