@@ -75,8 +75,8 @@ def stars(p: Column) -> Column:
 def safe_corr(sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson r from centred sums; null for a constant side, clipped to [-1, 1]."""
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    r = F.when((sxx > 0) & (syy > 0), r)
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    clipped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    return F.when((sxx > 0) & (syy > 0) & r.isNotNull(), clipped)
 
 
 def corrected_skewness(g1: Column, n: Column) -> Column:
