@@ -15,9 +15,14 @@ from tabscope.sources.feedback import as_log_rows, valid_votes
 from tabscope.streaming.current_table import read_latest, write_version
 
 
-def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet file(s) of table ``name`` under ``base`` as a file stream."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
+def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None, schema=None) -> DataFrame:
+    """The Parquet files ``<name>*.parquet`` under ``base`` as a file stream.
+
+    New files dropped into ``base`` are picked up by later triggers; the
+    schema defaults to that of ``<base>/<name>.parquet``.
+    """
+    if schema is None:
+        schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
     r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
