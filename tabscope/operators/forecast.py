@@ -5,7 +5,9 @@ piecewise-linear trend with changepoints, plus weekly and yearly Fourier
 cycles, fitted by (lightly regularised) least squares. Each series is fitted
 in its own group of a grouped pandas UDF: a series is bounded by its time
 span, while the number of series grows with the data and spreads over tasks.
-The band is yhat +/- z x the residual standard deviation.
+The band adds the empirical lower and upper residual quantiles to yhat, so
+it holds the stated share of the history even when spikes make residuals
+heavy-tailed.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from tabscope.functions.columns import as_double, col, schema_of
 # pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Z80 = 1.2815515655446004  # two-sided 80% normal quantile
 
 
 def _design(t: np.ndarray, span: float, changepoints: np.ndarray, weekly: int, yearly: int, day_of_week: np.ndarray) -> np.ndarray:
@@ -41,7 +42,7 @@ def _design(t: np.ndarray, span: float, changepoints: np.ndarray, weekly: int, y
 
 
 def fit_series(pdf: pd.DataFrame, horizon: int = 30, n_changepoints: int = 10, weekly: int = 3,
-               yearly: int = 10, ridge: float = 1e-3, z: float = Z80) -> pd.DataFrame:
+               yearly: int = 10, ridge: float = 1e-3, coverage: float = 0.8) -> pd.DataFrame:
     """Fit one series (columns key, ds, y) and return history plus ``horizon`` future days."""
     key = pdf["key"].iloc[0]
     ds = pd.to_datetime(pdf["ds"]).dt.normalize()
@@ -63,15 +64,16 @@ def fit_series(pdf: pd.DataFrame, horizon: int = 30, n_changepoints: int = 10, w
     reg = ridge * np.eye(x.shape[1])
     reg[0, 0] = 0.0
     beta = np.linalg.solve(x.T @ x + reg, x.T @ yn)
-    resid = yn - x @ beta
-    sigma = float(np.sqrt(np.sum(resid ** 2) / max(len(y) - 1, 1)))
+    resid = (yn - x @ beta) * scale
+    tail = (1.0 - coverage) / 2.0
+    lo_q = min(float(np.quantile(resid, tail)), 0.0)
+    hi_q = max(float(np.quantile(resid, 1.0 - tail)), 0.0)
     days = pd.date_range(first, last + pd.Timedelta(days=horizon), freq="D")
     tf = (days - first).days.to_numpy(dtype=float)
     xf = _design(tf, span, changepoints, weekly_k, yearly_k, days.dayofweek.to_numpy(dtype=float))
     yhat = xf @ beta * scale + center
-    band = z * sigma * scale
     return pd.DataFrame({
-        "key": key, "ds": days, "yhat": yhat, "yhat_lower": yhat - band, "yhat_upper": yhat + band,
+        "key": key, "ds": days, "yhat": yhat, "yhat_lower": yhat + lo_q, "yhat_upper": yhat + hi_q,
         "is_future": days > last,
     })
 
