@@ -90,3 +90,34 @@ MONTHLY_SQL = ("SELECT date_format(purchased_at, 'yyyy-MM') AS month, count(*) A
 def sql_select(spark: SparkSession, base: str) -> DataFrame:
     """A monthly roll-up of purchases run as caller-supplied SQL."""
     return R.sql_select(table(spark, base, "purchases"), MONTHLY_SQL)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PREVIEW_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY ingested_at, txn_id) AS INTEGER) AS row_no, * FROM purchases "
+    "ORDER BY ingested_at, txn_id LIMIT 20"
+)
+
+SQL_SELECT_SQL = (
+    "SELECT strftime(purchased_at, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n, sum(revenue) AS revenue "
+    "FROM purchases GROUP BY 1 ORDER BY 1"
+)
+
+FEEDBACK_TALLY_SQL = (
+    "SELECT item_id, CAST(count(*) FILTER (WHERE kind = 'up') AS BIGINT) AS up, "
+    "CAST(count(*) FILTER (WHERE kind = 'down') AS BIGINT) AS down FROM feedback_log "
+    "WHERE kind IN ('up', 'down') AND item_id IS NOT NULL GROUP BY 1"
+)
+
+FEEDBACK_APPEND_SQL = (
+    "SELECT CAST(ts AS BIGINT) AS ts, kind, substring(md5(text), 1, 12) AS item_id, text, coalesce(meta, '') AS meta FROM feedback_log"
+)
+
+UNION_RAGGED_SQL = (
+    "WITH w AS (SELECT doc_id, table_no, max(len(cells)) AS width FROM extracted_tables GROUP BY 1, 2), "
+    "k AS (SELECT doc_id, table_no, row_number() OVER (ORDER BY doc_id, table_no) AS source_table FROM w WHERE width >= 2) "
+    "SELECT CAST(k.source_table AS BIGINT) AS source_table, e.doc_id, e.table_no, e.row_no, "
+    + ", ".join(f"e.cells[{i + 1}] AS col_{i}" for i in range(12))
+    + " FROM extracted_tables e JOIN k ON k.doc_id = e.doc_id AND k.table_no = e.table_no"
+)

@@ -115,3 +115,63 @@ def mutual_information(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.sql import Window
     w = Window.orderBy(F.col("mi").desc(), F.col("feature"))
     return mi.select(F.row_number().over(w).cast("int").alias("rank"), "feature", F.bround("mi", 3).alias("mi")).where(F.col("rank") <= 5)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ONE_HOT_ENCODE_SQL = (
+    "WITH l AS (SELECT 'plan' AS col, plan AS level FROM accounts WHERE plan IS NOT NULL "
+    "UNION SELECT 'segment', segment FROM accounts WHERE segment IS NOT NULL), "
+    "k AS (SELECT col, level FROM (SELECT col, level, row_number() OVER (PARTITION BY col ORDER BY level) AS r FROM l) WHERE r > 1) "
+    "SELECT a.account_id, k.col || '_' || k.level AS feature, "
+    "CAST(CASE WHEN (CASE k.col WHEN 'plan' THEN a.plan ELSE a.segment END) = k.level THEN 1 ELSE 0 END AS INTEGER) AS value "
+    "FROM accounts a CROSS JOIN k"
+)
+
+ENCODE_TARGET_SQL = (
+    "SELECT account_id, segment, CAST(dense_rank() OVER (ORDER BY segment) - 1 AS INTEGER) AS label, 'classification' AS task "
+    "FROM accounts WHERE segment IS NOT NULL"
+)
+
+TOP_VARIANCE_FEATURES_SQL = (
+    "SELECT CAST(rank AS INTEGER) AS rank, column_name, variance FROM (SELECT column_name, variance, "
+    "row_number() OVER (ORDER BY variance DESC NULLS LAST, ordinal) AS rank FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {i} AS ordinal, CASE WHEN count({c}) >= 2 THEN var_samp(CAST({c} AS DOUBLE)) END AS variance FROM loans"
+        for i, c in enumerate(["annual_income", "loan_amount", "term_months", "credit_score", "interest_rate", "dti", "employment_years"]))
+    + ")) WHERE rank <= 5"
+)
+
+CLASSIFICATION_METRICS_SQL = (
+    "WITH b AS (SELECT CAST(churn AS VARCHAR) AS a, CASE WHEN support_tickets >= 5 THEN '1' ELSE '0' END AS p "
+    "FROM accounts WHERE churn IS NOT NULL), "
+    "c AS (SELECT l AS label, (SELECT count(*) FROM b WHERE a = l) AS support, (SELECT count(*) FROM b WHERE p = l) AS predicted, "
+    "(SELECT count(*) FROM b WHERE a = l AND p = l) AS tp FROM (SELECT DISTINCT a AS l FROM b)), "
+    "m AS (SELECT label, support, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS pr, "
+    "CASE WHEN support > 0 THEN tp / support ELSE 0 END AS re, tp FROM c), "
+    "f AS (SELECT *, CASE WHEN pr + re > 0 THEN 2 * pr * re / (pr + re) ELSE 0 END AS f1 FROM m) "
+    "SELECT label, round_even(pr, 4) AS precision, round_even(re, 4) AS recall, round_even(f1, 4) AS f1, CAST(support AS BIGINT) AS support FROM f "
+    "UNION ALL SELECT 'accuracy', round_even(sum(tp) / sum(support), 4), round_even(sum(tp) / sum(support), 4), "
+    "round_even(sum(tp) / sum(support), 4), CAST(sum(support) AS BIGINT) FROM f "
+    "UNION ALL SELECT 'macro avg', round_even(avg(pr), 4), round_even(avg(re), 4), round_even(avg(f1), 4), CAST(sum(support) AS BIGINT) FROM f "
+    "UNION ALL SELECT 'weighted avg', round_even(sum(pr * support) / sum(support), 4), round_even(sum(re * support) / sum(support), 4), "
+    "round_even(sum(f1 * support) / sum(support), 4), CAST(sum(support) AS BIGINT) FROM f"
+)
+
+REGRESSION_METRICS_SQL = (
+    "WITH b AS (SELECT interest_rate AS y, 5.5 + 3.2 * (list_position(['A', 'B', 'C', 'D', 'E', 'F', 'G'], grade) - 1) AS p "
+    "FROM loans WHERE grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') AND interest_rate IS NOT NULL AND NOT isnan(interest_rate)) "
+    "SELECT CAST(count(*) AS BIGINT) AS n, round_even(1 - sum((y - p) ^ 2) / (var_pop(y) * count(*)), 4) AS r2, "
+    "round_even(avg(abs(y - p)), 4) AS mae, round_even(sqrt(avg((y - p) ^ 2)), 4) AS rmse FROM b"
+)
+
+PRUNE_FEATURES_SQL = (
+    "SELECT column_name, reason = 'kept' AS kept, reason FROM (SELECT column_name, CASE WHEN nn = 0 THEN 'all_null' "
+    "WHEN is_text AND d > 50 THEN 'high_cardinality' ELSE 'kept' END AS reason FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS nn, count(DISTINCT {c}) AS d, {str(t).upper()} AS is_text FROM accounts"
+        for c, t in [("account_id", False), ("company_name", True), ("country", True), ("segment", True), ("plan", True),
+                     ("signup_at", False), ("employees", False), ("monthly_fee", False), ("seats", False),
+                     ("support_tickets", False), ("nps", False), ("is_active", True)])
+    + "))"
+)

@@ -224,3 +224,38 @@ APPROX_TOP_ACCOUNTS_SQL = (
     "FROM (SELECT account_id, CAST(count(*) AS BIGINT) AS rows_estimate FROM purchases WHERE account_id IS NOT NULL GROUP BY 1) "
     "ORDER BY rank LIMIT 10"
 )
+
+COLUMN_ROLES_SQL = union_all([
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS ordinal, '{t}' AS data_type, "
+    f"CAST(count(DISTINCT {value(c, t) if t == 'double' else chr(34) + c + chr(34)}) + max(CASE WHEN NOT {present(c, t)} THEN 1 ELSE 0 END) AS BIGINT) AS distinct_with_null, "
+    + ("'datetime'" if t.startswith("timestamp") else "'numeric'" if t in _NUMERIC else
+       f"CASE WHEN count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) <= greatest(50, floor(count(*) / 20)) "
+       "THEN 'categorical' ELSE 'text' END")
+    + " AS role FROM purchases"
+    for i, (c, t) in enumerate(PURCHASES, start=1)
+])
+
+ENCODING_ADVICE_SQL = (
+    "SELECT column_name, distinct_with_null AS cardinality, CASE WHEN distinct_with_null <= 15 THEN 'One-Hot' "
+    "WHEN distinct_with_null <= 50 THEN 'Target/Mean / Hashing' ELSE 'Text/Embedding / Hashing' END AS recommendation "
+    "FROM (" + COLUMN_ROLES_SQL + ") WHERE role IN ('categorical', 'text')"
+)
+
+_LOAN_NUMERIC = [c for c, t in LOANS if t in _NUMERIC]
+
+CORRELATION_MATRIX_SQL = union_all([
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, CAST(regr_count({b}, {a}) AS BIGINT) AS n, "
+    + (f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 THEN 1.0 END" if a == b else
+       f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+       f"THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END")
+    + " AS r FROM loans"
+    for a in _LOAN_NUMERIC for b in _LOAN_NUMERIC
+])
+
+TOP_CORRELATIONS_SQL = (
+    "SELECT CAST(rank AS INTEGER) AS rank, column_a, column_b, r, abs(r) AS abs_r FROM (SELECT *, row_number() OVER "
+    "(ORDER BY abs(r) DESC, oa, ob) AS rank FROM (SELECT m.*, "
+    + "CASE column_a " + " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(_LOAN_NUMERIC)) + " END AS oa, "
+    + "CASE column_b " + " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(_LOAN_NUMERIC)) + " END AS ob "
+    + "FROM (" + CORRELATION_MATRIX_SQL + ") m) WHERE oa < ob AND r IS NOT NULL) WHERE rank <= 5"
+)
