@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabscope.functions.columns import as_double, clean, col, fields, is_numeric, schema_of
 from tabscope.operators.longform import numeric_long, string_long
+from tabscope.operators.quantiles import exact_quantiles
 
 
 def complete_cases(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataFrame:
@@ -38,10 +39,10 @@ def impute_median(df: DataFrame, cols: list[str], keep: list[str] = (), exact: b
     """Numeric nulls replaced by the interpolated median, as double."""
     sch = schema_of(df)
     if exact:
-        med = [F.median(as_double(c, sch[c])).alias(f"s{i}") for i, c in enumerate(cols)]
+        med = exact_quantiles(numeric_long(df, cols), ["column_name"], [0.5])
+        stats = med.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q0"))).alias(f"s{i}") for i, c in enumerate(cols)])
     else:
-        med = [F.percentile_approx(as_double(c, sch[c]), 0.5, 10000).alias(f"s{i}") for i, c in enumerate(cols)]
-    stats = df.agg(*med)
+        stats = df.agg(*[F.percentile_approx(as_double(c, sch[c]), 0.5, 10000).alias(f"s{i}") for i, c in enumerate(cols)])
     return _fill(df, stats, cols, list(keep))
 
 

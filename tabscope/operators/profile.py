@@ -13,6 +13,7 @@ from tabscope.functions.columns import (
 )
 from tabscope.functions.stats import corrected_kurtosis, corrected_skewness, half_even, safe_corr
 from tabscope.operators.longform import numeric_long, ordinals, rows_to_long, string_long
+from tabscope.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -138,17 +139,17 @@ def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def quartile_stats(long: DataFrame, keys: list[str], exact: bool = True) -> DataFrame:
+def quartile_stats(long: DataFrame, keys: list[str], exact: bool = True, few_groups: bool = True) -> DataFrame:
     """Per key: n, q1, median, q3 of ``value`` (nulls skipped).
 
-    Exact quartiles are linearly interpolated (``percentile``); with
-    ``exact=False`` a bounded-memory sketch (``percentile_approx``) is used
-    instead for very large groups.
+    Exact quartiles are linearly interpolated and computed in bounded memory
+    (sketch bracket, then ranks inside the bracket); with ``exact=False`` the
+    sketch value alone is returned, one pass and no interpolation.
     """
     if exact:
-        q = F.percentile(F.col("value"), QUARTILES)
-    else:
-        q = F.percentile_approx(F.col("value"), QUARTILES, 10000).cast("array<double>")
+        q = exact_quantiles(long, keys, QUARTILES, few_groups=few_groups)
+        return q.select(*keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    q = F.percentile_approx(F.col("value"), QUARTILES, 10000).cast("array<double>")
     return long.groupBy(*keys).agg(F.count("value").alias("n"), q.alias("__q")).select(
         *keys, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
     )
@@ -202,16 +203,15 @@ def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool =
     """
     cols = cols if cols is not None else numeric_columns(df)
     long = numeric_long(df, cols)
+    v = F.col("value")
+    moments = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("__std"), F.min(v).alias("min"), F.max(v).alias("max"),
+               F.skewness(v).alias("__g1"), F.kurtosis(v).alias("__g2")]
     if exact:
-        q = F.percentile(F.col("value"), QUARTILES)
+        agg = exact_quantiles(long, ["column_name", "ordinal"], QUARTILES, extra=moments).select(
+            "*", F.col("n").alias("count"), F.array("q0", "q1", "q2").alias("__q"))
     else:
-        q = F.percentile_approx(F.col("value"), QUARTILES, 10000).cast("array<double>")
-    v = F.col("value")
-    agg = long.groupBy("column_name", "ordinal").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("__std"),
-        F.min(v).alias("min"), F.max(v).alias("max"), q.alias("__q"),
-        F.skewness(v).alias("__g1"), F.kurtosis(v).alias("__g2"),
-    )
+        q = F.percentile_approx(v, QUARTILES, 10000).cast("array<double>")
+        agg = long.groupBy("column_name", "ordinal").agg(F.count(v).alias("count"), q.alias("__q"), *moments)
     n = F.col("count")
     const = F.col("min") == F.col("max")
     g1 = F.when(n > 0, F.when(const, F.lit(0.0)).otherwise(F.col("__g1")))
@@ -425,9 +425,10 @@ def describe_all(df: DataFrame) -> DataFrame:
     times = [(n, d) for _, n, d in fs if is_temporal(d)]
     ords = ordinals(df)
     for name, dt in times:
-        v = _micros(name, dt)
-        one = df.agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
-                     F.percentile(v, QUARTILES).alias("q"))
+        tl = df.select(F.lit(name).alias("column_name"), _micros(name, dt).alias("value"))
+        v = F.col("value")
+        one = exact_quantiles(tl, ["column_name"], QUARTILES, extra=[F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")])
+        one = one.select("n", "mean", "min", "max", F.array("q0", "q1", "q2").alias("q"))
         stats = [("count", F.col("n").cast("double"), None), ("mean", None, F.col("mean")), ("min", None, F.col("min")),
                  ("25%", None, F.col("q")[0]), ("50%", None, F.col("q")[1]), ("75%", None, F.col("q")[2]),
                  ("max", None, F.col("max"))]

@@ -149,7 +149,7 @@ def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
 def box_stats_by_group(df: DataFrame, value: str, group: str) -> DataFrame:
     """Box-plot numbers of ``value`` per level of ``group``; null is its own level."""
     long = df.select(col(group).alias("grp"), _value(df, value).alias("value")).where(F.col("value").isNotNull())
-    quart = quartile_stats(long, ["grp"])
+    quart = quartile_stats(long, ["grp"], few_groups=False)
     fp = fence_pass(long, quart, ["grp"], null_safe=True)
     return fp.select(F.col("grp").alias(group), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "beyond")
 
