@@ -103,11 +103,14 @@ def daily_metrics_restatement_merge(spark: SparkSession, base: str) -> DataFrame
 def account_revenue_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Completed current purchases joined to accounts: accounts, purchases and revenue per plan and country.
 
-    Purchases are first reduced to one row per account (a partial aggregate,
-    so the account holding a tenth of all rows is summed inside each task),
-    which makes the join with accounts one-to-one and free of skew.
+    Only the five columns the roll-up needs are read. Purchases are then
+    reduced to one row per account (a partial aggregate, so the account
+    holding a tenth of all rows is summed inside each task), which makes the
+    join with accounts one-to-one and free of skew; adaptive execution
+    broadcasts the accounts side only when its measured size is small.
     """
-    cur = current_purchases(spark, base)
+    needed = table(spark, base, "purchases").select("txn_id", "ingested_at", "account_id", "status", "revenue")
+    cur = CL.latest_per_key(needed, ["txn_id"], "ingested_at")
     done = cur.where((F.col("status") == "completed") & F.col("account_id").isNotNull()
                      & F.col("revenue").isNotNull() & ~F.isnan("revenue"))
     per_account = done.groupBy("account_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
