@@ -77,12 +77,11 @@ def forest_regressor(spark: SparkSession, base: str) -> DataFrame:
     """Interest-rate forest on 80% of loans, scored on the other 20%."""
     loans = table(spark, base, "loans")
     feats = [c for c in loans.columns if c not in ("loan_id", "applied_at", "interest_rate")]
-    labelled = loans.where(F.col("interest_rate").isNotNull() & ~F.isnan("interest_rate"))
-    split = FT.exact_split(labelled, labelled.columns, None, 0.2, 42)
+    split = FT.exact_split(loans, loans.columns, None, 0.2, 42)
     out = new_output_dir(spark, "rate_forest")
     split.write.mode("overwrite").parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
-    train = split.where(F.col("split") == "train")
+    train = split.where((F.col("split") == "train") & F.col("interest_rate").isNotNull() & ~F.isnan("interest_rate"))
     test = split.where(F.col("split") == "test")
     model, _, levels = M.train_forest_regressor(train, feats, "interest_rate", trees=300, seed=42)
     model.write().overwrite().save(f"{out}/model")
@@ -108,6 +107,15 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     return M.regression_metrics(scored, "interest_rate", "pred")
 
 
+def loan_default_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric loan columns compared between defaulted and repaid loans:
+    class means, Cohen's d and Welch p-value (identifiers left out)."""
+    loans = table(spark, base, "loans")
+    feats = numeric_columns(loans, exclude=("loan_id", "defaulted"))
+    from tabscope.operators import inference as I
+    return I.numeric_drivers(loans, "defaulted", feats)
+
+
 def mutual_information(spark: SparkSession, base: str) -> DataFrame:
     """The five account features most informative about churn."""
     acc = table(spark, base, "accounts")
