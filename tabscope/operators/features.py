@@ -60,14 +60,15 @@ def indicator_columns(levels: dict[str, list[str]], drop_first: bool = True) ->
 def one_hot_long(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Long one-hot form (key, feature, value): first sorted level dropped, null all zeros.
 
-    Each row meets the (small, broadcast) table of levels of its column, so the
-    output is exactly rows x indicators.
+    Each row meets the table of levels of its column, so the output is
+    exactly rows x indicators; adaptive execution broadcasts the level table
+    when its measured size is small.
     """
     long = string_long(df, cols, keep=[key])
     lv = long.where(F.col("value").isNotNull()).select("column_name", F.col("value").alias("level")).distinct()
     w = Window.partitionBy("column_name").orderBy("level")
     kept = lv.withColumn("__r", F.row_number().over(w)).where(F.col("__r") > 1).drop("__r")
-    j = long.join(F.broadcast(kept), "column_name")
+    j = long.join(kept, "column_name")
     return j.select(col(key), F.concat(F.col("column_name"), F.lit("_"), F.col("level")).alias("feature"),
                     F.when(F.col("value") == F.col("level"), 1).otherwise(0).cast("int").alias("value"))
 
@@ -75,8 +76,8 @@ def one_hot_long(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 def encode_target(df: DataFrame, key: str, target: str) -> DataFrame:
     """Classification codes 0, 1, ... in sorted level order; regression for numeric targets.
 
-    Rows without a target are dropped. Codes come from a small table of
-    distinct levels joined back to the rows.
+    Rows without a target are dropped. Codes come from the table of distinct
+    levels joined back to the rows.
     """
     dt = schema_of(df)[target]
     base = df.where(clean(target, dt).isNotNull())
@@ -84,7 +85,7 @@ def encode_target(df: DataFrame, key: str, target: str) -> DataFrame:
         return base.select(col(key), col(target), col(target).cast("double").alias("label"), F.lit("regression").alias("task"))
     levels = base.select(col(target).alias("__lv")).distinct()
     codes = levels.select("__lv", (F.row_number().over(Window.orderBy("__lv")) - 1).cast("int").alias("label"))
-    return base.join(F.broadcast(codes), col(target) == F.col("__lv")).select(
+    return base.join(codes, col(target) == F.col("__lv")).select(
         col(key), col(target), "label", F.lit("classification").alias("task"))
 
 

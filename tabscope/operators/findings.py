@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import fields, is_numeric, is_string, is_temporal, numeric_columns
+from tabscope.functions.columns import fields, is_numeric, is_string, kpi_columns, numeric_columns, string_columns
 from tabscope.operators import inference as I
 from tabscope.operators import profile as P
 from tabscope.operators import summaries as S
@@ -78,8 +78,9 @@ def business_findings(accounts: DataFrame, target: str, kpi_table: DataFrame, co
                      F.col("feature").alias("subject"), F.col("cohens_d").alias("value"), "p_value", "stars",
                      F.format_string("%s averages %.2f when %s = 1 and %.2f otherwise (d = %.2f).", "feature", "mean_1", F.lit(target), "mean_0", "cohens_d").alias("message"))
     ka = I.kpi_anova(kpi_table)
-    ka = ka.select(F.lit("kpi_anova").alias("section"), F.monotonically_increasing_id().alias("__o"), "*")
-    ka = ka.select("section", F.row_number().over(Window.orderBy("__o")).cast("int").alias("rank"),
+    korder = F.array_position(F.array(*[F.lit(k) for k in kpi_columns(kpi_table)]), F.col("kpi"))
+    forder = F.array_position(F.array(*[F.lit(c) for c in string_columns(kpi_table)]), F.col("feature"))
+    ka = ka.select(F.lit("kpi_anova").alias("section"), F.row_number().over(Window.orderBy(korder, forder)).cast("int").alias("rank"),
                    F.concat_ws(" by ", "kpi", "feature").alias("subject"), F.col("top_mean").alias("value"), "p_value", "stars",
                    F.format_string("%s is highest for %s = %s (mean %.2f).", "kpi", "feature", "top_level", "top_mean").alias("message"))
     ct = I.correlation_tests(corr_table)
