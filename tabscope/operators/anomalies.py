@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabscope.functions.columns import as_double, col, schema_of
 from tabscope.operators.longform import numeric_long
+from tabscope.operators.ordering import rolling_global
 from tabscope.operators.profile import quartile_stats
 
 
@@ -17,12 +18,18 @@ def rolling_zscore(df: DataFrame, partition_by: list[str], order_by: list[str],
     from the mean of the last ``window`` rows (itself included), full windows only.
 
     Each series is one window partition; the frame counts rows, not time.
+    With no series key the table is one global series, computed in blocks
+    (see ``ordering.rolling_global``).
     """
     v = as_double(value, schema_of(df)[value])
     base = df.select(*[col(c) for c in (*partition_by, *order_by) if c != value], v.alias(value)).where(col(value).isNotNull())
-    w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o) for o in order_by]).rowsBetween(-(window - 1), 0)
-    r = base.select("*", F.count(col(value)).over(w).alias("__n"), F.avg(col(value)).over(w).alias("rolling_mean"),
-                    F.stddev_samp(col(value)).over(w).alias("rolling_std"))
+    if partition_by:
+        w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o) for o in order_by]).rowsBetween(-(window - 1), 0)
+        r = base.select("*", F.count(col(value)).over(w).alias("__n"), F.avg(col(value)).over(w).alias("rolling_mean"),
+                        F.stddev_samp(col(value)).over(w).alias("rolling_std"))
+    else:
+        r = rolling_global(base, order_by, value, window).withColumnRenamed("__mean", "rolling_mean").withColumnRenamed(
+            "__std", "rolling_std").drop("__g")
     r = r.where((F.col("__n") == window) & (F.col("rolling_std") > 0))
     r = r.withColumn("z", (col(value) - F.col("rolling_mean")) / F.col("rolling_std"))
     return r.where(F.abs(F.col("z")) >= threshold).drop("__n")
@@ -35,6 +42,11 @@ def trend_breaks(df: DataFrame, partition_by: list[str], order_by: list[str], va
     distances in the same series."""
     v = as_double(value, schema_of(df)[value])
     base = df.select(*[col(c) for c in (*partition_by, *order_by) if c != value], v.alias(value)).where(col(value).isNotNull())
+    if not partition_by:
+        r = rolling_global(base, order_by, value, window).withColumnRenamed("__mean", "rolling_mean").drop("__n", "__std", "__g")
+        r = r.withColumn("deviation", F.abs(col(value) - F.col("rolling_mean")))
+        spread = r.select(F.stddev_samp("deviation")).scalar()
+        return r.where(F.col("deviation") > threshold * spread)
     part = Window.partitionBy(*[col(p) for p in partition_by])
     w = part.orderBy(*[col(o) for o in order_by]).rowsBetween(-(window - 1), 0)
     r = base.withColumn("rolling_mean", F.avg(col(value)).over(w))

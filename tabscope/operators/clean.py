@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabscope.functions.columns import as_double, clean, col, fields, is_numeric, schema_of
 from tabscope.operators.longform import numeric_long, string_long
+from tabscope.operators.ordering import fill_global
 from tabscope.operators.quantiles import exact_quantiles
 
 
@@ -92,8 +93,12 @@ def fill_forward(df: DataFrame, partition_by: list[str], order_by: list[str], co
 
     Each series (``partition_by``) is one window partition, sorted once; the
     frame is unbounded-preceding to the current row, which Spark evaluates in
-    a single running pass.
+    a single running pass. With no series key the table is one global series,
+    filled bucket by bucket (see ``ordering.fill_global``).
     """
+    if not partition_by:
+        return fill_global(df.select(*[col(c) for c in dict.fromkeys([*keep, *order_by, *cols])]), order_by, cols).select(
+            *[col(k) for k in keep], *[col(c) for c in cols])
     w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o) for o in order_by]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return df.select(*[col(k) for k in keep], *[F.last(col(c), ignorenulls=True).over(w).alias(c) for c in cols])
@@ -102,6 +107,9 @@ def fill_forward(df: DataFrame, partition_by: list[str], order_by: list[str], co
 def fill_backward(df: DataFrame, partition_by: list[str], order_by: list[str], cols: list[str], keep: list[str] = ()) -> DataFrame:
     """Carry the next non-null value backward: the forward fill in descending order
     (an unbounded-following frame would be re-evaluated for every row)."""
+    if not partition_by:
+        return fill_global(df.select(*[col(c) for c in dict.fromkeys([*keep, *order_by, *cols])]), order_by, cols, backward=True).select(
+            *[col(k) for k in keep], *[col(c) for c in cols])
     w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o).desc() for o in order_by]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return df.select(*[col(k) for k in keep], *[F.last(col(c), ignorenulls=True).over(w).alias(c) for c in cols])
