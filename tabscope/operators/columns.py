@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabscope.functions.columns import clean, col, fields, is_numeric, is_string, is_temporal
 from tabscope.operators.longform import rows_to_long
-from tabscope.operators.profile import _role_expr, column_stats
+from tabscope.operators.profile import _census_value, _role_expr, column_stats
 
 # Yes/no style tokens, compared after lower-casing without trimming.
 TRUE_TOKENS = ("yes", "y", "true", "1")
@@ -29,27 +29,29 @@ def _token_text(name: str, dt) -> F.Column:
 
 
 def binary_flags(df: DataFrame) -> DataFrame:
-    """Per column: non-null count, distinct values, distinct lower-cased tokens and non-token count."""
+    """Per column: non-null count, distinct values, distinct lower-cased tokens and non-token count.
+
+    Columns are unpivoted to (column, value, token) rows; each distinct
+    (column, value) pair is collapsed map-side before the shuffle.
+    """
     fs = fields(df)
     tokens = list(TRUE_TOKENS + FALSE_TOKENS)
-    aggs = []
-    for i, name, dt in fs:
-        t = _token_text(name, dt)
-        aggs += [
-            F.count(clean(name, dt)).alias(f"nn{i}"),
-            F.count_distinct(clean(name, dt)).alias(f"d{i}"),
-            F.count_distinct(t).alias(f"dl{i}"),
-            F.count_if(t.isNotNull() & ~t.isin(tokens)).alias(f"nt{i}"),
-        ]
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(i).alias("ordinal"),
-                 F.lit(is_numeric(dt)).alias("is_numeric"), F.lit(dt.simpleString() == "boolean").alias("is_boolean"),
-                 F.col(f"nn{i}").alias("non_null"), F.col(f"d{i}").alias("distinct"),
-                 F.col(f"dl{i}").alias("distinct_lower"), F.col(f"nt{i}").alias("non_tokens"))
+    items = F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), _census_value(name, dt).alias("value"), _token_text(name, dt).alias("token"))
         for i, name, dt in fs
-    ]
-    return rows_to_long(one, structs)
+    ])
+    pairs = df.select(F.inline(items)).groupBy("ordinal", "value", "token").agg(F.count(F.lit(1)).alias("__n"))
+    per = pairs.groupBy("ordinal").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("__n")).otherwise(0)).alias("non_null"),
+        F.count("value").alias("distinct"), F.count_distinct("token").alias("distinct_lower"),
+        F.sum(F.when(F.col("token").isNotNull() & ~F.col("token").isin(tokens), F.col("__n")).otherwise(0)).alias("non_tokens"))
+    meta = df.sparkSession.createDataFrame(
+        [(i, name, is_numeric(dt), dt.simpleString() == "boolean") for i, name, dt in fs],
+        "ordinal int, column_name string, is_numeric boolean, is_boolean boolean")
+    j = F.broadcast(meta).join(per, "ordinal", "left")
+    return j.select("column_name", "ordinal", "is_numeric", "is_boolean",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("non_null", "distinct", "distinct_lower", "non_tokens")]
+                    ).orderBy("ordinal")
 
 
 def binary_columns(df: DataFrame) -> DataFrame:

@@ -197,26 +197,10 @@ def normality_test(df: DataFrame, cols: list[str], min_n: int = 8) -> DataFrame:
 
 # ---------------------------------------------------------------- hypothesis scan
 
-def hypothesis_scan(df: DataFrame, target: str, n: int = 5, alpha: float = 0.05, max_extra: int = 50) -> DataFrame:
-    """Test the target against every other column, then up to ``max_extra`` other
-    pairs, keeping the first ``n`` that give a statistic.
-
-    Identifier-like columns are skipped (never the target). Two numerics use
-    Pearson (10 or more pairs), numeric by category Welch's t (two levels) or
-    ANOVA (more), two categories chi-square. Each family is one batched
-    aggregate over all candidate pairs.
-    """
+def _pair_tests(df: DataFrame, cand: list[tuple[int, str, str]], types: dict) -> DataFrame:
+    """(idx, x, y, test, statistic, p_value) for candidate pairs, one batched
+    aggregate per test family."""
     spark = df.sparkSession
-    types = {nm: d for _, nm, d in fields(df)}
-    ids = set(id_column_names(df)) - {target}
-    cols = [target] + [c for c in df.columns if c not in ids and c != target]
-    cand = [(target, o) for o in cols[1:]]
-    extra = []
-    for i in range(1, len(cols)):
-        for j in range(i + 1, len(cols)):
-            if len(extra) < max_extra:
-                extra.append((cols[i], cols[j]))
-    cand += extra
 
     def kind(c):
         if is_string(types[c]):
@@ -226,7 +210,7 @@ def hypothesis_scan(df: DataFrame, target: str, n: int = 5, alpha: float = 0.05,
         return None
 
     num_pairs, mixed, cat_pairs = [], [], []
-    for idx, (a, b) in enumerate(cand):
+    for idx, a, b in cand:
         ka, kb = kind(a), kind(b)
         if ka == "num" and kb == "num":
             num_pairs.append((idx, a, b))
@@ -234,7 +218,6 @@ def hypothesis_scan(df: DataFrame, target: str, n: int = 5, alpha: float = 0.05,
             mixed.append((idx, a, b, a if ka == "num" else b, b if ka == "num" else a))
         elif ka == "cat" and kb == "cat":
             cat_pairs.append((idx, a, b))
-    schema = "idx int, x string, y string, test string, statistic double, p_value double"
     parts = []
     if num_pairs:
         pt = pearson_tests(df, [(a, b) for _, a, b in num_pairs])
@@ -261,16 +244,51 @@ def hypothesis_scan(df: DataFrame, target: str, n: int = 5, alpha: float = 0.05,
         ids_df = spark.createDataFrame([(k, i, a, b) for k, (i, a, b) in enumerate(cat_pairs)], "pair_id int, idx int, x string, y string")
         parts.append(ids_df.join(ct, "pair_id").select("idx", "x", "y", F.lit("chi_square").alias("test"),
                                                         F.col("chi2").alias("statistic"), "p_value"))
-    if not parts:
-        return spark.createDataFrame([], "rank int, x string, y string, test string, statistic double, p_value double, reject boolean")
-    allr = parts[0]
+    out = parts[0] if parts else None
     for p in parts[1:]:
-        allr = allr.unionByName(p)
-    from pyspark.sql import Window
-    w = Window.orderBy("idx")
-    kept = allr.where(F.col("statistic").isNotNull() & ~F.isnan("statistic")).select(
-        F.row_number().over(w).cast("int").alias("rank"), "x", "y", "test", "statistic", "p_value").where(F.col("rank") <= n)
-    return kept.withColumn("reject", F.when(F.col("p_value").isNotNull(), F.col("p_value") <= alpha))
+        out = out.unionByName(p)
+    return out
+
+
+HYPOTHESIS_SCHEMA = "rank int, x string, y string, test string, statistic double, p_value double, reject boolean"
+
+
+def hypothesis_scan(df: DataFrame, target: str, n: int = 5, alpha: float = 0.05, max_extra: int = 50) -> DataFrame:
+    """Test the target against every other column, then up to ``max_extra`` other
+    pairs, keeping the first ``n`` that give a statistic.
+
+    Identifier-like columns are skipped (never the target). Two numerics use
+    Pearson (10 or more pairs), numeric by category Welch's t (two levels) or
+    ANOVA (more), two categories chi-square. Each phase is one batched
+    aggregate per test family over all rows; the extra pairs are only tested
+    when the target's pairs give fewer than ``n`` results. Only the per-pair
+    results (at most one row per candidate pair) reach the driver.
+    """
+    spark = df.sparkSession
+    types = {nm: d for _, nm, d in fields(df)}
+    ids = set(id_column_names(df)) - {target}
+    cols = [target] + [c for c in df.columns if c not in ids and c != target]
+    phase1 = [(target, o) for o in cols[1:]]
+    extra = []
+    for i in range(1, len(cols)):
+        for j in range(i + 1, len(cols)):
+            if len(extra) < max_extra:
+                extra.append((cols[i], cols[j]))
+    found = []
+    start = 0
+    for phase in (phase1, extra):
+        cand = [(start + k, a, b) for k, (a, b) in enumerate(phase)]
+        start += len(phase)
+        res = _pair_tests(df, cand, types) if cand else None
+        if res is not None:
+            rows = res.where(F.col("statistic").isNotNull() & ~F.isnan("statistic")).collect()
+            found += [tuple(r) for r in rows]
+        if len(found) >= n:
+            break
+    found.sort(key=lambda r: r[0])
+    out = [(k + 1, x, y, test, float(stat), None if p is None else float(p), None if p is None else bool(p <= alpha))
+           for k, (_, x, y, test, stat, p) in enumerate(found[:n])]
+    return spark.createDataFrame(out, HYPOTHESIS_SCHEMA)
 
 
 # ---------------------------------------------------------------- outcome drivers

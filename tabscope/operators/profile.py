@@ -23,29 +23,48 @@ def _distinct_supported(dt: T.DataType) -> bool:
     return not isinstance(dt, (T.MapType, T.VariantType))
 
 
+def _census_value(name: str, dt: T.DataType) -> F.Column:
+    """The value as text for counting: NaN is null and -0.0 is 0.0, so equal
+    values give equal text; map and variant values only count as present."""
+    if isinstance(dt, (T.MapType, T.VariantType)):
+        return F.when(col(name).isNotNull(), F.lit(None).cast("string"))
+    c = clean(name, dt)
+    if is_float(dt):
+        c = c + F.lit(0.0).cast(dt)
+    return c.cast("string")
+
+
 def column_stats(df: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per column: name, ordinal, type, rows, non-null, missing, distinct non-null.
 
-    NaN counts as missing. All counts come from one aggregate; distinct counts
-    are exact (Spark expands the input once per column and shuffles distinct
-    (column, value) pairs).
+    NaN counts as missing. Columns are unpivoted into (column, value) rows in
+    the scan stage; counts are a partial aggregate per column, and exact
+    distinct counts first collapse each (column, value) pair map-side, so only
+    distinct pairs are shuffled.
     """
     fs = fields(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, name, dt in fs:
-        aggs.append(F.count(clean(name, dt)).alias(f"__nn{i}"))
-        if distinct and _distinct_supported(dt):
-            aggs.append(F.count_distinct(clean(name, dt)).alias(f"__d{i}"))
-    one = df.agg(*aggs)
-    structs = []
-    for i, name, dt in fs:
-        d = F.col(f"__d{i}") if distinct and _distinct_supported(dt) else F.lit(None).cast("bigint")
-        structs.append(F.struct(
-            F.lit(name).alias("column_name"), F.lit(i).alias("ordinal"), F.lit(type_name(dt)).alias("data_type"),
-            F.col("__rows").alias("rows"), F.col(f"__nn{i}").alias("non_null"),
-            (F.col("__rows") - F.col(f"__nn{i}")).alias("missing"), d.alias("distinct_non_null"),
-        ))
-    return rows_to_long(one, structs)
+    items = F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), _census_value(name, dt).alias("value"),
+                 col(name).isNotNull().alias("present") if isinstance(dt, (T.MapType, T.VariantType)) else clean(name, dt).isNotNull().alias("present"))
+        for i, name, dt in fs
+    ])
+    long = df.select(F.inline(items))
+    if distinct:
+        pairs = long.groupBy("ordinal", "value", "present").agg(F.count(F.lit(1)).alias("__n"))
+        per = pairs.groupBy("ordinal").agg(
+            F.sum("__n").alias("rows"), F.sum(F.when(F.col("present"), F.col("__n")).otherwise(0)).alias("non_null"),
+            F.count("value").alias("distinct_non_null"))
+    else:
+        per = long.groupBy("ordinal").agg(F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("non_null")).withColumn(
+            "distinct_non_null", F.lit(None).cast("bigint"))
+    meta = df.sparkSession.createDataFrame([(i, name, type_name(dt)) for i, name, dt in fs], "ordinal int, column_name string, data_type string")
+    j = F.broadcast(meta).join(per, "ordinal", "left")
+    return j.select(
+        "column_name", "ordinal", "data_type", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("non_null", F.lit(0))).cast("bigint").alias("missing"),
+        F.col("distinct_non_null").cast("bigint").alias("distinct_non_null"),
+    ).orderBy("ordinal")
 
 
 def _role_expr(df: DataFrame) -> F.Column:
@@ -327,27 +346,26 @@ def scaling_advice(df: DataFrame, cols: list[str] | None = None, exact: bool = T
 
 
 def pair_comoments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Complete-pair count and centred sums for each (a, b) pair, one aggregate.
+    """Complete-pair count and centred sums for each (a, b) pair.
 
-    Columns: column_a, column_b, n, mean_a, mean_b, sxx, syy, sxy, r. Nulls
+    Columns: column_a, column_b, n, mean_a, mean_b, sxx, syy, sxy, r. Each row
+    is expanded into one (pair, x, y) row per pair inside the scan stage and
+    aggregated per pair, so the generated code stays small however many pairs
+    there are, and only one partial row per pair and task is shuffled. Nulls
     and NaN are dropped pair by pair.
     """
-    exprs = []
-    for i, (a, b) in enumerate(pairs):
-        x = F.nanvl(col(a).cast("double"), F.lit(None).cast("double"))
-        y = F.nanvl(col(b).cast("double"), F.lit(None).cast("double"))
-        exprs += [
-            F.regr_count(y, x).alias(f"n{i}"), F.regr_avgx(y, x).alias(f"mx{i}"), F.regr_avgy(y, x).alias(f"my{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}"),
-        ]
-    one = df.agg(*exprs)
-    structs = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n{i}").alias("n"),
-                 F.col(f"mx{i}").alias("mean_a"), F.col(f"my{i}").alias("mean_b"), F.col(f"sxx{i}").alias("sxx"),
-                 F.col(f"syy{i}").alias("syy"), F.col(f"sxy{i}").alias("sxy"))
+    items = F.array(*[
+        F.struct(F.lit(i).alias("pid"), F.nanvl(col(a).cast("double"), F.lit(None).cast("double")).alias("x"),
+                 F.nanvl(col(b).cast("double"), F.lit(None).cast("double")).alias("y"))
         for i, (a, b) in enumerate(pairs)
-    ]
-    long = rows_to_long(one, structs)
+    ])
+    x, y = F.col("x"), F.col("y")
+    agg = df.select(F.inline(items)).groupBy("pid").agg(
+        F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("mean_a"), F.regr_avgy(y, x).alias("mean_b"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pid int, column_a string, column_b string")
+    long = F.broadcast(names).join(agg, "pid", "left").orderBy("pid").drop("pid")
+    long = long.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     r = F.when(F.col("column_a") == F.col("column_b"), F.when((F.col("sxx") > 0) & (F.col("n") >= 2), F.lit(1.0))) \
         .otherwise(F.when(F.col("n") >= 2, safe_corr(F.col("sxy"), F.col("sxx"), F.col("syy"))))
     return long.withColumn("r", r)

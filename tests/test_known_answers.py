@@ -139,3 +139,22 @@ def test_normality_needs_eight_values(spark, n):
     df = spark.createDataFrame([(float(i * i),) for i in range(n)], "x double")
     r = inference.normality_test(df, ["x"]).first()
     assert (r["k2"] is None) == (n < 8)
+
+
+def test_binary_flags_on_odd_values(spark):
+    from tabscope.operators import columns
+    rows = [("yes", 1.0, "a", None, " yes"), ("No", 0.0, "b", None, "no"), ("y", 1.0, "A", None, None), (None, None, "a", None, "n")]
+    df = spark.createDataFrame(rows, "tok string, num double, two string, empty string, spaced string")
+    got = {r["column_name"]: (r["strict"], r["loose"]) for r in columns.binary_columns(df).collect()}
+    assert got["tok"] == (False, True)
+    assert got["num"] == (True, True)
+    assert got["two"] == (True, False)
+    assert got["empty"] == (False, False)
+    assert got["spaced"] == (False, False)
+
+
+def test_column_stats_counts_nan_as_missing(spark):
+    df = spark.createDataFrame([(float("nan"), "x"), (-0.0, None), (0.0, "x"), (None, "y")], "v double, s string")
+    got = {r["column_name"]: r for r in profile.column_stats(df).collect()}
+    assert (got["v"]["non_null"], got["v"]["missing"], got["v"]["distinct_non_null"]) == (2, 2, 1)
+    assert (got["s"]["non_null"], got["s"]["missing"], got["s"]["distinct_non_null"]) == (3, 1, 2)
