@@ -148,7 +148,7 @@ def test_binary_flags_on_odd_values(spark):
     got = {r["column_name"]: (r["strict"], r["loose"]) for r in columns.binary_columns(df).collect()}
     assert got["tok"] == (False, True)
     assert got["num"] == (True, True)
-    assert got["two"] == (True, False)
+    assert got["two"] == (False, True)
     assert got["empty"] == (False, False)
     assert got["spaced"] == (False, False)
 
