@@ -1,4 +1,5 @@
-"""Jobs checked against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs checked against their reference SQL, run by DuckDB over the same tables,
+on the regular tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ import pytest
 from tabscope.plans import profiling
 
 from .compare import assert_same, duck
+from .conftest import tables
 
 CASES = [
     (profiling.column_info, profiling.COLUMN_INFO_SQL),
@@ -23,11 +25,16 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return tables(request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, con, job, sql):
-    assert_same(job(spark, sf001), con, sql)
+def test_matches_reference_sql(spark, folder, con, job, sql):
+    assert_same(job(spark, folder), con, sql)
