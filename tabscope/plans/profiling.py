@@ -169,13 +169,15 @@ DUPLICATE_COUNT_SQL = (
     "CAST((SELECT count(*) FROM loans) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loans)) AS BIGINT)"
 )
 
+# Moments are taken of values minus the column minimum: they do not change,
+# and double accumulators stay exact for identifiers near 1e12.
 NUMERIC_SUMMARY_SQL = union_all([
-    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, quantile_cont(v, 0.5) AS median, "
-    f"CASE WHEN count(v) = 1 THEN 0.0 ELSE stddev_samp(v) END AS std, min(v) AS min, quantile_cont(v, 0.25) AS q1, "
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(d) + min(v) AS mean, quantile_cont(v, 0.5) AS median, "
+    f"CASE WHEN count(v) = 1 THEN 0.0 ELSE stddev_samp(d) END AS std, min(v) AS min, quantile_cont(v, 0.25) AS q1, "
     f"quantile_cont(v, 0.75) AS q3, max(v) AS max, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr, "
-    f"CASE WHEN count(v) >= 3 THEN coalesce(skewness(v), 0.0) END AS skewness, "
-    f"CASE WHEN count(v) >= 4 THEN coalesce(kurtosis(v), 0.0) END AS kurtosis "
-    f"FROM (SELECT {value(c, t)} AS v FROM purchases)"
+    f"CASE WHEN count(v) >= 3 THEN coalesce(skewness(d), 0.0) END AS skewness, "
+    f"CASE WHEN count(v) >= 4 THEN coalesce(kurtosis(d), 0.0) END AS kurtosis "
+    f"FROM (SELECT v, v - min(v) OVER () AS d FROM (SELECT {value(c, t)} AS v FROM purchases))"
     for c, t in PURCHASES if t in _NUMERIC
 ])
 
@@ -243,12 +245,15 @@ ENCODING_ADVICE_SQL = (
 
 _LOAN_NUMERIC = [c for c, t in LOANS if t in _NUMERIC]
 
+_LOANS_SHIFTED = "(SELECT " + ", ".join(
+    f"CAST({c} AS DOUBLE) - (SELECT min({c}) FROM loans) AS {c}" for c in [c for c, t in LOANS if t in _NUMERIC]) + " FROM loans)"
+
 CORRELATION_MATRIX_SQL = union_all([
     f"SELECT '{a}' AS column_a, '{b}' AS column_b, CAST(regr_count({b}, {a}) AS BIGINT) AS n, "
     + (f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 THEN 1.0 END" if a == b else
        f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
        f"THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END")
-    + " AS r FROM loans"
+    + f" AS r FROM {_LOANS_SHIFTED}"
     for a in _LOAN_NUMERIC for b in _LOAN_NUMERIC
 ])
 

@@ -17,14 +17,14 @@ def _sorted(df):
 
 def test_summaries_do_not_depend_on_partitioning(spark, sf001):
     loans = table(spark, sf001, "loans")
-    # Partial aggregates merge in a different order after repartitioning; with
-    # values near 9e11 that moves variance and higher moments in late digits.
+    # Partial aggregates merge in a different order after repartitioning, which
+    # may move the last digits.
     a = _sorted(profile.numeric_summary(loans))
     b = _sorted(profile.numeric_summary(loans.repartition(7)))
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if isinstance(u, float):
-                assert math.isclose(u, v, rel_tol=1e-5, abs_tol=1e-12)
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-12)
             else:
                 assert u == v
 
