@@ -147,3 +147,17 @@ def test_item_id_is_md5_prefix(spark):
     text = 'finding, "quoted" ✓'
     got = spark.createDataFrame([(text,)], "text string").select(feedback.item_id(F.col("text"))).first()[0]
     assert got == hashlib.md5(text.encode("utf-8")).hexdigest()[:12]
+
+
+def test_sql_select_runs_only_one_select(spark):
+    import pytest
+
+    from tabscope.operators.rows import sql_select
+    df = spark.range(500).withColumnRenamed("id", "v")
+    assert sql_select(df, "SELECT v FROM df").count() == 200
+    assert sql_select(df, "SELECT v FROM df LIMIT 300").count() == 300
+    assert sql_select(df, "-- a comment\nWITH t AS (SELECT v FROM df) SELECT count(*) AS n FROM t").first()["n"] == 500
+    assert sql_select(df, "SELECT 'a;b' AS s FROM df LIMIT 1").first()["s"] == "a;b"
+    for bad in ("DROP TABLE df", "SELECT 1; SELECT 2", "INSERT INTO df SELECT 1", "SELECT 1) UNION (SELECT 2"):
+        with pytest.raises(Exception):
+            sql_select(df, bad).collect()
