@@ -61,7 +61,7 @@ def group_moments(df: DataFrame, values: list[str], groups: list[str], keep_null
         for g in groups
     ])
     shifts = shift_values(df, values)
-    vals = [(F.nanvl(col(v).cast("double"), F.lit(None).cast("double")) - F.element_at(shifts, i + 1)).alias(f"__v{i}")
+    vals = [(F.nanvl(col(v).cast("double"), F.lit(None).cast("double")) - F.lit(shifts[i])).alias(f"__v{i}")
             for i, v in enumerate(values)]
     long = df.select(*vals, F.inline(stacked))
     if not keep_null_level:
@@ -72,7 +72,7 @@ def group_moments(df: DataFrame, values: list[str], groups: list[str], keep_null
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.var_samp(v).alias(f"vs{i}"), F.var_pop(v).alias(f"vp{i}")]
     agg = long.groupBy("group_column", "level", "level_key").agg(*aggs)
     items = F.array(*[
-        F.struct(F.lit(v).alias("value_column"), F.col(f"n{i}").alias("n"), (F.col(f"m{i}") + F.element_at(shifts, i + 1)).alias("mean"),
+        F.struct(F.lit(v).alias("value_column"), F.col(f"n{i}").alias("n"), (F.col(f"m{i}") + F.lit(shifts[i])).alias("mean"),
                  F.col(f"vs{i}").alias("var_samp"), F.col(f"vp{i}").alias("var_pop"))
         for i, v in enumerate(values)
     ])
@@ -340,10 +340,10 @@ def numeric_drivers(df: DataFrame, target: str, features: list[str] | None = Non
     aggs = []
     shifts = shift_values(base, features)
     for i, f in enumerate(features):
-        v = F.nanvl(col(f).cast("double"), F.lit(None).cast("double")) - F.element_at(shifts, i + 1)
+        v = F.nanvl(col(f).cast("double"), F.lit(None).cast("double")) - F.lit(shifts[i])
         for cls, tag in ((1.0, "1"), (0.0, "0")):
             x = F.when(F.col("__y") == cls, v)
-            aggs += [F.count(x).alias(f"n{tag}_{i}"), (F.avg(x) + F.element_at(shifts, i + 1)).alias(f"m{tag}_{i}"),
+            aggs += [F.count(x).alias(f"n{tag}_{i}"), (F.avg(x) + F.lit(shifts[i])).alias(f"m{tag}_{i}"),
                      F.var_samp(x).alias(f"v{tag}_{i}")]
     one = base.agg(*aggs)
     items = F.array(*[

@@ -214,24 +214,28 @@ def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bo
     return out.withColumn("beyond", F.coalesce("beyond", F.lit(0)).cast("bigint"))
 
 
-def shift_values(df: DataFrame, cols: list[str], rows: int = 1000) -> F.Column:
-    """An array with one typical value per column, taken from the first rows.
+def shift_values(df: DataFrame, cols: list[str], rows: int = 1000) -> list[float]:
+    """One typical value per column, taken from the first rows.
 
     Moments do not change when a constant is subtracted, but their partial
     aggregates lose digits when values sit far from zero (identifiers near
     1e12, say); subtracting a value from the data keeps them exact. Only a
-    few rows are read, once, as a scalar subquery.
+    few rows are read, and one row of numbers reaches the driver, to be used
+    as literals.
     """
+    if not cols:
+        return []
     sch = schema_of(df)
     head = df.limit(rows)
-    return head.select(F.array(*[F.coalesce(F.first(as_double_expr(c, sch[c]), ignorenulls=True), F.lit(0.0)) for c in cols])).scalar()
+    row = head.agg(*[F.first(as_double_expr(c, sch[c]), ignorenulls=True) for c in cols]).first()
+    return [0.0 if v is None or v != v or v in (float("inf"), float("-inf")) else float(v) for v in row]
 
 
 def with_shift(long: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
     """Add ``__shift``, the column's typical value, to (column_name, ..., value) rows."""
     shifts = shift_values(df, cols)
-    pos = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return long.withColumn("__shift", F.element_at(shifts, pos.cast("int")))
+    m = F.create_map(*[x for c, v in zip(cols, shifts) for x in (F.lit(c), F.lit(v))])
+    return long.withColumn("__shift", F.coalesce(F.element_at(m, F.col("column_name")), F.lit(0.0)))
 
 
 def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
@@ -379,7 +383,7 @@ def pair_comoments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """
     cols = list(dict.fromkeys([c for p in pairs for c in p]))
     shifts = shift_values(df, cols)
-    at = {c: F.element_at(shifts, i + 1) for i, c in enumerate(cols)}
+    at = {c: F.lit(v) for c, v in zip(cols, shifts)}
     items = F.array(*[
         F.struct(F.lit(i).alias("pid"), (F.nanvl(col(a).cast("double"), F.lit(None).cast("double")) - at[a]).alias("x"),
                  (F.nanvl(col(b).cast("double"), F.lit(None).cast("double")) - at[b]).alias("y"),
