@@ -9,6 +9,7 @@ from tabscope.functions.clean import to_flag, to_number, to_timestamp_multi
 from tabscope.operators import clean as CL
 from tabscope.plans.tables import table
 from tabscope.session import new_output_dir
+from tabscope.streaming.current_table import merge_batches
 
 
 def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
@@ -77,27 +78,31 @@ def current_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
     return CL.latest_per_key(table(spark, base, "daily_metrics"), ["store_id", "day"], "reported_at")
 
 
-def _write_current(spark: SparkSession, job: str, current: DataFrame, keys: list[str]) -> DataFrame:
-    """Write a current table clustered by its key and read it back (lineage cut)."""
-    out = new_output_dir(spark, job)
-    current.repartition(*[F.col(k) for k in keys]).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def yearly_batches(df: DataFrame, time_col: str) -> list[tuple[int, DataFrame]]:
+    """The rows split into one delivery batch per calendar year of ``time_col``, in order.
+
+    Only the list of years (a handful of numbers) reaches the driver; each
+    batch is a filter that the Parquet scan applies.
+    """
+    years = sorted(r[0] for r in df.select(F.year(time_col)).distinct().collect() if r[0] is not None)
+    return [(y, df.where(F.year(time_col) == y)) for y in years]
+
+
+def _merge_delivered(spark: SparkSession, job: str, rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    root = new_output_dir(spark, job)
+    return merge_batches(spark, root, yearly_batches(rows, order_col),
+                         lambda prev, batch: CL.upsert_latest(prev, batch, keys, order_col).repartition(*[F.col(k) for k in keys]))
 
 
 def purchases_latest_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert all delivered purchase records into an empty current table and store it."""
-    p = table(spark, base, "purchases")
-    empty = spark.createDataFrame([], p.schema)
-    merged = CL.upsert_latest(empty, p, ["txn_id"], "ingested_at")
-    return _write_current(spark, "current_purchases", merged, ["txn_id"])
+    """Upsert delivered purchase records, one yearly delivery batch after another,
+    into a stored current table with the latest ingested version per txn_id."""
+    return _merge_delivered(spark, "current_purchases", table(spark, base, "purchases"), ["txn_id"], "ingested_at")
 
 
 def daily_metrics_restatement_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Apply resends and restatements: the latest report per store and day, stored."""
-    d = table(spark, base, "daily_metrics")
-    empty = spark.createDataFrame([], d.schema)
-    merged = CL.upsert_latest(empty, d, ["store_id", "day"], "reported_at")
-    return _write_current(spark, "current_daily_metrics", merged, ["store_id", "day"])
+    """Apply resends and restatements batch by batch: the latest report per store and day, stored."""
+    return _merge_delivered(spark, "current_daily_metrics", table(spark, base, "daily_metrics"), ["store_id", "day"], "reported_at")
 
 
 def account_revenue_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -46,3 +46,20 @@ def read_latest(spark: SparkSession, root: str, schema, before: int | None = Non
 
 def write_version(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+def merge_batches(spark: SparkSession, root: str, batches: list[tuple[int, DataFrame]], merge) -> DataFrame:
+    """Merge batches one after another into the current table at ``root``.
+
+    ``batches`` are (batch id, rows) in order; ``merge(previous, batch)``
+    returns the new current table. Each batch writes its own version from
+    the newest committed version before it, so re-running a batch (after a
+    failure, or by mistake) rewrites the same version and changes nothing.
+    Returns the newest committed version.
+    """
+    schema = None
+    for batch_id, rows in batches:
+        schema = rows.schema
+        prev = read_latest(spark, root, schema, before=batch_id)
+        write_version(spark, root, batch_id, merge(prev, rows))
+    return read_latest(spark, root, schema)

@@ -81,3 +81,24 @@ def test_append_is_exactly_once_across_restarts(spark, sf001):
     written = spark.read.parquet(f"{out}/log")
     assert written.count() == log.count()
     assert written.where(F.col("meta").isNull()).count() == 0
+
+
+def test_batch_merge_is_idempotent_per_batch(spark, sf001):
+    from tabscope.operators.clean import upsert_latest
+    from tabscope.plans.cleaning import yearly_batches
+    from tabscope.streaming.current_table import merge_batches
+
+    p = table(spark, sf001, "purchases")
+    root = tempfile.mkdtemp(prefix="tabscope-cur-")
+
+    def merge(prev, batch):
+        return upsert_latest(prev, batch, ["txn_id"], "ingested_at")
+
+    batches = yearly_batches(p, "ingested_at")
+    assert len(batches) > 1
+    first = merge_batches(spark, root, batches, merge)
+    again = merge_batches(spark, root, batches[1:2], merge)
+    want = latest_per_key(p, ["txn_id"], "ingested_at")
+    final = read_latest(spark, root, p.schema)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    assert first.count() == want.count() and again.count() <= want.count()
