@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, clean, col, fields, is_numeric, schema_of
+from tabscope.functions.columns import as_double, clean, col, is_numeric, schema_of
 from tabscope.operators.longform import numeric_long, string_long
 from tabscope.operators.ordering import fill_global
 from tabscope.operators.quantiles import exact_quantiles

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import clean, col, fields, is_numeric, is_string, is_temporal
-from tabscope.operators.longform import rows_to_long
 from tabscope.operators.profile import _census_value, _role_expr, column_stats
 
 # Yes/no style tokens, compared after lower-casing without trimming.

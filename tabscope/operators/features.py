@@ -8,8 +8,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, clean, col, fields, is_numeric, is_string, is_temporal, schema_of
-from tabscope.operators.longform import numeric_long, ordinals, string_long
+from tabscope.functions.columns import clean, col, fields, is_numeric, is_string, schema_of
+from tabscope.operators.longform import numeric_long, string_long
 from tabscope.operators.profile import column_stats
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabscope.functions.columns import as_double as as_double_expr
 from tabscope.functions.columns import (
-    clean, col, fields, is_float, is_integral, is_missing, is_numeric, is_string, is_temporal,
+    as_double, clean, col, fields, is_float, is_missing, is_numeric, is_string, is_temporal,
     kpi_columns, numeric_columns, schema_of, string_columns, type_name,
 )
 from tabscope.functions.stats import corrected_kurtosis, corrected_skewness, half_even, safe_corr
@@ -227,7 +226,7 @@ def shift_values(df: DataFrame, cols: list[str], rows: int = 1000) -> list[float
         return []
     sch = schema_of(df)
     head = df.limit(rows)
-    row = head.agg(*[F.first(as_double_expr(c, sch[c]), ignorenulls=True) for c in cols]).first()
+    row = head.agg(*[F.first(as_double(c, sch[c]), ignorenulls=True) for c in cols]).first()
     return [0.0 if v is None or v != v or v in (float("inf"), float("-inf")) else float(v) for v in row]
 
 

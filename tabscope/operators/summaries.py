@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, clean, col, fields, is_numeric, is_string, is_temporal, schema_of
+from tabscope.functions.columns import as_double, col, is_numeric, is_temporal, schema_of
 from tabscope.functions.stats import safe_corr
 from tabscope.operators.longform import numeric_long
 from tabscope.operators.profile import fence_pass, quartile_stats

@@ -7,7 +7,6 @@ it needs and returns the analysis as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabscope.operators import columns as C
 from tabscope.operators import profile as P
