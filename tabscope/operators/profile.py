@@ -34,13 +34,15 @@ def _census_value(name: str, dt: T.DataType) -> F.Column:
     return c.cast("string")
 
 
-def column_stats(df: DataFrame, distinct: bool = True) -> DataFrame:
+def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> DataFrame:
     """One row per column: name, ordinal, type, rows, non-null, missing, distinct non-null.
 
     NaN counts as missing. Columns are unpivoted into (column, value) rows in
     the scan stage; counts are a partial aggregate per column, and exact
     distinct counts first collapse each (column, value) pair map-side, so only
-    distinct pairs are shuffled.
+    distinct pairs are shuffled. With ``exact=False`` distinct counts come
+    from a HyperLogLog++ sketch per column (1% relative error) and nothing but
+    the sketches is shuffled.
     """
     fs = fields(df)
     items = F.array(*[
@@ -49,7 +51,10 @@ def column_stats(df: DataFrame, distinct: bool = True) -> DataFrame:
         for i, name, dt in fs
     ])
     long = df.select(F.inline(items))
-    if distinct:
+    if distinct and not exact:
+        per = long.groupBy("ordinal").agg(F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("non_null"),
+                                          F.approx_count_distinct("value", 0.01).alias("distinct_non_null"))
+    elif distinct:
         pairs = long.groupBy("ordinal", "value", "present").agg(F.count(F.lit(1)).alias("__n"))
         per = pairs.groupBy("ordinal").agg(
             F.sum("__n").alias("rows"), F.sum(F.when(F.col("present"), F.col("__n")).otherwise(0)).alias("non_null"),
@@ -82,10 +87,11 @@ def _role_expr(df: DataFrame) -> F.Column:
     )
 
 
-def column_roles(df: DataFrame) -> DataFrame:
+def column_roles(df: DataFrame, exact: bool = True) -> DataFrame:
     """datetime / numeric by type; otherwise categorical when the distinct count
-    (null counted as one value) is at most max(50, rows // 20), else text."""
-    st = column_stats(df)
+    (null counted as one value) is at most max(50, rows // 20), else text.
+    ``exact=False`` counts distinct values with a sketch (see ``column_stats``)."""
+    st = column_stats(df, exact=exact)
     return st.select(
         "column_name", F.col("ordinal").cast("int").alias("ordinal"), "data_type",
         (F.col("distinct_non_null") + F.when(F.col("missing") > 0, 1).otherwise(0)).alias("distinct_with_null"),

@@ -109,13 +109,16 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")).orderBy("bin")
 
 
-def kde_curve(df: DataFrame, value: str, points: int = 200, bins: int = 30) -> DataFrame:
+def kde_curve(df: DataFrame, value: str, points: int = 200, bins: int = 30, prebin: int | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max.
 
     Bandwidth is Scott's rule, sample std x n^(-1/5). Values are first reduced
     to (value, count) pairs, then each distinct value contributes to every grid
     point inside one partial aggregate of ``points`` groups: exact, with work
-    proportional to distinct values x points and no large shuffle.
+    proportional to distinct values x points and no large shuffle. For
+    continuous columns with billions of distinct values, ``prebin`` rounds
+    values to that many equal cells between min and max first (a binned
+    estimate whose error is far below the bandwidth for prebin >> points).
     """
     v = _value(df, value)
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
@@ -125,6 +128,10 @@ def kde_curve(df: DataFrame, value: str, points: int = 200, bins: int = 30) -> D
     lo = st.select("lo").scalar()
     hi = st.select("hi").scalar()
     h = s * F.pow(n.cast("double"), -0.2)
+    if prebin:
+        cell = (hi - lo) / prebin
+        snapped = F.when(cell > 0, lo + (F.floor((F.col("v") - lo) / cell) + 0.5) * cell).otherwise(F.col("v"))
+        vals = vals.select(snapped.alias("v"))
     vc = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     step = (hi - lo) / (points - 1)
     grid = vc.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"))

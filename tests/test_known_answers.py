@@ -158,3 +158,16 @@ def test_column_stats_counts_nan_as_missing(spark):
     got = {r["column_name"]: r for r in profile.column_stats(df).collect()}
     assert (got["v"]["non_null"], got["v"]["missing"], got["v"]["distinct_non_null"]) == (2, 2, 1)
     assert (got["s"]["non_null"], got["s"]["missing"], got["s"]["distinct_non_null"]) == (3, 1, 2)
+
+
+def test_sketch_options_stay_close(spark, sf001):
+    from tabscope.plans.tables import table
+    p = table(spark, sf001, "purchases")
+    exact = {r["column_name"]: r["distinct_with_null"] for r in profile.column_roles(p).collect()}
+    approx = {r["column_name"]: r["distinct_with_null"] for r in profile.column_roles(p, exact=False).collect()}
+    for c in exact:
+        assert abs(approx[c] - exact[c]) <= 0.05 * exact[c] + 1
+    loans = table(spark, sf001, "loans")
+    a = [r["density"] for r in summaries.kde_curve(loans, "interest_rate").collect()]
+    b = [r["density"] for r in summaries.kde_curve(loans, "interest_rate", prebin=100000).collect()]
+    assert max(abs(x - y) for x, y in zip(a, b)) <= 1e-4 * max(a)
