@@ -80,6 +80,14 @@ def as_double(name: str, dt: T.DataType) -> Column:
     return F.nanvl(col(name).cast("double"), F.lit(None).cast("double"))
 
 
+def present(name: str, dt: T.DataType) -> Column:
+    """Neither null nor NaN, written so the null test is pushed into the scan."""
+    c = col(name)
+    if is_float(dt):
+        return c.isNotNull() & ~F.isnan(c)
+    return c.isNotNull()
+
+
 def is_missing(name: str, dt: T.DataType) -> Column:
     c = col(name)
     if is_float(dt):

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, col, schema_of
+from tabscope.functions.columns import as_double, col, present, schema_of
 from tabscope.operators.longform import numeric_long
 from tabscope.operators.ordering import rolling_global
 from tabscope.operators.profile import quartile_stats
@@ -22,7 +22,7 @@ def rolling_zscore(df: DataFrame, partition_by: list[str], order_by: list[str],
     (see ``ordering.rolling_global``).
     """
     v = as_double(value, schema_of(df)[value])
-    base = df.select(*[col(c) for c in (*partition_by, *order_by) if c != value], v.alias(value)).where(col(value).isNotNull())
+    base = df.where(present(value, schema_of(df)[value])).select(*[col(c) for c in (*partition_by, *order_by) if c != value], v.alias(value))
     if partition_by:
         w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o) for o in order_by]).rowsBetween(-(window - 1), 0)
         r = base.select("*", F.count(col(value)).over(w).alias("__n"), F.avg(col(value)).over(w).alias("rolling_mean"),
@@ -41,7 +41,7 @@ def trend_breaks(df: DataFrame, partition_by: list[str], order_by: list[str], va
     (fewer at the start) exceeds ``threshold`` x the sample std of all such
     distances in the same series."""
     v = as_double(value, schema_of(df)[value])
-    base = df.select(*[col(c) for c in (*partition_by, *order_by) if c != value], v.alias(value)).where(col(value).isNotNull())
+    base = df.where(present(value, schema_of(df)[value])).select(*[col(c) for c in (*partition_by, *order_by) if c != value], v.alias(value))
     if not partition_by:
         r = rolling_global(base, order_by, value, window).withColumnRenamed("__mean", "rolling_mean").drop("__n", "__std", "__g")
         r = r.withColumn("deviation", F.abs(col(value) - F.col("rolling_mean")))

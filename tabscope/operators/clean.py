@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, clean, col, is_numeric, schema_of
+from tabscope.functions.columns import as_double, clean, col, is_numeric, present, schema_of
 from tabscope.operators.longform import numeric_long, string_long
 from tabscope.operators.ordering import fill_global
 from tabscope.operators.quantiles import exact_quantiles
@@ -16,7 +16,7 @@ def complete_cases(df: DataFrame, cols: list[str], keep: list[str] = ()) -> Data
     sch = schema_of(df)
     cond = F.lit(True)
     for c in cols:
-        cond = cond & clean(c, sch[c]).isNotNull()
+        cond = cond & present(c, sch[c])
     return df.where(cond).select(*[col(c) for c in (*keep, *cols)])
 
 

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import as_double, col, is_numeric, is_temporal, schema_of
+from tabscope.functions.columns import as_double, col, is_numeric, is_temporal, present, schema_of
 from tabscope.functions.stats import safe_corr
 from tabscope.operators.longform import numeric_long
 from tabscope.operators.profile import fence_pass, quartile_stats
@@ -18,10 +18,14 @@ def _value(df: DataFrame, name: str):
     return as_double(name, schema_of(df)[name])
 
 
+def _present(df: DataFrame, name: str):
+    return present(name, schema_of(df)[name])
+
+
 def mean_by_group(df: DataFrame, group: str, value: str, top: int | None = None) -> DataFrame:
     """Mean of ``value`` per non-null group, highest first (ties by group)."""
     v = _value(df, value)
-    base = df.where(col(group).isNotNull()).select(col(group).alias("group"), v.alias("v")).where(F.col("v").isNotNull())
+    base = df.where(col(group).isNotNull() & _present(df, value)).select(col(group).alias("group"), v.alias("v"))
     agg = base.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"))
     w = Window.orderBy(F.col("mean").desc(), F.col("group"))
     out = agg.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -33,7 +37,7 @@ def mean_by_group(df: DataFrame, group: str, value: str, top: int | None = None)
 def rate_by_group(df: DataFrame, group: str, flag: str) -> DataFrame:
     """100 x the mean of a 0/1 column per non-null group, highest first."""
     v = _value(df, flag)
-    base = df.where(col(group).isNotNull()).select(col(group).alias("group"), v.alias("v")).where(F.col("v").isNotNull())
+    base = df.where(col(group).isNotNull() & _present(df, flag)).select(col(group).alias("group"), v.alias("v"))
     agg = base.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), (100.0 * F.avg("v")).alias("rate_pct"))
     w = Window.orderBy(F.col("rate_pct").desc(), F.col("group"))
     return agg.withColumn("rank", F.row_number().over(w).cast("int")).withColumnRenamed("group", group)
@@ -67,7 +71,7 @@ def crosstab_top(df: DataFrame, x: str, y: str, k: int = 25) -> DataFrame:
 def monthly_trend(df: DataFrame, time: str, value: str) -> DataFrame:
     """Mean per calendar month from the first to the last month with data; empty months are null."""
     v = _value(df, value)
-    base = df.select(F.trunc(F.to_date(col(time)), "month").alias("m"), v.alias("v")).where(F.col("m").isNotNull() & F.col("v").isNotNull())
+    base = df.where(col(time).isNotNull() & _present(df, value)).select(F.trunc(F.to_date(col(time)), "month").alias("m"), v.alias("v"))
     per = base.groupBy("m").agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"))
     span = per.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     cal = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("m"))
@@ -91,7 +95,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
     aggregate over at most ``bins`` groups.
     """
     v = _value(df, value)
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    vals = df.where(_present(df, value)).select(v.alias("v"))
     rng = vals.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
     rng = rng.select(F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
                      F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
@@ -121,7 +125,7 @@ def kde_curve(df: DataFrame, value: str, points: int = 200, bins: int = 30, preb
     estimate whose error is far below the bandwidth for prebin >> points).
     """
     v = _value(df, value)
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    vals = df.where(_present(df, value)).select(v.alias("v"))
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     n = st.select("n").scalar()
     s = st.select("s").scalar()
@@ -155,7 +159,7 @@ def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def box_stats_by_group(df: DataFrame, value: str, group: str) -> DataFrame:
     """Box-plot numbers of ``value`` per level of ``group``; null is its own level."""
-    long = df.select(col(group).alias("grp"), _value(df, value).alias("value")).where(F.col("value").isNotNull())
+    long = df.where(_present(df, value)).select(col(group).alias("grp"), _value(df, value).alias("value"))
     quart = quartile_stats(long, ["grp"], few_groups=False)
     fp = fence_pass(long, quart, ["grp"], null_safe=True)
     return fp.select(F.col("grp").alias(group), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "beyond")
@@ -164,7 +168,7 @@ def box_stats_by_group(df: DataFrame, value: str, group: str) -> DataFrame:
 def scatter_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     """r, least-squares line y = intercept + slope x and analytic standard errors."""
     xv, yv = _value(df, x), _value(df, y)
-    one = df.agg(F.regr_count(yv, xv).alias("n"), F.regr_sxx(yv, xv).alias("sxx"), F.regr_syy(yv, xv).alias("syy"),
+    one = df.where(_present(df, x) & _present(df, y)).agg(F.regr_count(yv, xv).alias("n"), F.regr_sxx(yv, xv).alias("sxx"), F.regr_syy(yv, xv).alias("syy"),
                  F.regr_sxy(yv, xv).alias("sxy"), F.regr_avgx(yv, xv).alias("mx"), F.regr_avgy(yv, xv).alias("my"))
     n = F.col("n")
     slope = F.when((n >= 2) & (F.col("sxx") > 0), F.col("sxy") / F.col("sxx"))
