@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import clean, col, fields, is_numeric, is_string, schema_of
+from tabscope.operators.joins import join_small
 from tabscope.operators.longform import numeric_long, string_long
 from tabscope.operators.profile import column_stats
 
@@ -61,14 +62,15 @@ def one_hot_long(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Long one-hot form (key, feature, value): first sorted level dropped, null all zeros.
 
     Each row meets the table of levels of its column, so the output is
-    exactly rows x indicators; adaptive execution broadcasts the level table
-    when its measured size is small.
+    exactly rows x indicators. The join key is the column name, a handful of
+    values, so the level table is broadcast behind a size check and joined
+    with salting beyond it (see ``joins.join_small``).
     """
     long = string_long(df, cols, keep=[key])
     lv = long.where(F.col("value").isNotNull()).select("column_name", F.col("value").alias("level")).distinct()
     w = Window.partitionBy("column_name").orderBy("level")
     kept = lv.withColumn("__r", F.row_number().over(w)).where(F.col("__r") > 1).drop("__r")
-    j = long.join(kept, "column_name")
+    j = join_small(long, kept, ["column_name"])
     return j.select(col(key), F.concat(F.col("column_name"), F.lit("_"), F.col("level")).alias("feature"),
                     F.when(F.col("value") == F.col("level"), 1).otherwise(0).cast("int").alias("value"))
 

@@ -114,3 +114,13 @@ def test_odd_tables_run(spark):
     assert profile.numeric_summary(p).count() == 5
     assert profile.top_categories(p).count() > 0
     assert clean.latest_per_key(p, ["txn_id"], "ingested_at").count() == p.select("txn_id").distinct().count()
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    from tabscope.operators.joins import join_small
+    big = spark.range(5000).select((F.col("id") % 3).alias("k"), F.col("id"))
+    small = spark.range(30).select((F.col("id") % 3).alias("k"), (F.col("id") * 10).alias("w"))
+    a = join_small(big, small, ["k"])
+    b = join_small(big, small, ["k"], max_rows=5)
+    assert a.count() == 5000 * 10
+    assert sorted(map(tuple, a.select("k", "id", "w").collect())) == sorted(map(tuple, b.select("k", "id", "w").collect()))
