@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
+def _null_safe(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add join columns that match null to null: a null flag and a non-null stand-in per key."""
+    extra = []
+    for i, k in enumerate(keys):
+        dt = df.schema[k].dataType
+        filler = F.lit("") if dt.simpleString() == "string" else F.lit(0).cast(dt)
+        extra += [F.col(k).isNull().alias(f"__nn{i}"), F.coalesce(F.col(k), filler).alias(f"__nk{i}")]
+    return df.select("*", *extra)
+
+
 def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROWS, salts: int = 64) -> DataFrame:
+               max_rows: int = BROADCAST_ROWS, salts: int = 64, null_safe: bool = False) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys`` without letting a hot key gather in one task.
 
     The small side is counted first (one row reaches the driver); within
@@ -18,6 +28,12 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
     once per salt, and the join runs on (keys, salt), so even a key held by a
     third of the big rows is spread over ``salts`` tasks.
     """
+    if null_safe:
+        b = _null_safe(big, keys)
+        sm = _null_safe(small, keys).drop(*keys)
+        jk = [c for i in range(len(keys)) for c in (f"__nn{i}", f"__nk{i}")]
+        out = join_small(b, sm, jk, how, max_rows, salts)
+        return out.drop(*jk)
     n = small.count()
     if n <= max_rows:
         return big.join(F.broadcast(small), keys, how)

@@ -12,6 +12,7 @@ from tabscope.functions.columns import (
     kpi_columns, numeric_columns, schema_of, string_columns, type_name,
 )
 from tabscope.functions.stats import corrected_kurtosis, corrected_skewness, half_even, safe_corr
+from tabscope.operators.joins import join_small
 from tabscope.operators.longform import numeric_long, ordinals, rows_to_long, string_long
 from tabscope.operators.quantiles import exact_quantiles
 
@@ -183,8 +184,10 @@ def quartile_stats(long: DataFrame, keys: list[str], exact: bool = True, few_gro
 def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Join values to their 1.5 IQR fences and count and bound what lies inside.
 
-    ``quart`` has one row per key, so its size is bounded by the number of
-    columns (or groups) and it is broadcast.
+    ``quart`` has one row per key. Per-column keys are few and broadcast;
+    group keys (``null_safe``, where null is a group) go through a
+    size-checked broadcast with a salted fallback, so a hot group is never
+    gathered in one task.
     """
     fences = quart.select(
         *keys, "n", "q1", "median", "q3",
@@ -193,12 +196,7 @@ def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bo
     )
     vals = long.where(F.col("value").isNotNull())
     if null_safe:
-        renamed = fences.select(*[F.col(k).alias(f"__f_{k}") for k in keys], *[c for c in fences.columns if c not in keys])
-        cond = None
-        for k in keys:
-            e = vals[k].eqNullSafe(renamed[f"__f_{k}"])
-            cond = e if cond is None else cond & e
-        joined = vals.join(renamed, cond).drop(*[f"__f_{k}" for k in keys])
+        joined = join_small(vals, fences, keys, null_safe=True)
     else:
         joined = vals.join(F.broadcast(fences), keys)
     v, lo, hi = F.col("value"), F.col("lower_fence"), F.col("upper_fence")

@@ -124,3 +124,13 @@ def test_salted_join_equals_broadcast_join(spark):
     b = join_small(big, small, ["k"], max_rows=5)
     assert a.count() == 5000 * 10
     assert sorted(map(tuple, a.select("k", "id", "w").collect())) == sorted(map(tuple, b.select("k", "id", "w").collect()))
+
+
+def test_null_safe_salted_join(spark):
+    from tabscope.operators.joins import join_small
+    big = spark.createDataFrame([("a", 1), (None, 2), ("b", 3), (None, 4)], "g string, v int")
+    small = spark.createDataFrame([("a", 10), (None, 20)], "g string, w int")
+    for rows in (100, 0):
+        got = sorted(map(tuple, join_small(big, small, ["g"], null_safe=True, max_rows=rows).select("g", "v", "w").collect()),
+                     key=lambda t: t[1])
+        assert got == [("a", 1, 10), (None, 2, 20), (None, 4, 20)]
