@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscope.session import shared_dir
+
 BROADCAST_ROWS = 200_000
 
 
@@ -22,8 +24,9 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
                max_rows: int = BROADCAST_ROWS, salts: int = 64, null_safe: bool = False) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys`` without letting a hot key gather in one task.
 
-    The small side is counted first (one row reaches the driver); within
-    ``max_rows`` rows it is broadcast. Beyond that, each big row gets one of
+    The small side is written once to the shared checkpoint folder (so it is
+    computed once, and survives the loss of an executor), then counted (one
+    row reaches the driver); within ``max_rows`` rows it is broadcast. Beyond that, each big row gets one of
     ``salts`` salt values from a hash of its columns, the small side is copied
     once per salt, and the join runs on (keys, salt), so even a key held by a
     third of the big rows is spread over ``salts`` tasks.
@@ -34,6 +37,8 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
         jk = [c for i in range(len(keys)) for c in (f"__nn{i}", f"__nk{i}")]
         out = join_small(b, sm, jk, how, max_rows, salts)
         return out.drop(*jk)
+    shared_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.count()
     if n <= max_rows:
         return big.join(F.broadcast(small), keys, how)

@@ -12,9 +12,8 @@ from tabscope.functions.columns import (
     kpi_columns, numeric_columns, schema_of, string_columns, type_name,
 )
 from tabscope.functions.stats import corrected_kurtosis, corrected_skewness, half_even, safe_corr
-from tabscope.operators.joins import join_small
 from tabscope.operators.longform import numeric_long, ordinals, rows_to_long, string_long
-from tabscope.operators.quantiles import exact_quantiles
+from tabscope.operators.quantiles import exact_quantiles, join_keys
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -184,10 +183,10 @@ def quartile_stats(long: DataFrame, keys: list[str], exact: bool = True, few_gro
 def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Join values to their 1.5 IQR fences and count and bound what lies inside.
 
-    ``quart`` has one row per key. Per-column keys are few and broadcast;
-    group keys (``null_safe``, where null is a group) go through a
-    size-checked broadcast with a salted fallback, so a hot group is never
-    gathered in one task.
+    ``quart`` has one row per key. Per-column keys are few and broadcast.
+    Group keys (``null_safe``, where null is a group) are left to adaptive
+    execution: it broadcasts the fences once their measured size is small,
+    and otherwise splits a hot group's partition in the sort-merge join.
     """
     fences = quart.select(
         *keys, "n", "q1", "median", "q3",
@@ -196,7 +195,7 @@ def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bo
     )
     vals = long.where(F.col("value").isNotNull())
     if null_safe:
-        joined = join_small(vals, fences, keys, null_safe=True)
+        joined = join_keys(vals, fences, keys)
     else:
         joined = vals.join(F.broadcast(fences), keys)
     v, lo, hi = F.col("value"), F.col("lower_fence"), F.col("upper_fence")

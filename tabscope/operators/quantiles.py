@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.operators.joins import join_small
-
 # Bracket half-widths tried, as shares of the rows; the first one wider than
 # 3 / accuracy + 3 / n is used. 1.0 spans the whole range (small groups).
 _OFFSETS = (1e-4, 1e-3, 1e-2, 5e-2, 1.0)
@@ -39,8 +37,9 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
     aggregates of the first pass. Nulls are skipped; a group without values has null quantiles.
 
     ``few_groups`` says the groups are bounded (for example one per column),
-    so the per-group brackets are broadcast; otherwise they are joined with a
-    size-checked broadcast and a salted fallback."""
+    so the per-group brackets are broadcast; otherwise the join is left to
+    adaptive execution (runtime broadcast of measured-small sides, skewed
+    partitions split)."""
     eps = 1.0 / accuracy
     offs = [3 * eps] + [o for o in _OFFSETS if o > 3 * eps]
     pcts = []
@@ -65,7 +64,7 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
     stats = first.select("*", *cols)
     bounds = stats.select(*keys, *[c for i in range(len(probs)) for c in (f"__lo{i}", f"__hi{i}")])
     vals = long.where(v.isNotNull()).select(*keys, v.alias("__v"))
-    joined = join_keys(vals, bounds, keys, broadcast=True) if few_groups else join_small(vals, bounds, keys, null_safe=True)
+    joined = join_keys(vals, bounds, keys, broadcast=few_groups)
     items = F.array(*[
         F.struct(F.lit(i).alias("__i"), F.when(F.col("__v") >= F.col(f"__lo{i}"), F.col("__v")).alias("__c"),
                  (F.col("__v") <= F.col(f"__hi{i}")).alias("__keep"))
