@@ -161,3 +161,19 @@ def test_sql_select_runs_only_one_select(spark):
     for bad in ("DROP TABLE df", "SELECT 1; SELECT 2", "INSERT INTO df SELECT 1", "SELECT 1) UNION (SELECT 2"):
         with pytest.raises(Exception):
             sql_select(df, bad).collect()
+
+
+def test_auto_scan_reads_sqlite_uploads(spark):
+    folder = tempfile.mkdtemp(prefix="tabscope-up-")
+    path = os.path.join(folder, "x.sqlite")
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE b_rows (name TEXT, amount REAL)")
+    con.execute("CREATE TABLE a_rows (name TEXT, units INTEGER)")
+    con.executemany("INSERT INTO a_rows VALUES (?, ?)", [("Ann", 3), (None, 4)])
+    con.commit()
+    con.close()
+    with open(path, "rb") as fh:
+        blob = fh.read()
+    up = _uploads(spark, [("shop.SQLITE", blob), ("c.csv", b"name,units\nBo,1\n")])
+    wide = {(r["path"], r["record_no"]): (r["name"], r["units"]) for r in uploads.auto_scan(up).collect()}
+    assert wide == {("shop.SQLITE", 1): ("Ann", "3"), ("shop.SQLITE", 2): (None, "4"), ("c.csv", 1): ("Bo", "1")}
