@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import clean, col, fields, is_numeric, is_string, is_temporal
-from tabscope.operators.profile import _census_value, _role_expr, column_stats
+from tabscope.operators.profile import _census_value, _role_expr, column_census, column_stats
 
 # Yes/no style tokens, compared after lower-casing without trimming.
 TRUE_TOKENS = ("yes", "y", "true", "1")
@@ -69,17 +69,22 @@ def id_columns(df: DataFrame) -> DataFrame:
         is_id.alias("is_id"))
 
 
-def id_column_names(df: DataFrame) -> list[str]:
+def id_column_names(df: DataFrame, census: list | None = None) -> list[str]:
     """Names of identifier-like columns (a small, bounded list on the driver)."""
-    return [r["column_name"] for r in id_columns(df).where("is_id").collect()]
+    census = census if census is not None else column_census(df)
+    return [r["column_name"] for r in census
+            if r["distinct_non_null"] > 0.9 * r["rows"] or r["column_name"].lower().endswith("id")]
 
 
-def choose_targets(df: DataFrame, hint: str | None = None) -> dict[str, str | None]:
+def choose_targets(df: DataFrame, hint: str | None = None, census: list | None = None) -> dict[str, str | None]:
     """The outcome column by three rules: exact name, suggestion and binary keyword.
 
     Only the per-column distinct counts (one row per column) reach the driver.
     """
-    info = {r["column_name"]: r for r in binary_flags(df).collect()}
+    census = census if census is not None else column_census(df)
+    types = {name: dt for _, name, dt in fields(df)}
+    info = {r["column_name"]: {"distinct": r["distinct_non_null"], "is_numeric": is_numeric(types[r["column_name"]]),
+                               "is_boolean": types[r["column_name"]].simpleString() == "boolean"} for r in census}
     names = [name for _, name, _ in fields(df)]
     lower = {n: n.lower() for n in names}
     exact = None

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import fields, is_numeric, is_string, kpi_columns, numeric_columns, string_columns
+from tabscope.functions.columns import col, fields, is_numeric, is_string, kpi_columns, numeric_columns, string_columns
 from tabscope.operators import inference as I
 from tabscope.operators import profile as P
 from tabscope.operators import summaries as S
@@ -95,10 +95,24 @@ def business_findings(accounts: DataFrame, target: str, kpi_table: DataFrame, co
     return out
 
 
-def suggest_pairs(df: DataFrame, target: str | None, max_pairs: int = 12, max_cats: int = 10, max_nums: int = 10) -> list[tuple[str, str, str]]:
+def positive_class(df: DataFrame, target: str) -> F.Column:
+    """The target as 1.0 / 0.0: yes/no tokens for text, and for numbers the
+    larger of the two values is the positive class (0/1 stay as they are)."""
+    dt = {n: d for _, n, d in fields(df)}[target]
+    if not is_numeric(dt):
+        return I.binary_target(df, target)
+    top = df.agg(F.max(col(target).cast("double"))).scalar()
+    v = col(target).cast("double")
+    return F.when(v.isNull() | F.isnan(v), F.lit(None).cast("double")).when(v == top, 1.0).otherwise(0.0)
+
+
+def suggest_pairs(df: DataFrame, target: str | None, max_pairs: int = 12, max_cats: int = 10, max_nums: int = 10,
+                  census: list | None = None) -> list[tuple[str, str, str]]:
     """(analysis, x, y) in suggestion order from column roles (bounded metadata only)."""
-    roles = {r["column_name"]: r["role"] for r in P.column_roles(df).collect()}
-    ids = set(id_column_names(df)) - {target}
+    census = census if census is not None else P.column_census(df)
+    types = {n: d for _, n, d in fields(df)}
+    roles = {r["column_name"]: P.role_of(r, types[r["column_name"]]) for r in census}
+    ids = set(id_column_names(df, census)) - {target}
     names = [n for _, n, _ in fields(df) if n not in ids]
     times = [n for n in names if roles[n] == "datetime"]
     nums = [n for n in names if roles[n] == "numeric" and n != target][:max_nums]
@@ -124,22 +138,96 @@ def suggest_pairs(df: DataFrame, target: str | None, max_pairs: int = 12, max_ca
 
 def suggested_analyses(df: DataFrame, target_hint: str | None = None, max_pairs: int = 12) -> DataFrame:
     """Pick up to ``max_pairs`` two-column analyses from column roles and the
-    default target, and compute each, in one long table
-    (suggestion, analysis, x, y, series, measure, value)."""
-    target = choose_targets(df, target_hint)["suggest"]
-    specs = suggest_pairs(df, target, max_pairs)
+    default target, and compute them, in one long table
+    (suggestion, analysis, x, y, series, measure, value).
+
+    Analyses of one kind are batched: every rate and group mean comes from
+    one group-moment pass, every box plot from one quantile pipeline keyed by
+    (feature, value column, level), every scatter fit from one co-moment pass
+    and every crosstab from one cell count, so the number of scans does not
+    grow with the number of suggestions.
+    """
+    spark = df.sparkSession
+    census = P.column_census(df)
+    target = choose_targets(df, target_hint, census)["suggest"]
+    specs = suggest_pairs(df, target, max_pairs, census=census)
+    if not specs:
+        return spark.createDataFrame([], "suggestion int, " + S.BIVARIATE_SCHEMA)
+    ids = spark.createDataFrame([(i, a, x, y) for i, (a, x, y) in enumerate(specs, start=1)],
+                                "suggestion int, analysis string, x string, y string")
     lit = S.lit
     parts = []
-    for i, (analysis, x, y) in enumerate(specs, start=1):
-        if analysis == "rate_by_group":
-            r = S.rate_by_group(df, x, y)
-            part = r.select(lit(analysis).alias("analysis"), lit(x).alias("x"), lit(y).alias("y"), F.col(x).cast("string").alias("series"),
-                            lit("rate_pct").alias("measure"), F.col("rate_pct").alias("value"))
-        else:
+    by_kind = {}
+    for i, (a, x, y) in enumerate(specs, start=1):
+        by_kind.setdefault(a, []).append((i, x, y))
+    if "monthly_trend" in by_kind:
+        for i, x, y in by_kind["monthly_trend"]:
             part = S.bivariate_summary(df, x, y)
-        parts.append(part.select(F.lit(i).alias("suggestion"), *part.columns))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "suggestion int, " + S.BIVARIATE_SCHEMA)
+            parts.append(part.select(F.lit(i).alias("suggestion"), *part.columns))
+    grouped = [(x, y) for i, x, y in by_kind.get("mean_by_group", [])]
+    rates = [(x, y) for i, x, y in by_kind.get("rate_by_group", [])]
+    if grouped or rates:
+        flag = "__positive"
+        base = df.withColumn(flag, positive_class(df, target)) if rates else df
+        values = sorted({y for _, y in grouped} | ({flag} if rates else set()))
+        gm = I.group_moments(base, values, sorted({x for x, _ in grouped + rates}))
+        gm = gm.withColumn("value_column", F.when(F.col("value_column") == flag, F.lit(target)).otherwise(F.col("value_column")))
+        g = gm.select(F.col("group_column").alias("x"), F.col("value_column").alias("y"), "level", "n", "mean")
+        rate = ids.where(F.col("analysis") == "rate_by_group").join(g, ["x", "y"]).select(
+            "suggestion", "analysis", "x", "y", F.col("level").alias("series"), lit("rate_pct").alias("measure"),
+            (100.0 * F.col("mean")).alias("value"))
+        w = Window.partitionBy("suggestion").orderBy(F.col("mean").desc(), F.col("level"))
+        mean = ids.where(F.col("analysis") == "mean_by_group").join(g, ["x", "y"]).withColumn("__r", F.row_number().over(w)).where(
+            F.col("__r") <= 20)
+        mean = mean.select("suggestion", "analysis", "x", "y", F.col("level").alias("series"), F.inline(F.array(
+            F.struct(lit("mean").alias("measure"), F.col("mean").alias("value")),
+            F.struct(lit("rows").alias("measure"), F.col("n").cast("double").alias("value")))))
+        parts += [rate, mean]
+    if "box_by_group" in by_kind:
+        pairs = by_kind["box_by_group"]
+        nums = sorted({x for _, x, _ in pairs})
+        cats = sorted({y for _, _, y in pairs})
+        stacked = F.array(*[F.struct(F.lit(c).alias("y"), col(c).cast("string").alias("level")) for c in cats])
+        values = F.array(*[F.struct(F.lit(n).alias("x"), F.nanvl(col(n).cast("double"), F.lit(None).cast("double")).alias("value"))
+                           for n in nums])
+        long = df.select(F.inline(stacked), values.alias("__vals")).select("y", "level", F.inline("__vals")).where(
+            F.col("value").isNotNull())
+        keys = ["x", "y", "level"]
+        quart = P.quartile_stats(long, keys, few_groups=False)
+        fp = P.fence_pass(long, quart, keys, null_safe=True)
+        ms = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "beyond"]
+        box = ids.where(F.col("analysis") == "box_by_group").join(fp, ["x", "y"]).select(
+            "suggestion", "analysis", "x", "y", F.col("level").alias("series"),
+            F.inline(F.array(*[F.struct(lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in ms])))
+        parts.append(box)
+    if "scatter_fit" in by_kind:
+        cm = P.pair_comoments(df, [(x, y) for _, x, y in by_kind["scatter_fit"]]).withColumnRenamed("column_a", "x").withColumnRenamed("column_b", "y")
+        n = F.col("n")
+        slope = F.when((n >= 2) & (F.col("sxx") > 0), F.col("sxy") / F.col("sxx"))
+        fit = ids.where(F.col("analysis") == "scatter_fit").join(cm, ["x", "y"]).select(
+            "suggestion", "analysis", "x", "y", lit(None).alias("series"), F.inline(F.array(
+                F.struct(lit("n").alias("measure"), n.cast("double").alias("value")),
+                F.struct(lit("r").alias("measure"), F.col("r").alias("value")),
+                F.struct(lit("slope").alias("measure"), slope.alias("value")),
+                F.struct(lit("intercept").alias("measure"), (F.col("mean_b") - slope * F.col("mean_a")).alias("value")))))
+        parts.append(fit)
+    if "crosstab" in by_kind:
+        pairs = by_kind["crosstab"]
+        cells = I.pair_cells(df, [(x, y) for _, x, y in pairs])
+        sugg = spark.createDataFrame([(k, i) for k, (i, _, _) in enumerate(pairs)], "pair_id int, suggestion int")
+        tot = cells.groupBy("pair_id", "x").agg(F.sum("O").alias("t"))
+        w = Window.partitionBy("pair_id").orderBy(F.col("t").desc(), F.col("x"))
+        top = tot.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= 25).select("pair_id", "x")
+        ylev = cells.select("pair_id", "y").distinct()
+        grid = top.join(ylev, "pair_id").join(cells, ["pair_id", "x", "y"], "left")
+        ct = grid.join(F.broadcast(sugg), "pair_id").join(ids.drop("x", "y"), "suggestion").select(
+            "suggestion", "analysis", F.lit(None).cast("string").alias("__x"), "x", "y", "O")
+        names = ids.select("suggestion", F.col("x").alias("xn"), F.col("y").alias("yn"))
+        ct = ct.join(names, "suggestion").select(
+            "suggestion", "analysis", F.col("xn").alias("x"), F.col("yn").alias("y"),
+            F.concat_ws(" | ", F.col("x"), F.col("y")).alias("series"), lit("rows").alias("measure"),
+            F.coalesce("O", F.lit(0)).cast("double").alias("value"))
+        parts.append(ct)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

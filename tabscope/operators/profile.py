@@ -72,6 +72,21 @@ def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> Da
     ).orderBy("ordinal")
 
 
+def column_census(df: DataFrame) -> list:
+    """column_stats collected: one small row per column, for decisions on the driver."""
+    return column_stats(df).collect()
+
+
+def role_of(row, dt: T.DataType) -> str:
+    """The role of a column from its census row, as ``column_roles`` assigns it."""
+    if is_temporal(dt):
+        return "datetime"
+    if is_numeric(dt):
+        return "numeric"
+    with_null = row["distinct_non_null"] + (1 if row["missing"] > 0 else 0)
+    return "categorical" if with_null <= max(50, row["rows"] // 20) else "text"
+
+
 def _role_expr(df: DataFrame) -> F.Column:
     """Role of each column in column_stats' output."""
     sch = {name: dt for _, name, dt in fields(df)}
