@@ -94,3 +94,23 @@ def test_bivariate_summary_reuses_the_operators(spark, sf001):
     fit = {r["measure"]: r["value"] for r in got.where("analysis = 'scatter_fit'").collect()}
     s = charts.scatter_fit(spark, sf001).first()
     assert math.isclose(fit["slope"], s["slope"]) and math.isclose(fit["r"], s["r"])
+
+
+def test_suggested_analyses_match_single_analyses(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabscope.operators import findings, summaries
+    from tabscope.plans.tables import table
+    loans = table(spark, sf001, "loans")
+    got = findings.suggested_analyses(loans)
+    box = got.where("analysis = 'box_by_group'").first()
+    direct = {r["branch"]: r for r in summaries.box_stats_by_group(loans, box["x"], box["y"]).collect()}
+    rows = got.where((F.col("analysis") == "box_by_group") & (F.col("x") == box["x"])).collect()
+    for r in rows:
+        assert math.isclose(r["value"], float(direct[r["series"]][r["measure"]]), rel_tol=1e-9)
+    pdf = loans.toPandas()
+    rate = {r["series"]: r["value"] for r in got.where("analysis = 'rate_by_group' AND x = 'grade'").collect()}
+    top = pdf["term_months"].max()
+    want = (pdf.dropna(subset=["grade", "term_months"]).groupby("grade")["term_months"].apply(lambda s: 100 * (s == top).mean()))
+    assert rate.keys() == set(want.index)
+    assert all(math.isclose(rate[k], want[k], rel_tol=1e-9) for k in rate)
