@@ -5,8 +5,11 @@ the number of distinct values. Here each target rank is first bracketed with
 a quantile sketch (``percentile_approx``, rank error n/accuracy), then one
 more pass counts the values below each bracket and ranks only the values
 inside it. The bracket is widened for small groups so it always contains the
-target ranks; for large groups it holds about 6 n / accuracy values, which
-are the only values ever gathered per group.
+target ranks; for large groups it holds about 6 n / accuracy values. When
+``max_bracket`` is given and a bracket still holds more values than that,
+extra passes cut it into equal-width cells, count them exactly and keep the
+cells around the target ranks, until the bracket is small; only bracket
+values are ever ranked together.
 """
 
 from __future__ import annotations
@@ -31,8 +34,56 @@ def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def _narrow(vals: DataFrame, stats: DataFrame, keys: list[str], k: int, few_groups: bool, cells: int) -> DataFrame:
+    """One narrowing pass: cut each bracket into ``cells`` equal-width cells, count
+    exactly, and keep only the cells around the target ranks (one cell of margin
+    on each side, so values on a cell border are never lost)."""
+    bounds = stats.select(*keys, *[c for i in range(k) for c in (f"__lo{i}", f"__hi{i}")])
+    joined = join_keys(vals, bounds, keys, broadcast=few_groups)
+    items = []
+    for i in range(k):
+        lo, hi, v = F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.col("__v")
+        width = (hi - lo) / cells
+        cell = F.when(width > 0, F.least(F.lit(cells - 1), F.floor((v - lo) / width).cast("int"))).otherwise(F.lit(0))
+        items.append(F.struct(F.lit(i).alias("__i"), F.when(v < lo, F.lit(-1)).when(v <= hi, cell).alias("__cell")))
+    counts = joined.select(*keys, F.inline(F.array(*items))).where(F.col("__cell").isNotNull()).groupBy(
+        *keys, "__i", "__cell").agg(F.count(F.lit(1)).alias("__cnt"))
+    w = Window.partitionBy(*keys, "__i").orderBy("__cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("__end", F.sum("__cnt").over(w) - 1).withColumn("__start", F.col("__end") - F.col("__cnt") + 1)
+    ranks = stats.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__i"), F.col(f"__r0_{i}").alias("__r0"), F.col(f"__r1_{i}").alias("__r1"),
+                 F.col(f"__lo{i}").alias("__lo"), F.col(f"__hi{i}").alias("__hi")) for i in range(k)])))
+    c = join_keys(cum, ranks, [*keys, "__i"])
+    hit0 = F.when((F.col("__start") <= F.col("__r0")) & (F.col("__r0") <= F.col("__end")), F.col("__cell"))
+    hit1 = F.when((F.col("__start") <= F.col("__r1")) & (F.col("__r1") <= F.col("__end")), F.col("__cell"))
+    found = c.groupBy(*keys, "__i").agg(F.min(hit0).alias("__c0"), F.max(hit1).alias("__c1"), F.first("__lo").alias("__lo"),
+                                        F.first("__hi").alias("__hi"))
+    width = (F.col("__hi") - F.col("__lo")) / cells
+    new_lo = F.greatest(F.col("__lo"), F.col("__lo") + (F.greatest(F.col("__c0"), F.lit(0)) - 1) * width)
+    new_hi = F.least(F.col("__hi"), F.col("__lo") + (F.col("__c1") + 2) * width)
+    narrowed = found.select(*keys, "__i", F.coalesce(new_lo, F.col("__lo")).alias("__nlo"), F.coalesce(new_hi, F.col("__hi")).alias("__nhi"))
+    wide = narrowed.groupBy(*keys).agg(*[c for i in range(k) for c in (
+        F.max(F.when(F.col("__i") == i, F.col("__nlo"))).alias(f"__nlo{i}"), F.max(F.when(F.col("__i") == i, F.col("__nhi"))).alias(f"__nhi{i}"))])
+    out = join_keys(stats, wide, keys, "left")
+    for i in range(k):
+        out = out.withColumn(f"__lo{i}", F.coalesce(F.col(f"__nlo{i}"), F.col(f"__lo{i}"))).withColumn(
+            f"__hi{i}", F.coalesce(F.col(f"__nhi{i}"), F.col(f"__hi{i}"))).drop(f"__nlo{i}", f"__nhi{i}")
+    return out
+
+
+def _bracket_sizes(vals: DataFrame, stats: DataFrame, keys: list[str], k: int, few_groups: bool) -> int:
+    """The largest number of values inside any bracket (one number reaches the driver)."""
+    bounds = stats.select(*keys, *[c for i in range(k) for c in (f"__lo{i}", f"__hi{i}")])
+    joined = join_keys(vals, bounds, keys, broadcast=few_groups)
+    inside = [F.count_if((F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}"))).alias(f"__m{i}") for i in range(k)]
+    per = joined.groupBy(*keys).agg(*inside)
+    top = per.agg(F.max(F.greatest(*[F.col(f"__m{i}") for i in range(k)]))).first()[0]
+    return int(top or 0)
+
+
 def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000,
-                    extra: list[Column] = (), value: str = "value", few_groups: bool = True) -> DataFrame:
+                    extra: list[Column] = (), value: str = "value", few_groups: bool = True,
+                    max_bracket: int | None = 5_000_000, cells: int = 1000, max_rounds: int = 4) -> DataFrame:
     """keys, n, q0 .. q(k-1) (the interpolated quantiles at ``probs``) and any ``extra``
     aggregates of the first pass. Nulls are skipped; a group without values has null quantiles.
 
@@ -62,8 +113,13 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
         cols += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}"), F.floor(h).cast("bigint").alias(f"__r0_{i}"),
                  F.least(F.floor(h) + 1, n - 1).cast("bigint").alias(f"__r1_{i}"), (h - F.floor(h)).alias(f"__f{i}")]
     stats = first.select("*", *cols)
-    bounds = stats.select(*keys, *[c for i in range(len(probs)) for c in (f"__lo{i}", f"__hi{i}")])
     vals = long.where(v.isNotNull()).select(*keys, v.alias("__v"))
+    if max_bracket is not None:
+        rounds = 0
+        while rounds < max_rounds and _bracket_sizes(vals, stats, keys, len(probs), few_groups) > max_bracket:
+            stats = _narrow(vals, stats, keys, len(probs), few_groups, cells)
+            rounds += 1
+    bounds = stats.select(*keys, *[c for i in range(len(probs)) for c in (f"__lo{i}", f"__hi{i}")])
     joined = join_keys(vals, bounds, keys, broadcast=few_groups)
     items = F.array(*[
         F.struct(F.lit(i).alias("__i"), F.when(F.col("__v") >= F.col(f"__lo{i}"), F.col("__v")).alias("__c"),

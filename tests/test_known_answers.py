@@ -171,3 +171,21 @@ def test_sketch_options_stay_close(spark, sf001):
     a = [r["density"] for r in summaries.kde_curve(loans, "interest_rate").collect()]
     b = [r["density"] for r in summaries.kde_curve(loans, "interest_rate", prebin=100000).collect()]
     assert max(abs(x - y) for x, y in zip(a, b)) <= 1e-4 * max(a)
+
+
+@pytest.mark.parametrize("max_bracket", [None, 5])
+def test_exact_quantiles_with_narrowing(spark, max_bracket):
+    import numpy as np
+
+    from tabscope.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.standard_cauchy(3000), np.full(500, 7.0), rng.normal(0, 1e-6, 300)])
+    rows = [("a" if i % 3 else "b", float(v)) for i, v in enumerate(vals)] + [("c", 1.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(5)
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))]
+           for r in exact_quantiles(df, ["g"], probs, accuracy=100, max_bracket=max_bracket).collect()}
+    for g in ("a", "b", "c"):
+        v = np.array([x for k, x in rows if k == g and x is not None])
+        want = np.quantile(v, probs)
+        assert np.allclose(got[g], want, rtol=1e-12, atol=1e-15), (g, got[g], want)
