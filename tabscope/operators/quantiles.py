@@ -77,7 +77,8 @@ def _bracket_sizes(vals: DataFrame, stats: DataFrame, keys: list[str], k: int, f
     joined = join_keys(vals, bounds, keys, broadcast=few_groups)
     inside = [F.count_if((F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}"))).alias(f"__m{i}") for i in range(k)]
     per = joined.groupBy(*keys).agg(*inside)
-    top = per.agg(F.max(F.greatest(*[F.col(f"__m{i}") for i in range(k)]))).first()[0]
+    biggest = F.col("__m0") if k == 1 else F.greatest(*[F.col(f"__m{i}") for i in range(k)])
+    top = per.agg(F.max(biggest)).first()[0]
     return int(top or 0)
 
 
