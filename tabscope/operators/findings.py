@@ -219,11 +219,9 @@ def suggested_analyses(df: DataFrame, target_hint: str | None = None, max_pairs:
         w = Window.partitionBy("pair_id").orderBy(F.col("t").desc(), F.col("x"))
         top = tot.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= 25).select("pair_id", "x")
         ylev = cells.select("pair_id", "y").distinct()
-        grid = top.join(ylev, "pair_id").join(cells, ["pair_id", "x", "y"], "left")
-        ct = grid.join(F.broadcast(sugg), "pair_id").join(ids.drop("x", "y"), "suggestion").select(
-            "suggestion", "analysis", F.lit(None).cast("string").alias("__x"), "x", "y", "O")
-        names = ids.select("suggestion", F.col("x").alias("xn"), F.col("y").alias("yn"))
-        ct = ct.join(names, "suggestion").select(
+        grid = top.join(ylev, "pair_id").join(cells, ["pair_id", "x", "y"], "left").join(F.broadcast(sugg), "pair_id")
+        names = ids.select("suggestion", "analysis", F.col("x").alias("xn"), F.col("y").alias("yn"))
+        ct = grid.join(names, "suggestion").select(
             "suggestion", "analysis", F.col("xn").alias("x"), F.col("yn").alias("y"),
             F.concat_ws(" | ", F.col("x"), F.col("y")).alias("series"), lit("rows").alias("measure"),
             F.coalesce("O", F.lit(0)).cast("double").alias("value"))
