@@ -90,8 +90,7 @@ def yearly_batches(df: DataFrame, time_col: str) -> list[tuple[int, DataFrame]]:
 
 def _merge_delivered(spark: SparkSession, job: str, rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     root = new_output_dir(spark, job)
-    return merge_batches(spark, root, yearly_batches(rows, order_col),
-                         lambda prev, batch: CL.upsert_latest(prev, batch, keys, order_col).repartition(*[F.col(k) for k in keys]))
+    return merge_batches(spark, root, yearly_batches(rows, order_col), keys, order_col)
 
 
 def purchases_latest_merge(spark: SparkSession, base: str) -> DataFrame:

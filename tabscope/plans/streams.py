@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscope.session import new_output_dir
-from tabscope.streaming.current_table import read_latest
+from tabscope.streaming.current_table import read_current
 from tabscope.streaming.jobs import table_stream, tally_stream, upsert_stream
 
 
@@ -15,7 +15,7 @@ def purchases_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     stream = table_stream(spark, base, "purchases", max_files=1)
     q = upsert_stream(stream, f"{out}/current", f"{out}/checkpoint", ["txn_id"], "ingested_at")
     q.awaitTermination()
-    return read_latest(spark, f"{out}/current", stream.schema)
+    return read_current(spark, f"{out}/current", stream.schema, ["txn_id"], "ingested_at")
 
 
 def feedback_stream_tally(spark: SparkSession, base: str) -> DataFrame:
@@ -23,4 +23,4 @@ def feedback_stream_tally(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "feedback_stream")
     q = tally_stream(table_stream(spark, base, "feedback_log", max_files=1), f"{out}/tally", f"{out}/checkpoint")
     q.awaitTermination()
-    return read_latest(spark, f"{out}/tally", "item_id string, up bigint, down bigint")
+    return read_current(spark, f"{out}/tally", "item_id string, up bigint, down bigint", ["item_id"])

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.operators.clean import latest_per_key
 from tabscope.sources.feedback import as_log_rows, valid_votes
-from tabscope.streaming.current_table import read_latest, write_version
+from tabscope.streaming.current_table import upsert
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None, schema=None) -> DataFrame:
@@ -30,16 +29,13 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
 
 
 def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, keys: list[str], order_col: str,
-                  available_now: bool = True):
+                  available_now: bool = True, compact_every: int = 8):
     """Start a query that upserts each micro-batch into the current table at ``table_root``:
-    per key, the version with the greatest ``order_col`` wins."""
-    schema = stream.schema
+    per key, the version with the greatest ``order_col`` wins. Each micro-batch
+    writes only its own rows (see ``current_table``)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = read_latest(spark, table_root, schema, before=batch_id)
-        merged = latest_per_key(prev.unionByName(batch), keys, order_col)
-        write_version(spark, table_root, batch_id, merged.repartition(*keys))
+        upsert(batch.sparkSession, table_root, batch_id, batch, keys, order_col, compact_every)
 
     w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
@@ -50,19 +46,14 @@ def tally_stream(stream: DataFrame, table_root: str, checkpoint: str, available_
     """Start a query keeping running up/down counts per item id.
 
     The counts live in Spark's checkpointed state store; each micro-batch
-    emits the items whose counts changed, which replace their rows in the
-    current table.
+    emits the items whose counts changed, and those rows replace the items'
+    rows in the current table (the latest batch wins).
     """
     log = stream.where(valid_votes(stream))
     counts = log.groupBy("item_id").agg(F.count_if(F.col("kind") == "up").alias("up"),
                                         F.count_if(F.col("kind") == "down").alias("down"))
-    schema = "item_id string, up bigint, down bigint"
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = read_latest(spark, table_root, schema, before=batch_id)
-        keep = prev.join(batch.select("item_id"), "item_id", "left_anti")
-        write_version(spark, table_root, batch_id, keep.unionByName(batch.select("item_id", "up", "down")))
+        upsert(batch.sparkSession, table_root, batch_id, batch.select("item_id", "up", "down"), ["item_id"], None)
 
     w = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabscope.operators.clean import latest_per_key
 from tabscope.plans.tables import table
 from tabscope.sources.feedback import feedback_tally
-from tabscope.streaming.current_table import committed_versions, read_latest
+from tabscope.streaming.current_table import committed_batches, committed_snapshots, read_current
 from tabscope.streaming.jobs import append_stream, table_stream, tally_stream, upsert_stream
 
 
@@ -43,14 +43,15 @@ def test_upsert_stream_survives_restart(spark, sf001):
     for path in parts[:2]:
         _publish(path)
     stream = table_stream(spark, incoming, "purchases", max_files=1, schema=p.schema)
-    upsert_stream(stream, f"{out}/current", f"{out}/ckpt", ["txn_id"], "ingested_at").awaitTermination()
-    first = committed_versions(spark, f"{out}/current")
+    upsert_stream(stream, f"{out}/current", f"{out}/ckpt", ["txn_id"], "ingested_at", compact_every=3).awaitTermination()
+    first = committed_batches(spark, f"{out}/current")
     for path in parts[2:]:
         _publish(path)
     stream = table_stream(spark, incoming, "purchases", max_files=1, schema=p.schema)
-    upsert_stream(stream, f"{out}/current", f"{out}/ckpt", ["txn_id"], "ingested_at").awaitTermination()
-    assert len(committed_versions(spark, f"{out}/current")) > len(first)
-    current = read_latest(spark, f"{out}/current", p.schema)
+    upsert_stream(stream, f"{out}/current", f"{out}/ckpt", ["txn_id"], "ingested_at", compact_every=3).awaitTermination()
+    assert first == [0, 1] and committed_batches(spark, f"{out}/current") == [0, 1, 2, 3]
+    assert committed_snapshots(spark, f"{out}/current") == [2]
+    current = read_current(spark, f"{out}/current", p.schema, ["txn_id"], "ingested_at")
     want = latest_per_key(p, ["txn_id"], "ingested_at")
     assert current.count() == want.count()
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
@@ -66,7 +67,7 @@ def test_tally_stream_matches_batch_tally(spark, sf001):
     tally_stream(table_stream(spark, incoming, "feedback_log", 1, log.schema), f"{out}/t", f"{out}/c").awaitTermination()
     _publish(parts[1])
     tally_stream(table_stream(spark, incoming, "feedback_log", 1, log.schema), f"{out}/t", f"{out}/c").awaitTermination()
-    got = read_latest(spark, f"{out}/t", "item_id string, up bigint, down bigint")
+    got = read_current(spark, f"{out}/t", "item_id string, up bigint, down bigint", ["item_id"])
     want, _ = feedback_tally(log)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -84,21 +85,16 @@ def test_append_is_exactly_once_across_restarts(spark, sf001):
 
 
 def test_batch_merge_is_idempotent_per_batch(spark, sf001):
-    from tabscope.operators.clean import upsert_latest
     from tabscope.plans.cleaning import yearly_batches
     from tabscope.streaming.current_table import merge_batches
 
     p = table(spark, sf001, "purchases")
     root = tempfile.mkdtemp(prefix="tabscope-cur-")
-
-    def merge(prev, batch):
-        return upsert_latest(prev, batch, ["txn_id"], "ingested_at")
-
     batches = yearly_batches(p, "ingested_at")
     assert len(batches) > 1
-    first = merge_batches(spark, root, batches, merge)
-    again = merge_batches(spark, root, batches[1:2], merge)
+    first = merge_batches(spark, root, batches, ["txn_id"], "ingested_at", compact_every=2)
+    again = merge_batches(spark, root, batches[1:2], ["txn_id"], "ingested_at", compact_every=2)
     want = latest_per_key(p, ["txn_id"], "ingested_at")
-    final = read_latest(spark, root, p.schema)
+    final = read_current(spark, root, p.schema, ["txn_id"], "ingested_at")
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
-    assert first.count() == want.count() and again.count() <= want.count()
+    assert first.count() == want.count() and again.count() == want.count()
