@@ -114,8 +114,16 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
         cols += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}"), F.floor(h).cast("bigint").alias(f"__r0_{i}"),
                  F.least(F.floor(h) + 1, n - 1).cast("bigint").alias(f"__r1_{i}"), (h - F.floor(h)).alias(f"__f{i}")]
     stats = first.select("*", *cols)
+    largest = None
+    if few_groups:
+        # One small row per group: computing it once here keeps the sketch pass
+        # from running again, and tells whether any bracket can be too large.
+        rows = stats.collect()
+        stats = long.sparkSession.createDataFrame(rows, stats.schema)
+        first = stats
+        largest = max([r["n"] for r in rows], default=0)
     vals = long.where(v.isNotNull()).select(*keys, v.alias("__v"))
-    if max_bracket is not None:
+    if max_bracket is not None and (largest is None or largest > max_bracket):
         rounds = 0
         while rounds < max_rounds and _bracket_sizes(vals, stats, keys, len(probs), few_groups) > max_bracket:
             stats = _narrow(vals, stats, keys, len(probs), few_groups, cells)

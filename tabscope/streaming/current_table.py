@@ -69,11 +69,13 @@ def read_current(spark: SparkSession, root: str, schema, keys: list[str], order_
         parts.append(spark.read.schema(empty.schema).parquet(_path(root, "snapshot", base)))
     if logs:
         parts.append(spark.read.schema(empty.schema).parquet(*[_path(root, "log", b) for b in logs]))
+    if base is None and not logs:
+        return empty.drop(BATCH)
+    if not logs:
+        return parts[1].drop(BATCH)
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    if base is None and not logs:
-        return rows.drop(BATCH)
     if order_col is None:
         merged = latest_per_key(rows, keys, BATCH)
     else:
@@ -91,14 +93,19 @@ def compact(spark: SparkSession, root: str, batch_id: int, schema, keys: list[st
 
 def upsert(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, keys: list[str], order_col: str | None = None,
            compact_every: int = 8) -> None:
-    """Record one batch; every ``compact_every`` batches also write a snapshot."""
+    """Record one batch; once ``compact_every`` logs follow the newest snapshot,
+    also write a snapshot (a replayed batch finds the same logs and so makes
+    the same decision)."""
     if order_col is None:
         rows = rows.dropDuplicates(keys)
     else:
         rows = latest_per_key(rows, keys, order_col)
     append_batch(spark, root, batch_id, rows)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, root, batch_id, rows.schema, keys, order_col)
+    if compact_every:
+        snaps = [x for x in committed_snapshots(spark, root) if x < batch_id]
+        since = [b for b in committed_batches(spark, root) if (not snaps or b > snaps[-1]) and b <= batch_id]
+        if len(since) >= compact_every:
+            compact(spark, root, batch_id, rows.schema, keys, order_col)
 
 
 def merge_batches(spark: SparkSession, root: str, batches: list[tuple[int, DataFrame]], keys: list[str],
