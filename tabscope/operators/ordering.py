@@ -1,9 +1,9 @@
 """Ordered operations over one global series without a single-task window.
 
 A plain ``Window.orderBy`` with no partition key sends every row to one
-task. Here the first order column is cut into equal-width ranges (buckets),
-rows are sorted only within their bucket, and what crosses a bucket border is
-carried by small tables of at most one row per bucket:
+task. Here rows are range-partitioned on the order key (ranges of similar
+size, picked by sampling), sorted only within their range, and what crosses
+a range border is carried by small tables of at most one row per range:
 
 * a global row index from per-bucket counts and their running sum;
 * directional fills from each bucket's last known value;
@@ -13,43 +13,38 @@ carried by small tables of at most one row per bucket:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import col, is_temporal, schema_of
+from tabscope.functions.columns import col
 
 
-def _order_number(df: DataFrame, name: str) -> Column:
-    """The first order column as a double that preserves its order."""
-    dt = schema_of(df)[name]
-    if is_temporal(dt):
-        return F.unix_micros(col(name).cast("timestamp")).cast("double")
-    return col(name).cast("double")
+def with_bucket(df: DataFrame, order_by: list[str], buckets: int | None = None) -> DataFrame:
+    """Add ``__b``: the index of the order range holding the row.
 
-
-def with_bucket(df: DataFrame, order_by: list[str], buckets: int = 1024) -> DataFrame:
-    """Add ``__b``: equal-width range bucket of the first order column (order-preserving)."""
-    key = _order_number(df, order_by[0])
-    rng = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-    lo = rng.select("lo").scalar()
-    hi = rng.select("hi").scalar()
-    width = (hi - lo) / buckets
-    b = F.when(width > 0, F.least(F.lit(buckets - 1), F.floor((key - lo) / width).cast("int"))).otherwise(F.lit(0))
-    return df.withColumn("__b", F.when(key.isNull(), F.lit(buckets)).otherwise(b))
+    Rows are range-partitioned on the whole order key (Spark samples the key
+    to pick the range bounds), so ranges hold similar numbers of rows even
+    when one value of the first order column is very common, as long as the
+    later order columns tell its rows apart. Range indexes follow the order,
+    nulls last.
+    """
+    parts = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [col(c).asc_nulls_last() for c in order_by]
+    return df.repartitionByRange(parts, *keys).withColumn("__b", F.spark_partition_id())
 
 
-def global_index(df: DataFrame, order_by: list[str], name: str = "__g", buckets: int = 1024) -> DataFrame:
+def global_index(df: DataFrame, order_by: list[str], name: str = "__g", buckets: int | None = None) -> DataFrame:
     """Add a 0-based row index in ``order_by`` order (nulls of the first column last)."""
     tagged = with_bucket(df, order_by, buckets)
     counts = tagged.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))
     offs = counts.withColumn("__o", F.coalesce(F.sum("__c").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = Window.partitionBy("__b").orderBy(*[col(c) for c in order_by])
+    w = Window.partitionBy("__b").orderBy(*[col(c).asc_nulls_last() for c in order_by])
     ranked = tagged.withColumn("__r", F.row_number().over(w))
     return ranked.join(F.broadcast(offs.select("__b", "__o")), "__b").withColumn(
         name, (F.col("__o") + F.col("__r") - 1).cast("bigint")).drop("__o", "__r")
 
 
-def fill_global(df: DataFrame, order_by: list[str], cols: list[str], backward: bool = False, buckets: int = 1024) -> DataFrame:
+def fill_global(df: DataFrame, order_by: list[str], cols: list[str], backward: bool = False, buckets: int | None = None) -> DataFrame:
     """Forward (or backward) fill over one global series, bucket by bucket.
 
     Each bucket fills from its own rows; a gap at the start of a bucket takes
@@ -57,7 +52,7 @@ def fill_global(df: DataFrame, order_by: list[str], cols: list[str], backward: b
     when filling backward), found in a table of one row per bucket.
     """
     tagged = with_bucket(df, order_by, buckets)
-    orders = [col(c).desc() if backward else col(c) for c in order_by]
+    orders = [col(c).desc_nulls_first() if backward else col(c).asc_nulls_last() for c in order_by]
     w = Window.partitionBy("__b").orderBy(*orders).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.select("*", *[F.last(col(c), ignorenulls=True).over(w).alias(f"__l{i}") for i, c in enumerate(cols)])
     key = F.struct(*[col(c) for c in order_by])
@@ -71,7 +66,7 @@ def fill_global(df: DataFrame, order_by: list[str], cols: list[str], backward: b
     return j.select(*[col(c) for c in keep], *filled).select(*[col(c) for c in df.columns])
 
 
-def rolling_global(df: DataFrame, order_by: list[str], value: str, window: int, buckets: int = 1024) -> DataFrame:
+def rolling_global(df: DataFrame, order_by: list[str], value: str, window: int, buckets: int | None = None) -> DataFrame:
     """Rolling count, mean and sample std of ``value`` over the last ``window`` rows
     of one global series (this row included).
 
@@ -82,7 +77,8 @@ def rolling_global(df: DataFrame, order_by: list[str], value: str, window: int,
     """
     indexed = global_index(df, order_by, "__g", buckets)
     n = indexed.select(F.count(F.lit(1))).scalar()
-    block = F.greatest(F.lit(window), F.ceil(n / buckets)).cast("bigint")
+    parts = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.greatest(F.lit(window), F.ceil(n / parts)).cast("bigint")
     home = F.floor(F.col("__g") / block)
     halo = (F.col("__g") % block) >= block - (window - 1)
     copies = F.when(halo, F.array(F.struct(home.alias("blk"), F.lit(False).alias("copy")),
