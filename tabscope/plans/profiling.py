@@ -263,3 +263,37 @@ TOP_CORRELATIONS_SQL = (
     + "CASE column_b " + " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(_LOAN_NUMERIC)) + " END AS ob "
     + "FROM (" + CORRELATION_MATRIX_SQL + ") m) WHERE oa < ob AND r IS NOT NULL) WHERE rank <= 5"
 )
+
+_ACCOUNT_COLUMNS = [
+    ("account_id", "bigint"), ("company_name", "string"), ("country", "string"), ("segment", "string"), ("plan", "string"),
+    ("signup_at", "timestamp_ntz"), ("employees", "bigint"), ("monthly_fee", "double"), ("seats", "bigint"),
+    ("support_tickets", "bigint"), ("nps", "double"), ("is_active", "string"), ("churn", "bigint"),
+]
+
+
+def _token(c: str, t: str) -> str:
+    q = f'"{c}"'
+    if t in _NUMERIC:
+        v = value(c, t)
+        return f"CASE WHEN {v} = floor({v}) THEN CAST(CAST(floor({v}) AS HUGEINT) AS VARCHAR) ELSE CAST({v} AS VARCHAR) END"
+    return f"lower(CAST({q} AS VARCHAR))"
+
+
+BINARY_COLUMNS_SQL = union_all([
+    f"SELECT '{c}' AS column_name, count(DISTINCT {value(c, t) if t == 'double' else chr(34) + c + chr(34)}) = 2 AS strict, "
+    f"count(*) FILTER (WHERE {present(c, t)}) > 0 AND (count(DISTINCT {_token(c, t)}) = 2 OR "
+    f"count(*) FILTER (WHERE {_token(c, t)} IS NOT NULL AND {_token(c, t)} NOT IN ('yes', 'y', 'true', '1', 'no', 'n', 'false', '0')) = 0) AS loose "
+    f"FROM accounts"
+    for c, t in _ACCOUNT_COLUMNS
+])
+
+QUALITY_AUDIT_SQL = (
+    "SELECT i.column_name, i.data_type, i.non_null, m.missing, m.missing_pct, o.outliers AS iqr_outliers "
+    f"FROM ({COLUMN_INFO_SQL}) i JOIN ({MISSING_BY_COLUMN_SQL}) m USING (column_name) LEFT JOIN ("
+    + union_all([
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE x.v < q.q1 - 1.5 * (q.q3 - q.q1) OR x.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS outliers "
+        f"FROM (SELECT {value(c, t)} AS v FROM purchases) x CROSS JOIN "
+        f"(SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM (SELECT {value(c, t)} AS v FROM purchases)) q"
+        for c, t in PURCHASES if t in _NUMERIC])
+    + ") o USING (column_name)"
+)
