@@ -170,3 +170,13 @@ SCATTER_FIT_SQL = (
     "CASE WHEN n >= 3 AND sxx > 0 THEN sqrt(greatest(0, syy - sxy / sxx * sxy) / (n - 2) / sxx) END AS slope_se, "
     "CASE WHEN n >= 3 AND sxx > 0 THEN sqrt(greatest(0, syy - sxy / sxx * sxy) / (n - 2) * (1.0 / n + mx * mx / sxx)) END AS intercept_se FROM s"
 )
+
+KDE_CURVE_SQL = (
+    "WITH v AS (SELECT interest_rate AS v FROM loans WHERE interest_rate IS NOT NULL AND NOT isnan(interest_rate)), "
+    "s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h FROM v), "
+    "g AS (SELECT CAST(unnest(range(200)) AS INTEGER) AS point_no), "
+    "x AS (SELECT point_no, lo + point_no * (hi - lo) / 199 AS x FROM g, s) "
+    "SELECT point_no, x, sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density, "
+    "sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) * n * (hi - lo) / 30 AS scaled "
+    "FROM x, v, s WHERE n >= 2 AND sd > 0 GROUP BY point_no, x, n, h, hi, lo"
+)

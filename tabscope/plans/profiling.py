@@ -297,3 +297,42 @@ QUALITY_AUDIT_SQL = (
         for c, t in PURCHASES if t in _NUMERIC])
     + ") o USING (column_name)"
 )
+
+
+def _describe_numeric(c: str) -> str:
+    v = f"CAST({c} AS DOUBLE)"
+    stats = [("count", f"CAST(count({c}) AS DOUBLE)"), ("mean", f"avg({v} - m) + m"),
+             ("std", f"CASE WHEN count({c}) > 1 THEN stddev_samp({v} - m) END"), ("min", f"min({v})"),
+             ("25%", f"quantile_cont({v}, 0.25)"), ("50%", f"quantile_cont({v}, 0.5)"), ("75%", f"quantile_cont({v}, 0.75)"),
+             ("max", f"max({v})")]
+    return union_all([f"SELECT '{c}' AS column_name, '{name}' AS statistic, {expr} AS number, CAST(NULL AS VARCHAR) AS text "
+                      f"FROM loans, (SELECT min(CAST({c} AS DOUBLE)) AS m FROM loans) s GROUP BY m" for name, expr in stats])
+
+
+def _describe_string(c: str) -> str:
+    top = f"(SELECT {c} FROM loans WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+    freq = f"(SELECT count(*) FROM loans WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+    return union_all([
+        f"SELECT '{c}', 'count', CAST(count({c}) AS DOUBLE), CAST(NULL AS VARCHAR) FROM loans",
+        f"SELECT '{c}', 'unique', CAST(count(DISTINCT {c}) AS DOUBLE), CAST(NULL AS VARCHAR) FROM loans",
+        f"SELECT '{c}', 'top', CAST(NULL AS DOUBLE), {top}",
+        f"SELECT '{c}', 'freq', CAST({freq} AS DOUBLE), CAST(NULL AS VARCHAR)",
+    ])
+
+
+def _describe_time(c: str) -> str:
+    us = f"CAST(epoch_us({c}) AS DOUBLE)"
+
+    def txt(e):
+        return f"strftime(make_timestamp(CAST(floor({e}) AS BIGINT)), '%Y-%m-%d %H:%M:%S.%f')"
+    stats = [("mean", f"avg({us})"), ("min", f"min({us})"), ("25%", f"quantile_cont({us}, 0.25)"),
+             ("50%", f"quantile_cont({us}, 0.5)"), ("75%", f"quantile_cont({us}, 0.75)"), ("max", f"max({us})")]
+    return union_all([f"SELECT '{c}', 'count', CAST(count({c}) AS DOUBLE), CAST(NULL AS VARCHAR) FROM loans"]
+                     + [f"SELECT '{c}', '{name}', CAST(NULL AS DOUBLE), {txt(e)} FROM loans" for name, e in stats])
+
+
+DESCRIBE_ALL_SQL = union_all(
+    [_describe_numeric(c) for c, t in LOANS if t in _NUMERIC]
+    + [_describe_string(c) for c, t in LOANS if t == "string"]
+    + [_describe_time(c) for c, t in LOANS if t.startswith("timestamp")]
+)
