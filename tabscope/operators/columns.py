@@ -125,9 +125,16 @@ def _sample_text(name: str, dt) -> F.Column:
     if is_string(dt):
         return c
     if is_numeric(dt) and dt.simpleString() in ("double", "float"):
-        d = F.bround(c.cast("double"), 4).try_cast("decimal(38,4)").cast("string")
+        r = F.bround(c.cast("double"), 4)
+        d = r.try_cast("decimal(38,4)").cast("string")
         d = F.regexp_replace(d, r"0+$", "")
-        return F.when(d.endswith("."), F.concat(d, F.lit("0"))).otherwise(d)
+        plain = F.when(d.endswith("."), F.concat(d, F.lit("0"))).otherwise(d)
+        # From 1e16 up the shortest form is exponent form, as in 1e+17 or 1.5e+20.
+        java = r.cast("string")
+        mant = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
+        expo = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
+        sci = F.concat(mant, F.lit("e"), F.when(expo < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(expo).cast("string"), 2, "0"))
+        return F.when(F.abs(r) >= 1e16, sci).otherwise(plain)
     if is_temporal(dt) and dt.simpleString() != "date":
         base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         micros = F.date_format(c, "SSSSSS")

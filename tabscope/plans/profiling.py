@@ -336,3 +336,25 @@ DESCRIBE_ALL_SQL = union_all(
     + [_describe_string(c) for c, t in LOANS if t == "string"]
     + [_describe_time(c) for c, t in LOANS if t.startswith("timestamp")]
 )
+
+
+def _sample_sql(c: str, t: str) -> str:
+    q = f'"{c}"'
+    if t == "string":
+        return q
+    if t == "double":
+        return f"CAST(round_even({q}, 4) AS VARCHAR)"
+    if t.startswith("timestamp"):
+        return (f"strftime({q}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({q}) % 1000000 <> 0 "
+                f"THEN '.' || lpad(CAST(epoch_us({q}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END")
+    return f"CAST({q} AS VARCHAR)"
+
+
+COLUMN_SAMPLES_SQL = (
+    "SELECT s.column_name, r.role, CAST(s.sample_no AS INTEGER) AS sample_no, s.sample FROM ("
+    + union_all([
+        f"SELECT '{c}' AS column_name, row_number() OVER (ORDER BY ingested_at, txn_id) AS sample_no, {_sample_sql(c, t)} AS sample "
+        f"FROM purchases WHERE {present(c, t)} QUALIFY sample_no <= 5"
+        for c, t in PURCHASES])
+    + f") s JOIN ({COLUMN_ROLES_SQL}) r USING (column_name)"
+)

@@ -189,3 +189,13 @@ def test_exact_quantiles_with_narrowing(spark, max_bracket):
         v = np.array([x for k, x in rows if k == g and x is not None])
         want = np.quantile(v, probs)
         assert np.allclose(got[g], want, rtol=1e-12, atol=1e-15), (g, got[g], want)
+
+
+def test_sample_text_uses_shortest_form(spark):
+    from pyspark.sql import types as T
+
+    from tabscope.operators.columns import _sample_text
+    vals = [3.0, 13.35, 0.0001, 1e17, 1.5e20, -2.5e18, 12345678901.5, -0.5, 7.12341]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r[0] for r in df.select(_sample_text("x", T.DoubleType())).collect()]
+    assert got == [repr(round(v, 4)) for v in vals]
