@@ -123,10 +123,17 @@ class SqliteSource(DataSource):
                 cur = con.execute(sql)
                 names = [d[0] for d in cur.description]
                 declared = {}
-                if not self.options.get("query"):
-                    name = self.options.get("table") or _sqlite_first_table(con)
+                tables = [self.options.get("table") or _sqlite_first_table(con)]
+                if self.options.get("query"):
+                    tables = [r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")]
+                for name in tables:
                     for _, cname, ctype, *_ in con.execute(f"PRAGMA table_info({quote_ident(name)})"):
-                        declared[cname] = ctype
+                        declared.setdefault(cname, ctype)
+                if self.options.get("query"):
+                    first = con.execute(f"SELECT * FROM ({self.options['query']}) LIMIT 1").fetchone() or [None] * len(names)
+                    for n, v in zip(names, first):
+                        if n not in declared:
+                            declared[n] = "INTEGER" if isinstance(v, int) else "REAL" if isinstance(v, float) else "BLOB" if isinstance(v, bytes) else "TEXT"
                 cols = [f"`{n}` {_sqlite_type(declared.get(n, ''))}" for n in names]
                 return ", ".join(cols + ["source_file string"])
             finally:

@@ -177,3 +177,17 @@ def test_auto_scan_reads_sqlite_uploads(spark):
     up = _uploads(spark, [("shop.SQLITE", blob), ("c.csv", b"name,units\nBo,1\n")])
     wide = {(r["path"], r["record_no"]): (r["name"], r["units"]) for r in uploads.auto_scan(up).collect()}
     assert wide == {("shop.SQLITE", 1): ("Ann", "3"), ("shop.SQLITE", 2): (None, "4"), ("c.csv", 1): ("Bo", "1")}
+
+
+def test_sqlite_query_keeps_types(spark):
+    folder = tempfile.mkdtemp(prefix="tabscope-db-")
+    lite = os.path.join(folder, "q.sqlite")
+    con = sqlite3.connect(lite)
+    con.execute('CREATE TABLE t (id BIGINT, at TIMESTAMP, v DOUBLE)')
+    con.executemany("INSERT INTO t VALUES (?, ?, ?)", [(1, "2024-01-02 03:04:05.000006", 1.5), (2, None, 2.5)])
+    con.commit()
+    con.close()
+    got = databases.sqlite_scan(spark, [lite], query="SELECT id, at, v * 2 AS doubled FROM t WHERE id = 1")
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["bigint", "timestamp_ntz", "double", "string"]
+    r = got.first()
+    assert (r["id"], r["at"], r["doubled"]) == (1, dt.datetime(2024, 1, 2, 3, 4, 5, 6), 3.0)
