@@ -76,32 +76,38 @@ class SqliteReader(DataSourceReader):
         return [InputPartition(p) for p in self.paths]
 
     def read(self, partition):
-        import datetime
+        import pandas as pd
+        import pyarrow as pa
 
         path = partition.value
         con = _sqlite_open(path)
+        arrow = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(),
+                 "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}
         try:
             sql = _sqlite_sql(con, self.table, self.query, self.limit)
             if sql is None:
                 return
-            types = [f.dataType.simpleString() for f in self.schema.fields if f.name != "source_file"]
+            fields = [f for f in self.schema.fields if f.name != "source_file"]
+            names = [f.name for f in self.schema.fields]
             cur = con.execute(sql)
             while True:
-                chunk = cur.fetchmany(10000)
+                chunk = cur.fetchmany(65536)
                 if not chunk:
                     break
-                for row in chunk:
-                    out = []
-                    for v, t in zip(row, types):
-                        if v is not None and t == "timestamp_ntz" and isinstance(v, str):
-                            v = datetime.datetime.fromisoformat(v)
-                        elif v is not None and t == "date" and isinstance(v, str):
-                            v = datetime.date.fromisoformat(v)
-                        elif v is not None and t == "double":
-                            v = float(v)
-                        out.append(v)
-                    out.append(path)
-                    yield tuple(out)
+                cols = []
+                for j, f in enumerate(fields):
+                    t = f.dataType.simpleString()
+                    vals = [r[j] for r in chunk]
+                    if t in ("timestamp_ntz", "date"):
+                        parsed = pd.to_datetime(pd.Series(vals, dtype=object), format="ISO8601")
+                        arr = pa.array(parsed.dt.date if t == "date" else parsed, type=arrow[t], from_pandas=True)
+                    elif t == "double":
+                        arr = pa.array([None if v is None else float(v) for v in vals], type=pa.float64())
+                    else:
+                        arr = pa.array(vals, type=arrow.get(t, pa.string()))
+                    cols.append(arr)
+                cols.append(pa.array([path] * len(chunk), pa.string()))
+                yield pa.RecordBatch.from_arrays(cols, names=names)
         finally:
             con.close()
 
