@@ -68,6 +68,23 @@ def scatter_fit(spark: SparkSession, base: str) -> DataFrame:
     return S.scatter_fit(table(spark, base, "purchases"), "revenue", "cost")
 
 
+def account_cohort_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Churn per signup-month cohort and plan: accounts with a known churn label
+    and their churn rate in percent, to see whether newer cohorts churn differently."""
+    acc = table(spark, base, "accounts").where(F.col("churn").isNotNull() & F.col("signup_at").isNotNull())
+    cohort = F.trunc(F.to_date("signup_at"), "month").alias("cohort_month")
+    return acc.groupBy(cohort, "plan").agg(F.count(F.lit(1)).alias("accounts"), (100.0 * F.avg("churn")).alias("churn_pct"))
+
+
+def loan_grade_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Per credit grade: loans, default rate in percent and mean interest rate,
+    to check that pricing follows risk."""
+    loans = table(spark, base, "loans").where(F.col("grade").isNotNull())
+    rate = F.nanvl(F.col("interest_rate"), F.lit(None).cast("double"))
+    return loans.groupBy("grade").agg(F.count(F.lit(1)).alias("loans"), (100.0 * F.avg("defaulted")).alias("default_pct"),
+                                      F.avg(rate).alias("mean_interest_rate"))
+
+
 BIVARIATE_PAIRS = [("category", "revenue"), ("channel", "region"), ("revenue", "cost"),
                    ("purchased_at", "revenue"), ("revenue", "channel")]
 
@@ -180,3 +197,14 @@ KDE_CURVE_SQL = (
     "sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) * n * (hi - lo) / 30 AS scaled "
     "FROM x, v, s WHERE n >= 2 AND sd > 0 GROUP BY point_no, x, n, h, hi, lo"
 )
+
+ACCOUNT_COHORT_CHURN_SQL = (
+    "SELECT CAST(date_trunc('month', signup_at) AS DATE) AS cohort_month, plan, CAST(count(*) AS BIGINT) AS accounts, "
+    "100.0 * avg(churn) AS churn_pct FROM accounts WHERE churn IS NOT NULL AND signup_at IS NOT NULL GROUP BY 1, 2"
+)
+
+LOAN_GRADE_CALIBRATION_SQL = (
+    "SELECT grade, CAST(count(*) AS BIGINT) AS loans, 100.0 * avg(defaulted) AS default_pct, "
+    "avg(CASE WHEN isnan(interest_rate) THEN NULL ELSE interest_rate END) AS mean_interest_rate "
+    "FROM loans WHERE grade IS NOT NULL GROUP BY 1"
+)
