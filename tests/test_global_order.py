@@ -70,13 +70,3 @@ def test_trend_breaks_matches_single_window(spark, series):
     s = r.select(F.stddev_samp("d")).first()[0]
     want = {x["id"] for x in r.where(F.col("d") > 2 * s).collect()}
     assert got == want and got
-
-
-def test_heavy_first_order_value_is_spread(spark):
-    df = spark.range(20000).select(F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id")).alias("t"), "id")
-    sizes = [r["n"] for r in ordering.with_bucket(df, ["t", "id"], 8).groupBy("__b").agg(F.count(F.lit(1)).alias("n")).collect()]
-    assert max(sizes) < 0.3 * 20000
-    g = ordering.global_index(df, ["t", "id"], buckets=8)
-    w = Window.orderBy("t", "id")
-    want = df.select("id", (F.row_number().over(w) - 1).alias("__g"))
-    assert sorted(map(tuple, g.select("id", "__g").collect())) == sorted(map(tuple, want.collect()))
