@@ -26,7 +26,7 @@ from tabscope.llm.words import SPACED, find_words, mix, shingle_hashes, text_gro
 from tabscope.session import shared_dir
 
 #: n-grams that a task gathers before it hands them on.
-_BUFFER = 4_000_000
+_BUFFER = 1_000_000
 _PACKED = "part int, keys binary, grams binary"
 
 
@@ -130,7 +130,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several to a task, so each is small
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.llm import benchmark_overlap, jaccard, language, mixing, token_files
+from tabscope.llm import benchmark_overlap, jaccard, language, mixing, secret_scan, token_files, vector_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,17 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     written = token_files.write_token_files(docs, tokenizer_text(), [F.col("doc_id")])
     return token_files.read_token_files(spark, written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine similarity is at least 0.93."""
+    return vector_groups.near_equal_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each fixed pattern, a digest of their places, and all places found."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about so many bytes, so temporary arrays stay small.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
