@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscope.llm.components import connected_components
+from tabscope.llm.frames import PACKED, packed_rows, unpacked
 from tabscope.llm.words import SPACED, find_words, mix, shingle_hashes, text_groups
 from tabscope.session import shared_dir
 
 #: n-grams that a task gathers before it hands them on.
 _BUFFER = 1_000_000
-_PACKED = "part int, keys binary, grams binary"
 
 
 def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -45,29 +45,11 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield _text_keys(hashes, first).view(np.int64), np.fromiter(map(len, distinct), np.int64, len(distinct)), np.concatenate(distinct)
 
 
-def _packed(part: np.ndarray, keys: np.ndarray, grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each part, holding its keys and n-grams as bytes."""
-    order = np.argsort(part, kind="stable")
-    part, keys, grams = part[order], keys[order], grams[order]
-    at = np.flatnonzero(np.diff(part, prepend=-1))
-    for k in range(0, len(at), 64):
-        cuts = [*at[k : k + 65], len(part)][: len(at[k : k + 64]) + 1]
-        spans = list(zip(cuts[:-1], cuts[1:], strict=True))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part[cuts[:-1]], pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary())],
-            ["part", "keys", "grams"],
-        )
-
-
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column(c)]) for c in ("keys", "grams"))
-
-
 def _shared_grams(parts: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
     """Keeps the n-grams that at least two distinct texts hold, as ranks that sort from rare to common, and deals them out by text."""
 
     def reduce(table: pa.Table) -> pa.Table:
-        keys, grams = _unpacked(table)
+        keys, grams = unpacked(table)
         order = np.argsort(grams)
         keys, grams = keys[order], grams[order]
         same = grams[1:] == grams[:-1]
@@ -82,13 +64,13 @@ def _shared_grams(parts: int) -> Callable[[pa.Table], Iterator[pa.RecordBatch]]:
         often = often[group]
         keys, grams, often = keys[often > 1], grams[often > 1], often[often > 1]
         ranks = (np.minimum(often, 65535).astype(np.int64) << 47) | (grams.view(np.uint64) >> np.uint64(17)).astype(np.int64)
-        return pa.Table.from_batches(_packed((keys.view(np.uint64) % np.uint64(parts)).astype(np.int32), keys, ranks), pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("grams", pa.binary())]))
+        return pa.Table.from_batches(packed_rows((keys.view(np.uint64) % np.uint64(parts)).astype(np.int32), keys, ranks), pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("grams", pa.binary())]))
 
     return reduce
 
 
 def _by_text(table: pa.Table) -> pa.Table:
-    keys, ranks = _unpacked(table)
+    keys, ranks = unpacked(table)
     order = np.lexsort((ranks, keys))
     keys, ranks = keys[order], ranks[order]
     at = np.concatenate([np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])), [len(keys)]])
@@ -145,7 +127,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             if held:
                 keys, found = (np.concatenate(x) for x in zip(*held, strict=True))
                 held.clear()
-                yield from _packed(((found >> np.uint64(20)) % np.uint64(parts)).astype(np.int32), keys, found.view(np.int64))
+                yield from packed_rows(((found >> np.uint64(20)) % np.uint64(parts)).astype(np.int32), keys, found.view(np.int64))
 
         for batch in batches:
             for keys, n, found in _sets(batch.column("text"), words):
@@ -157,7 +139,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     id_type = texts.schema["doc_id"].dataType.simpleString()
     known = texts.mapInArrow(sizes, f"doc_id {id_type}, key long, n long").checkpoint()
     counts = known.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
-    shared = texts.select("text").mapInArrow(grams, _PACKED).groupBy("part").applyInArrow(_shared_grams(parts), _PACKED)
+    shared = texts.select("text").mapInArrow(grams, PACKED).groupBy("part").applyInArrow(_shared_grams(parts), PACKED)
     by_text = shared.groupBy("part").applyInArrow(_by_text, "key long, ranks array<long>")
     sets = by_text.join(counts, "key").where(100 * F.size("ranks") >= percent * F.col("n")).checkpoint()
 

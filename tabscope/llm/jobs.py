@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.llm import benchmark_overlap, jaccard, language, mixing, secret_scan, token_files, vector_groups
+from tabscope.llm import attention_lm, benchmark_overlap, jaccard, language, mixing, repeats, secret_scan, token_files, vector_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s["kind"] != "literal")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a language model and by word frequencies, both learnt from nine tenths of them.
+
+    ``held_out`` marks the tenth left out: those whose CRC-32 of the id is divisible by 10.
+    """
+    docs = _table(spark, folder, "documents")
+    learn = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 != 0, F.lit(True))
+    found = attention_lm.score_documents(docs, learn, tokenizer_text())
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that occur earlier in the corpus."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"))
