@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tabscope.llm.frames import PACKED, packed_rows, unpacked
 from tabscope.llm.words import _BYTE_VALUES, _power_tables, mix, text_groups
-from tabscope.session import shared_dir
 
 #: Bytes of the strings that must not repeat, and of the substrings that anchor them.
 LENGTH, ANCHOR = 100, 32
@@ -238,12 +237,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     answer; rows that repeat only the id are ordered by a hash of their text; those without an id come last.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    long = keyed.where(F.octet_length("text") >= LENGTH)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,12 +254,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 keys, hashes = (np.concatenate(x) for x in zip(*held, strict=True))
                 yield from packed_rows(((hashes >> np.uint64(9)) % np.uint64(parts)).astype(np.int32), keys, hashes.view(np.int64))
 
-    distinct = long  # repeated rows add nothing: their places are equal and count once
-    repeated = distinct.select("key", "text").mapInArrow(find, PACKED).groupBy("part").applyInArrow(_repeated_anchors(parts), PACKED).groupBy("part").applyInArrow(_by_text, "key long, repeated binary")
-    chosen = distinct.join(repeated, "key").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"), "key", "text", "repeated")
+    # Both joins below need the texts dealt out by key; written alike, they share one exchange.
+    repeated = keyed.select("key", "text").mapInArrow(find, PACKED).groupBy("part").applyInArrow(_repeated_anchors(parts), PACKED).groupBy("part").applyInArrow(_by_text, "key long, repeated binary")
+    chosen = keyed.join(repeated, "key").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"), "key", "text", "repeated")
     runs = chosen.mapInArrow(_sorted_runs(parts), "part int, shared binary, rest binary, joined binary, counts binary, places binary")
     spans = runs.groupBy("part").applyInArrow(_merge, "key long, start long, end long")
-    by_text = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")).checkpoint()
+    by_text = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
