@@ -154,7 +154,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         side = lambda k: sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("ranks").alias(f"ranks_{k}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "ranks_a", "ranks_b").mapInArrow(_verified(percent), "a long, b long")
 
-    leaders = prefixes.groupBy("rank").agg(F.min(F.struct("key", "n", "at")).alias("lead"), F.count("*").alias("members")).where("members > 1")
+    # The leader has the fewest rarer n-grams before the shared one: of near copies, the one closest to all others.
+    leaders = prefixes.groupBy("rank").agg(F.min(F.struct("at", "key", "n")).alias("lead"), F.count("*").alias("members")).where("members > 1")
     first = prefixes.join(leaders, "rank").where("key != lead.key").where(possible("n", "at", "lead.n", "lead.at")).select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
     groups = connected_components(linked(first)).checkpoint()
 
