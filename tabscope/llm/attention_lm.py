@@ -65,6 +65,29 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, t
     return z, (x, q, k, v, a, y, h)
 
 
+def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Log probability of each target where it counts, else 0; the same values as ``forward`` gives, with fewer passes over memory."""
+    x = w["embed"][inputs] + w["place"]
+    a = (x @ (w["query"] * np.float32(WIDTH**-0.5))) @ (x @ w["key"]).transpose(0, 2, 1)
+    a += _LATER
+    a -= a.max(2, keepdims=True)
+    np.exp(a, out=a)
+    y = a @ (x @ w["value"])
+    y /= a.sum(2, keepdims=True)
+    y += x
+    y = y[counted]
+    y += np.tanh(y @ w["hidden"])
+    z = y @ w["out"]
+    z += w["bias"]
+    found = np.zeros(targets.shape, np.float32)
+    raw = z[np.arange(len(z)), targets[counted]]
+    top = z.max(1)
+    z -= top[:, None]
+    np.exp(z, out=z)
+    found[counted] = raw - top - np.log(z.sum(1))
+    return found
+
+
 def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss over the counted places and its gradient."""
     z, (x, q, k, v, a, y, h) = forward(w, inputs)
@@ -237,10 +260,10 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
                 for low in range(0, len(batch), 64):
                     some = []
                     for x in batch.column(0).slice(low, 64):
-                        t = classes[as_ids(x)]
-                        inputs = np.concatenate([[_START], t])
-                        for at in rng.integers(0, max(len(t) - WINDOW, 0) + 1, windows_per_text):
-                            some.append((inputs[at : at + WINDOW], t[at : at + WINDOW]))
+                        ids = as_ids(x)
+                        for at in rng.integers(0, max(len(ids) - WINDOW, 0) + 1, windows_per_text):
+                            t = classes[ids[max(at - 1, 0) : at + WINDOW]]
+                            some.append((t[:-1], t[1:]) if at else (np.append(_START, t[:-1]), t))
                     counted = np.arange(WINDOW) < np.array([len(t) for _, t in some])[:, None]
                     filled = [np.zeros((len(some), WINDOW), np.int64) for _ in "xy"]
                     for k in (0, 1):
@@ -272,10 +295,9 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
                     row += 1
                 inputs, targets, counted, text_of = windows([classes[t] for t in texts])
                 out[low:row] = [shares[t].sum() for t in texts]
-                for k in range(0, len(inputs), 256):
-                    z, _ = forward(weights, inputs[k : k + 256])
-                    found = np.take_along_axis(z, targets[k : k + 256, :, None], 2)[..., 0]
-                    out[low:row] += np.bincount(text_of[k : k + 256], np.where(counted[k : k + 256], found, 0).sum(1, dtype=np.float64), row - low)
+                for k in range(0, len(inputs), 64):
+                    found = log_probabilities(weights, *(x[k : k + 64] for x in (inputs, targets, counted)))
+                    out[low:row] += np.bincount(text_of[k : k + 64], found.sum(1, dtype=np.float64), row - low)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "learn", "text_key", "n_tokens")), pa.array(out / np.log(10))], ["doc_id", "learn", "text_key", "n_tokens", "score"])
 
     scored = stored.mapInArrow(score, f"doc_id {id_type}, learn boolean, text_key long, n_tokens long, score double")
