@@ -17,7 +17,7 @@ from tabscope.functions.stats import (
 )
 from tabscope.operators.columns import id_column_names
 from tabscope.operators.longform import numeric_long
-from tabscope.operators.profile import pair_comoments, shift_values, with_shift
+from tabscope.operators.profile import pair_comoments
 
 
 # ---------------------------------------------------------------- correlation
@@ -51,8 +51,6 @@ def group_moments(df: DataFrame, values: list[str], groups: list[str], keep_null
     numeric group columns), value_column, n, mean, var_samp, var_pop. Group
     columns are stacked into (group_column, level) rows and all value columns
     are aggregated together, so one pass covers every (group, value) pair.
-    Values are shifted by a typical value of their column while aggregating
-    (see ``profile.shift_values``).
     """
     types = {n: d for _, n, d in fields(df)}
     stacked = F.array(*[
@@ -60,9 +58,7 @@ def group_moments(df: DataFrame, values: list[str], groups: list[str], keep_null
                  (col(g).cast("double") if is_numeric(types[g]) else F.lit(None).cast("double")).alias("level_key"))
         for g in groups
     ])
-    shifts = shift_values(df, values)
-    vals = [(F.nanvl(col(v).cast("double"), F.lit(None).cast("double")) - F.lit(shifts[i])).alias(f"__v{i}")
-            for i, v in enumerate(values)]
+    vals = [F.nanvl(col(v).cast("double"), F.lit(None).cast("double")).alias(f"__v{i}") for i, v in enumerate(values)]
     long = df.select(*vals, F.inline(stacked))
     if not keep_null_level:
         long = long.where(F.col("level").isNotNull())
@@ -72,7 +68,7 @@ def group_moments(df: DataFrame, values: list[str], groups: list[str], keep_null
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.var_samp(v).alias(f"vs{i}"), F.var_pop(v).alias(f"vp{i}")]
     agg = long.groupBy("group_column", "level", "level_key").agg(*aggs)
     items = F.array(*[
-        F.struct(F.lit(v).alias("value_column"), F.col(f"n{i}").alias("n"), (F.col(f"m{i}") + F.lit(shifts[i])).alias("mean"),
+        F.struct(F.lit(v).alias("value_column"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"),
                  F.col(f"vs{i}").alias("var_samp"), F.col(f"vp{i}").alias("var_pop"))
         for i, v in enumerate(values)
     ])
@@ -187,8 +183,8 @@ def chi_square_tests(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 def normality_test(df: DataFrame, cols: list[str], min_n: int = 8) -> DataFrame:
     """D'Agostino-Pearson K^2 on all non-null values of each column, at any size."""
-    long = with_shift(numeric_long(df, cols), df, cols)
-    v = F.col("value") - F.col("__shift")
+    long = numeric_long(df, cols)
+    v = F.col("value")
     agg = long.groupBy("column_name", "ordinal").agg(F.count(v).alias("n"), F.skewness(v).alias("g1"), F.kurtosis(v).alias("g2"))
     ok = F.col("n") >= min_n
     zs = F.when(ok, dagostino_z_skew(F.col("g1"), F.col("n")))
@@ -338,12 +334,11 @@ def numeric_drivers(df: DataFrame, target: str, features: list[str] | None = Non
     if not features:
         return df.sparkSession.createDataFrame([], "feature string, n_1 bigint, n_0 bigint, mean_1 double, mean_0 double, diff double, cohens_d double, p_value double, stars string")
     aggs = []
-    shifts = shift_values(base, features)
     for i, f in enumerate(features):
-        v = F.nanvl(col(f).cast("double"), F.lit(None).cast("double")) - F.lit(shifts[i])
+        v = F.nanvl(col(f).cast("double"), F.lit(None).cast("double"))
         for cls, tag in ((1.0, "1"), (0.0, "0")):
             x = F.when(F.col("__y") == cls, v)
-            aggs += [F.count(x).alias(f"n{tag}_{i}"), (F.avg(x) + F.lit(shifts[i])).alias(f"m{tag}_{i}"),
+            aggs += [F.count(x).alias(f"n{tag}_{i}"), F.avg(x).alias(f"m{tag}_{i}"),
                      F.var_samp(x).alias(f"v{tag}_{i}")]
     one = base.agg(*aggs)
     items = F.array(*[

@@ -102,7 +102,6 @@ def classification_metrics(df: DataFrame, actual: str, predicted: str, places: i
     pred = conf.groupBy(F.col("p").alias("label")).agg(F.sum("n").alias("predicted"))
     tp = conf.where(F.col("a") == F.col("p")).select(F.col("a").alias("label"), F.col("n").alias("tp"))
     per = sup.join(pred, "label", "full").join(tp, "label", "left").fillna(0, ["support", "predicted", "tp"])
-    per = per.where(F.col("support") > 0)
     prec = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     rec = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
     per = per.select("label", prec.alias("precision"), rec.alias("recall"), "support", "tp")

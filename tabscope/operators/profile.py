@@ -231,30 +231,6 @@ def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bo
     return out.withColumn("beyond", F.coalesce("beyond", F.lit(0)).cast("bigint"))
 
 
-def shift_values(df: DataFrame, cols: list[str], rows: int = 1000) -> list[float]:
-    """One typical value per column, taken from the first rows.
-
-    Moments do not change when a constant is subtracted, but their partial
-    aggregates lose digits when values sit far from zero (identifiers near
-    1e12, say); subtracting a value from the data keeps them exact. Only a
-    few rows are read, and one row of numbers reaches the driver, to be used
-    as literals.
-    """
-    if not cols:
-        return []
-    sch = schema_of(df)
-    head = df.limit(rows)
-    row = head.agg(*[F.first(as_double(c, sch[c]), ignorenulls=True) for c in cols]).first()
-    return [0.0 if v is None or v != v or v in (float("inf"), float("-inf")) else float(v) for v in row]
-
-
-def with_shift(long: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``__shift``, the column's typical value, to (column_name, ..., value) rows."""
-    shifts = shift_values(df, cols)
-    m = F.create_map(*[x for c, v in zip(cols, shifts) for x in (F.lit(c), F.lit(v))])
-    return long.withColumn("__shift", F.coalesce(F.element_at(m, F.col("column_name")), F.lit(0.0)))
-
-
 def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
     """Count, mean, sample std, min, quartiles, max and moments per numeric column.
 
@@ -263,11 +239,10 @@ def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool =
     (bias-corrected). One pass over the data.
     """
     cols = cols if cols is not None else numeric_columns(df)
-    long = with_shift(numeric_long(df, cols), df, cols)
+    long = numeric_long(df, cols)
     v = F.col("value")
-    d = F.col("value") - F.col("__shift")
-    moments = [(F.avg(d) + F.first("__shift")).alias("mean"), F.stddev_samp(d).alias("__std"), F.min(v).alias("min"),
-               F.max(v).alias("max"), F.skewness(d).alias("__g1"), F.kurtosis(d).alias("__g2")]
+    moments = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("__std"), F.min(v).alias("min"),
+               F.max(v).alias("max"), F.skewness(v).alias("__g1"), F.kurtosis(v).alias("__g2")]
     if exact:
         agg = exact_quantiles(long, ["column_name", "ordinal"], QUARTILES, extra=moments).select(
             "*", F.col("n").alias("count"), F.array("q0", "q1", "q2").alias("__q"))
@@ -395,22 +370,17 @@ def pair_comoments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     is expanded into one (pair, x, y) row per pair inside the scan stage and
     aggregated per pair, so the generated code stays small however many pairs
     there are, and only one partial row per pair and task is shuffled. Nulls
-    and NaN are dropped pair by pair; values are shifted by a typical value
-    of their column first (see ``shift_values``).
+    and NaN are dropped pair by pair.
     """
-    cols = list(dict.fromkeys([c for p in pairs for c in p]))
-    shifts = shift_values(df, cols)
-    at = {c: F.lit(v) for c, v in zip(cols, shifts)}
     items = F.array(*[
-        F.struct(F.lit(i).alias("pid"), (F.nanvl(col(a).cast("double"), F.lit(None).cast("double")) - at[a]).alias("x"),
-                 (F.nanvl(col(b).cast("double"), F.lit(None).cast("double")) - at[b]).alias("y"),
-                 at[a].alias("sa"), at[b].alias("sb"))
+        F.struct(F.lit(i).alias("pid"), F.nanvl(col(a).cast("double"), F.lit(None).cast("double")).alias("x"),
+                 F.nanvl(col(b).cast("double"), F.lit(None).cast("double")).alias("y"))
         for i, (a, b) in enumerate(pairs)
     ])
     x, y = F.col("x"), F.col("y")
     agg = df.select(F.inline(items)).groupBy("pid").agg(
-        F.regr_count(y, x).alias("n"), (F.regr_avgx(y, x) + F.first("sa")).alias("mean_a"),
-        (F.regr_avgy(y, x) + F.first("sb")).alias("mean_b"),
+        F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("mean_a"),
+        F.regr_avgy(y, x).alias("mean_b"),
         F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
     names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pid int, column_a string, column_b string")
     long = F.broadcast(names).join(agg, "pid", "left").orderBy("pid").drop("pid")

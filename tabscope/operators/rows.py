@@ -29,7 +29,8 @@ def sample_rows(df: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
 
 
 _LEADING = re.compile(r"^\s*(--[^\n]*\n\s*|/\*.*?\*/\s*)*", re.S)
-_LIMIT = re.compile(r"\blimit\s+\d+\s*$", re.I)
+_LIMIT = re.compile(r"\blimit\s+(\d+|all)\s*(offset\s+\d+\s*)?$", re.I)
+_COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
 
 
 def sql_select(df: DataFrame, statement: str, name: str = "df", limit: int = 200) -> DataFrame:
@@ -47,8 +48,8 @@ def sql_select(df: DataFrame, statement: str, name: str = "df", limit: int = 200
     if ";" in _strip_literals(body):
         raise ValueError("only a single SELECT statement is accepted")
     df.createOrReplaceTempView(name)
-    out = df.sparkSession.sql(f"SELECT * FROM ({body}) AS q")
-    if not _LIMIT.search(_strip_literals(body)):
+    out = df.sparkSession.sql(f"SELECT * FROM ({body}\n) AS q")
+    if not _LIMIT.search(_COMMENT.sub(" ", _strip_literals(body))):
         out = out.limit(limit)
     return out
 

@@ -81,11 +81,14 @@ def current_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
 def yearly_batches(df: DataFrame, time_col: str) -> list[tuple[int, DataFrame]]:
     """The rows split into one delivery batch per calendar year of ``time_col``, in order.
 
-    Only the list of years (a handful of numbers) reaches the driver; each
-    batch is a filter that the Parquet scan applies.
+    Rows without a time come first, as batch 0. Only the list of years (a
+    handful of numbers) reaches the driver; each batch is a range of times,
+    which the Parquet scan applies.
     """
-    years = sorted(r[0] for r in df.select(F.year(time_col)).distinct().collect() if r[0] is not None)
-    return [(y, df.where(F.year(time_col) == y)) for y in years]
+    years = sorted(r[0] or 0 for r in df.select(F.year(time_col)).distinct().collect())
+    kind, t = df.schema[time_col].dataType.simpleString(), F.col(time_col)
+    start = lambda y: F.lit(f"{y:04d}-01-01 00:00:00").cast(kind)
+    return [(y, df.where((t >= start(y)) & (t < start(y + 1)) if y else t.isNull())) for y in years]
 
 
 def _merge_delivered(spark: SparkSession, job: str, rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:

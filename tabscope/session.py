@@ -28,7 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a local run) is a fresh private folder made and registered.
+    names none is a fresh private folder made and registered, and only for a
+    local master: on a cluster, executors could not see it.
     """
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None)
@@ -40,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tabscope-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

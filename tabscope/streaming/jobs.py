@@ -15,17 +15,16 @@ from tabscope.streaming.current_table import upsert
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None, schema=None) -> DataFrame:
-    """The Parquet files ``<name>*.parquet`` under ``base`` as a file stream.
+    """The table ``<base>/<name>.parquet``, one file or a folder of part files, as a file stream.
 
-    New files dropped into ``base`` are picked up by later triggers; the
-    schema defaults to that of ``<base>/<name>.parquet``.
+    Files added to the folder are picked up by later triggers; the schema
+    defaults to that of the table.
     """
-    if schema is None:
-        schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    r = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(base)
+    return r.parquet(f"{path[:-1]}[t]")  # as a pattern, the path may also be a single file
 
 
 def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, keys: list[str], order_col: str,

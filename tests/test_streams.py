@@ -25,14 +25,19 @@ def _write_parts(df, folder, name, cuts, order_col):
             part = part.where(F.col(order_col) >= bounds[i])
         if bounds[i + 1] is not None:
             part = part.where(F.col(order_col) < bounds[i + 1])
-        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
-        pq.write_table(part.toArrow(), path + ".staging")
+        path = os.path.join(folder, f"{name}.parquet", f"part-{i:03d}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(part.toArrow(), _staging(path))
         paths.append(path)
     return paths
 
 
-def _publish(staged):
-    os.rename(staged + ".staging", staged)
+def _staging(path):
+    return os.path.join(os.path.dirname(os.path.dirname(path)), os.path.basename(path))
+
+
+def _publish(path):
+    os.rename(_staging(path), path)
 
 
 def test_upsert_stream_survives_restart(spark, sf001):
@@ -98,3 +103,18 @@ def test_batch_merge_is_idempotent_per_batch(spark, sf001):
     final = read_current(spark, root, p.schema, ["txn_id"], "ingested_at")
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
     assert first.count() == want.count() and again.count() == want.count()
+
+
+def test_streams_read_tables_of_part_files_and_no_neighbours(spark, sf001):
+    from tabscope.plans.cleaning import current_purchases
+    from tabscope.plans.streams import feedback_stream_tally, purchases_stream_upsert
+
+    base = tempfile.mkdtemp(prefix="tabscope-in-")
+    for name in ("purchases", "feedback_log"):
+        rows = table(spark, sf001, name)
+        rows.repartition(3).write.parquet(f"{base}/{name}.parquet")
+        rows.limit(5).write.parquet(f"{base}/{name}_old.parquet")
+    got, want = purchases_stream_upsert(spark, base), current_purchases(spark, base)
+    assert got.count() == want.count() > 0 and got.exceptAll(want.select(got.columns)).count() == 0
+    tally, _ = feedback_tally(table(spark, sf001, "feedback_log"))
+    assert sorted(map(tuple, feedback_stream_tally(spark, base).select(tally.columns).collect())) == sorted(map(tuple, tally.collect()))
