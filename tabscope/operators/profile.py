@@ -3,7 +3,7 @@ quantiles, frequencies, correlations and the advice derived from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,18 +231,33 @@ def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bo
     return out.withColumn("beyond", F.coalesce("beyond", F.lit(0)).cast("bigint"))
 
 
+def middle_values(df: DataFrame, cols: list[str]) -> Column:
+    """Approximate median of each column over all rows, as a map by column name.
+
+    Moments don't change when a constant is subtracted, but columns far from
+    zero (identifiers near 1e12, say) keep more digits around their middle. One row reaches the driver.
+    """
+    sch = schema_of(df)
+    row = df.agg(*[F.percentile_approx(as_double(c, sch[c]), 0.5, 100) for c in cols]).first() if cols else []
+    middle = [v if v is not None and abs(v) < float("inf") else 0.0 for v in row]
+    return F.create_map(*[x for c, v in zip(cols, middle) for x in (F.lit(c), F.lit(float(v)))])
+
+
 def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
     """Count, mean, sample std, min, quartiles, max and moments per numeric column.
 
     Columns: column_name, ordinal, count, mean, std, min, q1, median, q3, max,
     g1 and g2 (population skewness and excess kurtosis), skewness and kurtosis
-    (bias-corrected). One pass over the data.
+    (bias-corrected).
     """
     cols = cols if cols is not None else numeric_columns(df)
     long = numeric_long(df, cols)
+    middle = F.coalesce(F.element_at(middle_values(df, cols), F.col("column_name")), F.lit(0.0)) if cols else F.lit(0.0)
+    long = long.withColumn("__middle", middle)
     v = F.col("value")
-    moments = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("__std"), F.min(v).alias("min"),
-               F.max(v).alias("max"), F.skewness(v).alias("__g1"), F.kurtosis(v).alias("__g2")]
+    d = v - F.col("__middle")
+    moments = [(F.avg(d) + F.first("__middle")).alias("mean"), F.stddev_samp(d).alias("__std"), F.min(v).alias("min"),
+               F.max(v).alias("max"), F.skewness(d).alias("__g1"), F.kurtosis(d).alias("__g2")]
     if exact:
         agg = exact_quantiles(long, ["column_name", "ordinal"], QUARTILES, extra=moments).select(
             "*", F.col("n").alias("count"), F.array("q0", "q1", "q2").alias("__q"))
