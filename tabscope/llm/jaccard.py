@@ -139,7 +139,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     id_type = texts.schema["doc_id"].dataType.simpleString()
     known = texts.mapInArrow(sizes, f"doc_id {id_type}, key long, n long").checkpoint()
     counts = known.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
-    shared = texts.select("text").mapInArrow(grams, PACKED).groupBy("part").applyInArrow(_shared_grams(parts), PACKED)
+    shared = texts.select("text").mapInArrow(grams, PACKED).groupBy("part").applyInArrow(_shared_grams(parts // 4), PACKED)
     by_text = shared.groupBy("part").applyInArrow(_by_text, "key long, ranks array<long>")
     sets = by_text.join(counts, "key").where(100 * F.size("ranks") >= percent * F.col("n")).checkpoint()
 

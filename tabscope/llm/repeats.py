@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield from packed_rows(((hashes >> np.uint64(9)) % np.uint64(parts)).astype(np.int32), keys, hashes.view(np.int64))
 
     # Both joins below need the texts dealt out by key; written alike, they share one exchange.
-    repeated = keyed.select("key", "text").mapInArrow(find, PACKED).groupBy("part").applyInArrow(_repeated_anchors(parts), PACKED).groupBy("part").applyInArrow(_by_text, "key long, repeated binary")
+    repeated = keyed.select("key", "text").mapInArrow(find, PACKED).groupBy("part").applyInArrow(_repeated_anchors(parts // 4), PACKED).groupBy("part").applyInArrow(_by_text, "key long, repeated binary")
     chosen = keyed.join(repeated, "key").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"), "key", "text", "repeated")
     runs = chosen.mapInArrow(_sorted_runs(parts), "part int, shared binary, rest binary, joined binary, counts binary, places binary")
     spans = runs.groupBy("part").applyInArrow(_merge, "key long, start long, end long")
