@@ -24,6 +24,21 @@ def quote_ident(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def column_places(found: list[str], wanted: list[str], path: str) -> list[int | None]:
+    """Where each wanted column stands in a file's rows: matched by name, case aside; None if the file lacks it.
+
+    The first file with a table sets the columns. A later file with a column of
+    another name is an error, since leaving it out would lose data.
+    """
+    if found == wanted:
+        return list(range(len(found)))
+    at = {name.lower(): i for i, name in enumerate(found)}
+    unknown = sorted(at.keys() - {name.lower() for name in wanted})
+    if unknown:
+        raise ValueError(f"{path} has columns that the first file lacks: {', '.join(unknown)}")
+    return [at.get(name.lower()) for name in wanted]
+
+
 # ---------------------------------------------------------------- SQLite
 
 def _sqlite_type(declared: str) -> str:
@@ -87,17 +102,18 @@ class SqliteReader(DataSourceReader):
             sql = _sqlite_sql(con, self.table, self.query, self.limit)
             if sql is None:
                 return
-            fields = [f for f in self.schema.fields if f.name != "source_file"]
+            fields = self.schema.fields[:-1]
             names = [f.name for f in self.schema.fields]
             cur = con.execute(sql)
+            places = column_places([d[0] for d in cur.description], names[:-1], path)
             while True:
                 chunk = cur.fetchmany(65536)
                 if not chunk:
                     break
                 cols = []
-                for j, f in enumerate(fields):
+                for j, f in zip(places, fields):
                     t = f.dataType.simpleString()
-                    vals = [r[j] for r in chunk]
+                    vals = [None if j is None else r[j] for r in chunk]
                     if t in ("timestamp_ntz", "date"):
                         parsed = pd.to_datetime(pd.Series(vals, dtype=object), format="ISO8601")
                         arr = pa.array(parsed.dt.date if t == "date" else parsed, type=arrow[t], from_pandas=True)
@@ -229,10 +245,11 @@ class DuckReader(DataSourceReader):
                 return
             reader = con.execute(sql).to_arrow_reader(65536)
             names = [f.name for f in self.schema.fields]
+            places = column_places(reader.schema.names, names[:-1], path)
             for batch in reader:
                 cols = []
-                for i, f in enumerate(self.schema.fields[:-1]):
-                    arr = batch.column(i)
+                for i, f in zip(places, self.schema.fields[:-1]):
+                    arr = pa.nulls(batch.num_rows) if i is None else batch.column(i)
                     t = f.dataType.simpleString()
                     if t == "bigint":
                         arr = arr.cast(pa.int64())
@@ -242,6 +259,8 @@ class DuckReader(DataSourceReader):
                         arr = arr.cast(pa.timestamp("us"))
                     elif t == "string":
                         arr = arr.cast(pa.string())
+                    elif i is None:
+                        arr = arr.cast({"date": pa.date32(), "boolean": pa.bool_(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}[t])
                     cols.append(arr)
                 cols.append(pa.array([path] * batch.num_rows, pa.string()))
                 yield pa.RecordBatch.from_arrays(cols, names=names)

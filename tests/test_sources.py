@@ -59,6 +59,21 @@ def test_csv_file_facts(spark):
     assert facts == {"a.csv": ("UTF-8", 3, 5), "b": ("ISO-8859-1", 2, 2), "plain.csv": ("UTF-8", 1, 1)}
 
 
+def test_csv_records_end_at_line_feeds_only(spark):
+    # Made-up text: lone carriage returns inside fields, one of them quoted, and a field of 200,000 characters.
+    long = "x" * 200_000
+    up = _uploads(spark, [("r.csv", f'a,b\r\n1\r2,"p\rq"\r\n{long},4\n'.encode())])
+    got = {(r["record_no"], r["column_name"]): r["value"] for r in uploads.csv_scan(up)[0].collect()}
+    assert got == {(1, "a"): "1\r2", (1, "b"): "p\rq", (2, "a"): long, (2, "b"): "4"}
+    assert uploads.csv_file_facts(up).first()["data_records"] == 2
+
+
+def test_byte_order_mark_before_latin1_text(spark):
+    up = _uploads(spark, [("m.csv", b"\xef\xbb\xbf" + LATIN1_CSV)])  # deliberately mixed encodings
+    assert {r["column_name"] for r in uploads.csv_scan(up)[0].collect()} == {"city", "score"}
+    assert uploads.csv_file_facts(up).first()["encoding"] == "ISO-8859-1"
+
+
 def test_upload_profiles_count_duplicates_and_missing(spark):
     text = b"a,b\n1,x\n1,x\n2,\n"
     up = _uploads(spark, [("d.csv", text)])
@@ -134,6 +149,27 @@ def test_sqlite_and_duckdb_round_trip(spark):
     assert all(v != v for _, v in vals[:2])
 
 
+def test_database_columns_match_by_name(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="tabscope-db-")
+    tables = {"a": "a TEXT, b TEXT, n BIGINT", "b": "N BIGINT, b TEXT, a TEXT", "c": "b TEXT, a TEXT", "d": "a TEXT, other TEXT"}
+    values = {"a": ("x", "y", 1), "b": (2, "y", "x"), "c": ("y", "x"), "d": ("x", "z")}
+    for kind, connect, scan in (("sqlite", sqlite3.connect, databases.sqlite_scan), ("duckdb", duckdb.connect, databases.duckdb_scan)):
+        paths = []
+        for name, columns in tables.items():
+            paths.append(os.path.join(folder, f"{name}.{kind}"))
+            con = connect(paths[-1])
+            con.execute(f"CREATE TABLE t ({columns})")
+            con.execute(f"INSERT INTO t VALUES ({', '.join('?' * len(values[name]))})", values[name])
+            con.commit()
+            con.close()
+        got = scan(spark, paths[:3]).orderBy("source_file").collect()
+        assert [(r["a"], r["b"], r["n"]) for r in got] == [("x", "y", 1), ("x", "y", 2), ("x", "y", None)]
+        with pytest.raises(Exception, match="other"):
+            scan(spark, paths).collect()
+
+
 def test_feedback_tally_rejects_unknown_kinds(spark):
     rows = [(1, "up", "aa", "t"), (2, "up", "aa", "t"), (3, "down", "aa", "t"), (4, "Up", "aa", "t"), (5, "down", None, "t")]
     log = spark.createDataFrame(rows, "ts long, kind string, item_id string, text string")
