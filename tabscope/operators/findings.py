@@ -15,6 +15,12 @@ from tabscope.operators.columns import choose_targets, id_column_names
 FINDING_SCHEMA = "rank int, kind string, subject string, value double, message string"
 
 
+def identifiers(df: DataFrame, census: list | None = None) -> set[str]:
+    """Identifier-like columns. Times and fractional measures are none, however distinct their values."""
+    types = {n: d.simpleString() for _, n, d in fields(df)}
+    return {n for n in id_column_names(df, census) if types[n] in ("string", "tinyint", "smallint", "int", "bigint")}
+
+
 def _ranked(parts: list[DataFrame], top_k: int | None) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -64,30 +70,27 @@ BUSINESS_SCHEMA = "section string, rank int, subject string, value double, p_val
 
 
 def business_findings(accounts: DataFrame, target: str, kpi_table: DataFrame, corr_table: DataFrame) -> DataFrame:
-    """The first 5 segment lifts, 5 numeric drivers, 3 KPI ANOVAs and 3 correlation
-    tests, in column and level order, each with a short sentence."""
+    """The strongest 5 segment lifts, 5 numeric drivers, 3 KPI ANOVAs and 3 correlation
+    tests, each with a short sentence. Identifiers take no part."""
     lift = I.segment_lift(accounts, target)
-    w = Window.orderBy("feature", "level")
+    w = Window.orderBy(F.col("p_value").asc_nulls_last(), F.abs("lift_pts").desc(), "feature", "level")
     lift = lift.select(F.lit("segment_lift").alias("section"), F.row_number().over(w).cast("int").alias("rank"),
                        F.concat_ws(" = ", "feature", "level").alias("subject"), F.col("lift_pts").alias("value"), "p_value", "stars",
                        F.format_string("%s = %s: %s rate %.2f%% (%+.2f points vs overall).", "feature", "level", F.lit(target), "rate_pct", "lift_pts").alias("message"))
-    drv = I.numeric_drivers(accounts, target)
-    feats = [c for c in numeric_columns(accounts) if c != target]
-    dord = F.array_position(F.array(*[F.lit(f) for f in feats]), F.col("feature"))
-    drv = drv.select(F.lit("numeric_driver").alias("section"), F.row_number().over(Window.orderBy(dord)).cast("int").alias("rank"),
+    ids = identifiers(accounts) | {target}
+    drv = I.numeric_drivers(accounts, target, [c for c in numeric_columns(accounts) if c not in ids])
+    drv = drv.select(F.lit("numeric_driver").alias("section"), F.row_number().over(Window.orderBy(F.abs("cohens_d").desc(), "feature")).cast("int").alias("rank"),
                      F.col("feature").alias("subject"), F.col("cohens_d").alias("value"), "p_value", "stars",
                      F.format_string("%s averages %.2f when %s = 1 and %.2f otherwise (d = %.2f).", "feature", "mean_1", F.lit(target), "mean_0", "cohens_d").alias("message"))
     ka = I.kpi_anova(kpi_table)
     korder = F.array_position(F.array(*[F.lit(k) for k in kpi_columns(kpi_table)]), F.col("kpi"))
     forder = F.array_position(F.array(*[F.lit(c) for c in string_columns(kpi_table)]), F.col("feature"))
-    ka = ka.select(F.lit("kpi_anova").alias("section"), F.row_number().over(Window.orderBy(korder, forder)).cast("int").alias("rank"),
+    ka = ka.select(F.lit("kpi_anova").alias("section"), F.row_number().over(Window.orderBy(F.col("p_value").asc_nulls_last(), korder, forder)).cast("int").alias("rank"),
                    F.concat_ws(" by ", "kpi", "feature").alias("subject"), F.col("top_mean").alias("value"), "p_value", "stars",
                    F.format_string("%s is highest for %s = %s (mean %.2f).", "kpi", "feature", "top_level", "top_mean").alias("message"))
-    ct = I.correlation_tests(corr_table)
-    ords = {n: i for i, n, _ in fields(corr_table)}
-    oa = F.element_at(F.create_map(*[x for n, i in ords.items() for x in (F.lit(n), F.lit(i))]), F.col("column_a"))
-    ob = F.element_at(F.create_map(*[x for n, i in ords.items() for x in (F.lit(n), F.lit(i))]), F.col("column_b"))
-    ct = ct.select(F.lit("correlation").alias("section"), F.row_number().over(Window.orderBy(oa, ob)).cast("int").alias("rank"),
+    ids = identifiers(corr_table)
+    ct = I.correlation_tests(corr_table, [c for c in numeric_columns(corr_table) if c not in ids])
+    ct = ct.select(F.lit("correlation").alias("section"), F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "column_a", "column_b")).cast("int").alias("rank"),
                    F.concat_ws(" ~ ", "column_a", "column_b").alias("subject"), F.col("r").alias("value"), "p_value", "stars",
                    F.format_string("%s and %s: r = %.3f.", "column_a", "column_b", "r").alias("message"))
     out = lift.where(F.col("rank") <= 5).unionByName(drv.where(F.col("rank") <= 5)).unionByName(
@@ -112,7 +115,7 @@ def suggest_pairs(df: DataFrame, target: str | None, max_pairs: int = 12, max_ca
     census = census if census is not None else P.column_census(df)
     types = {n: d for _, n, d in fields(df)}
     roles = {r["column_name"]: P.role_of(r, types[r["column_name"]]) for r in census}
-    ids = set(id_column_names(df, census)) - {target}
+    ids = identifiers(df, census) - {target}
     names = [n for _, n, _ in fields(df) if n not in ids]
     times = [n for n in names if roles[n] == "datetime"]
     nums = [n for n in names if roles[n] == "numeric" and n != target][:max_nums]
@@ -257,7 +260,7 @@ def report_table(main: DataFrame, tests: DataFrame, test_target: str, n_moments:
         F.struct(F.lit("statistic").alias("measure"), F.col("statistic").alias("value"), F.col("test").alias("text")),
         F.struct(F.lit("p_value").alias("measure"), F.col("p_value").alias("value"),
                  F.when(F.col("reject"), "reject H0").when(~F.col("reject"), "fail to reject H0").alias("text"))))))
-    sg = suggested_analyses(tests, None, n_suggestions)
+    sg = suggested_analyses(tests, test_target, n_suggestions)
     parts.append(sg.select(F.lit("suggestions").alias("section"), F.col("suggestion").alias("rank"),
                            F.concat_ws(" ~ ", "x", "y").alias("subject"), F.concat_ws(":", "analysis", "measure").alias("measure"),
                            "value", F.col("series").alias("text")))

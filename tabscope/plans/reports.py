@@ -23,8 +23,8 @@ def business_findings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def suggested_analyses(spark: SparkSession, base: str) -> DataFrame:
-    """Up to twelve suggested two-column analyses of loans, computed."""
-    return FD.suggested_analyses(table(spark, base, "loans"), None, 12)
+    """Up to twelve suggested two-column analyses of loans, with defaults as the outcome, computed."""
+    return FD.suggested_analyses(table(spark, base, "loans"), "defaulted", 12)
 
 
 def report_table(spark: SparkSession, base: str) -> DataFrame:
