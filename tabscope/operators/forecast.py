@@ -5,14 +5,14 @@ piecewise-linear trend with changepoints, plus weekly and yearly Fourier
 cycles, fitted by (lightly regularised) least squares. Each series is fitted
 in its own group of a grouped pandas UDF: a series is bounded by its time
 span, while the number of series grows with the data and spreads over tasks.
-The band adds the empirical lower and upper residual quantiles to yhat, so
-it holds the stated share of the history even when spikes make residuals
-heavy-tailed.
+The band is cut from the ranked residuals, so it holds the stated share of the
+history even when spikes make residuals heavy-tailed.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,6 @@ from tabscope.functions.columns import as_double, col, schema_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-
 def _design(t: np.ndarray, span: float, changepoints: np.ndarray, weekly: int, yearly: int, day_of_week: np.ndarray) -> np.ndarray:
     cols = [np.ones_like(t), t / span]
     for c in changepoints:
@@ -41,55 +40,94 @@ def _design(t: np.ndarray, span: float, changepoints: np.ndarray, weekly: int, y
     return np.column_stack(cols)
 
 
-def fit_series(pdf: pd.DataFrame, horizon: int = 30, n_changepoints: int = 10, weekly: int = 3,
-               yearly: int = 10, ridge: float = 1e-3, coverage: float = 0.8) -> pd.DataFrame:
-    """Fit one series (columns key, ds, y) and return history plus ``horizon`` future days."""
-    key = pdf["key"].iloc[0]
-    ds = pd.to_datetime(pdf["ds"]).dt.normalize()
-    y = pdf["y"].to_numpy(dtype=float)
-    order = np.argsort(ds.to_numpy())
-    ds = ds.iloc[order].reset_index(drop=True)
-    y = y[order]
-    first, last = ds.iloc[0], ds.iloc[-1]
+def fit_curve(ds: pd.Series, y: np.ndarray, n_changepoints: int = 10, weekly: int = 3, yearly: int = 10,
+              ridge: float = 1e-3) -> Callable[[pd.DatetimeIndex], np.ndarray]:
+    """Fit one series of days in ascending order; the result gives the value of any other day."""
+    first = ds.iloc[0]
     t = (ds - first).dt.days.to_numpy(dtype=float)
     span = max(t[-1], 1.0)
     cp_cut = t[: max(1, int(len(t) * 0.8))]
     changepoints = np.unique(np.quantile(cp_cut, np.linspace(0, 1, n_changepoints + 2)[1:-1])) if len(t) > 20 else np.array([])
-    yearly_k = yearly if span >= 365 else 0
-    weekly_k = weekly if span >= 14 else 0
-    x = _design(t, span, changepoints, weekly_k, yearly_k, ds.dt.dayofweek.to_numpy(dtype=float))
+    cycles = (weekly if span >= 14 else 0, yearly if span >= 365 else 0)
+    x = _design(t, span, changepoints, *cycles, ds.dt.dayofweek.to_numpy(dtype=float))
     scale = np.std(y) if np.std(y) > 0 else 1.0
     center = np.mean(y)
-    yn = (y - center) / scale
     reg = ridge * np.eye(x.shape[1])
     reg[0, 0] = 0.0
-    beta = np.linalg.solve(x.T @ x + reg, x.T @ yn)
-    resid = (yn - x @ beta) * scale
-    tail = (1.0 - coverage) / 2.0
-    lo_q = min(float(np.quantile(resid, tail)), 0.0)
-    hi_q = max(float(np.quantile(resid, 1.0 - tail)), 0.0)
-    days = pd.date_range(first, last + pd.Timedelta(days=horizon), freq="D")
-    tf = (days - first).days.to_numpy(dtype=float)
-    xf = _design(tf, span, changepoints, weekly_k, yearly_k, days.dayofweek.to_numpy(dtype=float))
-    yhat = xf @ beta * scale + center
+    beta = np.linalg.solve(x.T @ x + reg, x.T @ ((y - center) / scale))
+
+    def predict(days: pd.DatetimeIndex) -> np.ndarray:
+        since = (days - first).days.to_numpy(dtype=float)
+        return _design(since, span, changepoints, *cycles, days.dayofweek.to_numpy(dtype=float)) @ beta * scale + center
+
+    return predict
+
+
+def band(resid: np.ndarray, coverage: float) -> tuple[float, float]:
+    """Distances below and above the curve between which ``coverage`` of the residuals lie, to the nearest whole number of them."""
+    outside = round(len(resid) * (1.0 - coverage))
+    ranked = np.sort(resid)
+    slack = 1e-9 * (1.0 + np.abs(resid).max())
+    return min(ranked[outside // 2], 0.0) - slack, max(ranked[len(resid) - 1 - (outside - outside // 2)], 0.0) + slack
+
+
+def _in_order(pdf: pd.DataFrame) -> tuple[pd.Series, np.ndarray]:
+    pdf = pdf.sort_values("ds")
+    return pd.to_datetime(pdf["ds"]).dt.normalize().reset_index(drop=True), pdf["y"].to_numpy(dtype=float)
+
+
+def fit_series(pdf: pd.DataFrame, horizon: int = 30, coverage: float = 0.8) -> pd.DataFrame:
+    """Fit one series (columns key, ds, y) and return history plus ``horizon`` future days."""
+    ds, y = _in_order(pdf)
+    predict = fit_curve(ds, y)
+    below, above = band(y - predict(pd.DatetimeIndex(ds)), coverage)
+    days = pd.date_range(ds.iloc[0], ds.iloc[-1] + pd.Timedelta(days=horizon), freq="D")
+    yhat = predict(days)
+    return pd.DataFrame({
+        "key": pdf["key"].iloc[0], "ds": days, "yhat": yhat, "yhat_lower": yhat + below, "yhat_upper": yhat + above,
+        "is_future": days > ds.iloc[-1],
+    })
+
+
+def holdout_errors(pdf: pd.DataFrame, held: int) -> pd.DataFrame:
+    """Fit all but the last ``held`` days of one series and compare the curve with those days."""
+    ds, y = _in_order(pdf)
+    past = y[:-held]
+    miss = fit_curve(ds[:-held], past)(pd.DatetimeIndex(ds[-held:])) - y[-held:]
     return pd.DataFrame({
-        "key": key, "ds": days, "yhat": yhat, "yhat_lower": yhat + lo_q, "yhat_upper": yhat + hi_q,
-        "is_future": days > last,
+        "key": [pdf["key"].iloc[0]], "test_from": [ds.iloc[-held]], "test_to": [ds.iloc[-1]], "train_days": [len(past)],
+        "mae": [np.abs(miss).mean()], "rmse": [np.sqrt((miss ** 2).mean())], "bias": [miss.mean()],
+        "baseline_mae": [np.abs(past.mean() - y[-held:]).mean()],
     })
 
 
+def _series(df: DataFrame, key: str, time: str, value: str, min_days: int) -> DataFrame:
+    """Rows (key, ds, y) with a day and a value, of every series that has at least ``min_days`` days."""
+    base = df.select(col(key).alias("key"), F.to_date(col(time)).cast("timestamp_ntz").alias("ds"),
+                     as_double(value, schema_of(df)[value]).alias("y")).where(F.col("y").isNotNull() & F.col("ds").isNotNull())
+    days = base.groupBy("key").agg(F.count_distinct("ds").alias("__d"))
+    return base.join(days.where(F.col("__d") >= min_days), "key", "left_semi")
+
+
 def forecast(df: DataFrame, key: str, time: str, value: str, horizon: int = 30) -> DataFrame:
     """Daily forecast per series: history days (gaps included) plus ``horizon`` days ahead.
 
     Output: key, ds, yhat, yhat_lower, yhat_upper, is_future. A series with
     fewer than 2 days of data gets no rows.
     """
-    sch = schema_of(df)
-    key_type = sch[key].simpleString()
-    base = df.select(col(key).alias("key"), F.to_date(col(time)).cast("timestamp_ntz").alias("ds"),
-                     as_double(value, sch[value]).alias("y")).where(F.col("y").isNotNull() & F.col("ds").isNotNull())
-    days = base.groupBy("key").agg(F.count_distinct("ds").alias("__d"))
-    base = base.join(days.where(F.col("__d") >= 2), "key", "left_semi")
-    schema = f"key {key_type}, ds timestamp_ntz, yhat double, yhat_lower double, yhat_upper double, is_future boolean"
-    out = base.groupBy("key").applyInPandas(lambda pdf: fit_series(pdf, horizon), schema)
+    schema = f"key {schema_of(df)[key].simpleString()}, ds timestamp_ntz, yhat double, yhat_lower double, yhat_upper double, is_future boolean"
+    out = _series(df, key, time, value, 2).groupBy("key").applyInPandas(lambda pdf: fit_series(pdf, horizon), schema)
+    return out.withColumnRenamed("key", key)
+
+
+def forecast_accuracy(df: DataFrame, key: str, time: str, value: str, held: int = 30) -> DataFrame:
+    """Per series, how far a forecast made before its last ``held`` days with data misses them.
+
+    ``df`` has one row per series and day. ``baseline_mae`` is the error of
+    predicting the mean of the earlier days. A series with fewer than 2 earlier
+    days gets no row.
+    """
+    schema = (f"key {schema_of(df)[key].simpleString()}, test_from timestamp_ntz, test_to timestamp_ntz, train_days bigint, "
+              "mae double, rmse double, bias double, baseline_mae double")
+    out = _series(df, key, time, value, held + 2).groupBy("key").applyInPandas(lambda pdf: holdout_errors(pdf, held), schema)
     return out.withColumnRenamed("key", key)

@@ -8,6 +8,9 @@ rows that result, still inside the plan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -326,6 +329,24 @@ def segment_lift(df: DataFrame, target: str, features: list[str] | None = None,
     ).orderBy("feature", "level")
 
 
+def combination_lift(df: DataFrame, target: str, features: list[str]) -> DataFrame:
+    """Target rate and lift in points for every combination of the features' levels.
+
+    Rows without a target are left out. Rows lacking one of the features count
+    only towards the overall rate. The chi-square test takes each combination
+    as one level, so its p-value is the same in every row.
+    """
+    base = df.withColumn("__y", binary_target(df, target)).where(F.col("__y").isNotNull())
+    overall = base.select(100.0 * F.avg("__y")).scalar()
+    cells = base.select(F.struct(*[col(f).alias(f) for f in features]).alias("x"), F.col("__y").alias("y")).where(
+        reduce(and_, [F.col("x")[f].isNotNull() for f in features])).groupBy("x", "y").agg(F.count(F.lit(1)).alias("O"))
+    p = chi_square_from_cells(cells.withColumn("test", F.lit(1)), ["test"]).select("p_value").scalar()
+    rate = 100.0 * F.sum(F.col("O") * F.col("y")) / F.sum("O")
+    out = cells.groupBy("x").agg(F.sum("O").cast("bigint").alias("rows"), rate.alias("rate"))
+    return out.select(*[F.col("x")[f].alias(f) for f in features], "rows", F.bround("rate", 2).alias("rate_pct"),
+                      F.bround(F.col("rate") - overall, 2).alias("lift_pts"), p.alias("p_value")).withColumn("stars", stars(F.col("p_value")))
+
+
 def numeric_drivers(df: DataFrame, target: str, features: list[str] | None = None, min_rows: int = 5) -> DataFrame:
     """Class means, difference, Cohen's d and Welch p of each numeric column between target classes."""
     y = binary_target(df, target)

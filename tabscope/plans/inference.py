@@ -44,6 +44,11 @@ def segment_lift(spark: SparkSession, base: str) -> DataFrame:
     return I.segment_lift(table(spark, base, "accounts"), "churn")
 
 
+def churn_lift_by_plan_and_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate and lift for every combination of plan and segment."""
+    return I.combination_lift(table(spark, base, "accounts"), "churn", ["plan", "segment"])
+
+
 def numeric_drivers(spark: SparkSession, base: str) -> DataFrame:
     """Numeric account columns compared between churned and retained accounts."""
     return I.numeric_drivers(table(spark, base, "accounts"), "churn")
@@ -57,3 +62,12 @@ def kpi_anova(spark: SparkSession, base: str) -> DataFrame:
 def correlation_tests(spark: SparkSession, base: str) -> DataFrame:
     """Every pair of numeric loan columns tested for correlation."""
     return I.correlation_tests(table(spark, base, "loans"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COMBINATION_LIFT_SQL = (
+    "SELECT plan, segment, count(*) AS rows, round_even(100 * avg(churn), 2) AS rate_pct, "
+    "round_even(100 * avg(churn) - (SELECT 100 * avg(churn) FROM accounts), 2) AS lift_pts "
+    "FROM accounts WHERE churn IS NOT NULL AND plan IS NOT NULL AND segment IS NOT NULL GROUP BY 1, 2"
+)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabscope.operators import rows as R
 from tabscope.plans.tables import table
 from tabscope.session import new_output_dir
 from tabscope.sources import feedback as FB
 from tabscope.sources import uploads as U
+from tabscope.sources.typed import read_files, typed_tables
 from tabscope.streaming.jobs import append_stream, table_stream
 
 
@@ -32,13 +34,40 @@ def excel_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def auto_scan(spark: SparkSession, base: str) -> DataFrame:
-    """All uploads, each read by its extension, in one wide table, written."""
-    wide = U.auto_scan(table(spark, base, "uploads"))
+    """All uploads, each read by its extension, in one wide table, written; unreadable ones are listed beside it."""
+    uploads = table(spark, base, "uploads")
     out = new_output_dir(spark, "uploads_wide")
-    wide.write.mode("overwrite").parquet(out)
+    U.table_rows(uploads).write.parquet(f"{out}/records")
+    U.auto_scan(spark.read.parquet(f"{out}/records")).write.parquet(f"{out}/wide")
+    U.unread_uploads(uploads).write.parquet(f"{out}/unread")
+    return spark.read.parquet(f"{out}/wide")
+
+
+def upload_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """CSV records with more fields than their header, written as a table to repair and load again."""
+    out = new_output_dir(spark, "upload_quarantine")
+    U.long_records(table(spark, base, "uploads")).write.parquet(out)
     return spark.read.parquet(out)
 
 
+TICKET_COLUMNS = "ticket_no bigint, opened_at string, topic string, minutes double, solved bigint, rating bigint"
+
+
+def database_upload_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The tickets of every uploaded help-desk database; files without such a table are listed beside them."""
+    out = new_output_dir(spark, "database_uploads")
+    U.sqlite_tables(table(spark, base, "database_uploads"), TICKET_COLUMNS, "tickets").write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.where(~F.col("found")).select("path").write.parquet(f"{out}/without_table")
+    return rows.where("found").drop("found")
+
+
+def typed_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A folder or glob of CSV and Excel files written as typed tables, one per header; returns a summary of every column."""
+    summary, _ = typed_tables(read_files(spark, path), new_output_dir(spark, "typed_folder"))
+    return summary
+
+
 def upload_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One profile row per CSV upload, written."""
     uploads = table(spark, base, "uploads")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.sources.feedback import as_log_rows, valid_votes
-from tabscope.streaming.current_table import upsert
+from tabscope.streaming.current_table import read_current, upsert
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None, schema=None) -> DataFrame:
@@ -59,6 +59,41 @@ def tally_stream(stream: DataFrame, table_root: str, checkpoint: str, available_
     return w.start()
 
 
+DAILY_TOTALS = "day date, rows bigint, total double"
+
+
+def daily_total_stream(stream: DataFrame, root: str, key: str, order_col: str, time: str, value: str, available_now: bool = True):
+    """Start a query keeping rows and the sum of ``value`` per day of ``time``, over the latest version of each key.
+
+    Each micro-batch upserts its versions into a current table of just these
+    columns, sums that table per day, and upserts the sums. So a correction
+    takes its former version out of the day where that stood, and a repeated
+    or replayed batch changes nothing. A day left without rows stays with 0
+    rows, which ``read_daily_totals`` leaves out.
+    """
+    rows = stream.select(key, order_col, time, F.nanvl(value, F.lit(None).cast("double")).alias(value))
+    schema = rows.schema
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        upsert(spark, f"{root}/current", batch_id, batch, [key], order_col)
+        now = read_current(spark, f"{root}/current", schema, [key], order_col).where(F.col(time).isNotNull()).groupBy(
+            F.to_date(time).alias("day")).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(value), F.lit(0.0)).alias("total"))
+        before = read_current(spark, f"{root}/days", DAILY_TOTALS, ["day"], upto=batch_id - 1).select("day")
+        totals = now.join(before, "day", "full").select(
+            "day", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("total", F.lit(0.0)).alias("total"))
+        upsert(spark, f"{root}/days", batch_id, totals, ["day"])
+
+    w = rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
+def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals that ``daily_total_stream`` keeps under ``root``: day, rows, total."""
+    return read_current(spark, f"{root}/days", DAILY_TOTALS, ["day"]).where(F.col("rows") > 0)
+
+
 def append_stream(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
     """Start a query appending incoming votes to the feedback log.
 

@@ -116,7 +116,7 @@ def test_excel_first_sheet(spark):
 def test_auto_scan_aligns_columns_by_name(spark):
     book = _xlsx('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"><v>3</v></c></row>', ["amount"])
     up = _uploads(spark, [("a.csv", b"name,amount\nAnn,5\n"), ("b.xlsx", book)])
-    wide = {r["path"]: r.asDict() for r in uploads.auto_scan(up).collect()}
+    wide = {r["path"]: r.asDict() for r in uploads.auto_scan(uploads.table_rows(up)).collect()}
     assert wide["a.csv"]["name"] == "Ann" and wide["a.csv"]["amount"] == "5"
     assert wide["b.xlsx"]["name"] is None and wide["b.xlsx"]["amount"] == "3"
 
@@ -211,7 +211,7 @@ def test_auto_scan_reads_sqlite_uploads(spark):
     with open(path, "rb") as fh:
         blob = fh.read()
     up = _uploads(spark, [("shop.SQLITE", blob), ("c.csv", b"name,units\nBo,1\n")])
-    wide = {(r["path"], r["record_no"]): (r["name"], r["units"]) for r in uploads.auto_scan(up).collect()}
+    wide = {(r["path"], r["record_no"]): (r["name"], r["units"]) for r in uploads.auto_scan(uploads.table_rows(up)).collect()}
     assert wide == {("shop.SQLITE", 1): ("Ann", "3"), ("shop.SQLITE", 2): (None, "4"), ("c.csv", 1): ("Bo", "1")}
 
 
