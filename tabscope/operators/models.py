@@ -14,10 +14,17 @@ from tabscope.functions.columns import col, fields, is_numeric, is_string, is_te
 from tabscope.operators.features import indicator_columns, level_lists
 
 
+WIDE_SLOTS = 32
+
+
 def feature_exprs(types: dict, features: list[str], levels: dict[str, list[str]]) -> tuple[list, list[str], list[str]]:
     """Feature columns ``__f0 ...``: indicators for strings (first sorted level
     dropped), numbers as double, timestamps as epoch seconds. Returns the
-    expressions, their display names and the numeric ones to impute."""
+    expressions, their display names and the numeric ones to impute.
+
+    A string column with too many levels for a level list gets a fixed number
+    of indicators, each shared by the levels that hash to it.
+    """
     exprs, names, numeric = [], [], []
     for name, ind in indicator_columns(levels, drop_first=True):
         exprs.append(ind.alias(f"__f{len(names)}"))
@@ -29,6 +36,11 @@ def feature_exprs(types: dict, features: list[str], levels: dict[str, list[str]]
         elif is_temporal(dt):
             e = F.unix_seconds(col(c).cast("timestamp")).cast("double")
         else:
+            if is_string(dt) and not levels.get(c):
+                slot = F.pmod(F.xxhash64(col(c)), F.lit(WIDE_SLOTS))
+                for k in range(WIDE_SLOTS):
+                    exprs.append((col(c).isNotNull() & (slot == k)).cast("int").alias(f"__f{len(names)}"))
+                    names.append(f"{c}#{k}")
             continue
         exprs.append(e.alias(f"__f{len(names)}"))
         numeric.append(f"__f{len(names)}")

@@ -1,8 +1,8 @@
 """Ordered operations over one global series without a single-task window.
 
 A plain ``Window.orderBy`` with no partition key sends every row to one
-task. Here the first order column is cut into equal-width ranges (buckets),
-rows are sorted only within their bucket, and what crosses a bucket border is
+task. Here the first order column is cut into ranges of about equally many rows
+(buckets), rows are sorted only within their bucket, and what crosses a bucket border is
 carried by small tables of at most one row per bucket:
 
 * a global row index from per-bucket counts and their running sum;
@@ -13,29 +13,46 @@ carried by small tables of at most one row per bucket:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import col, is_temporal, schema_of
+from tabscope.functions.columns import col, is_string, is_temporal, schema_of
 
 
 def _order_number(df: DataFrame, name: str) -> Column:
-    """The first order column as a double that preserves its order."""
+    """The first order column as a double that never reverses its order; text counts by its first six bytes."""
     dt = schema_of(df)[name]
     if is_temporal(dt):
         return F.unix_micros(col(name).cast("timestamp")).cast("double")
+    if is_string(dt):
+        return F.conv(F.rpad(F.hex(F.substring(F.encode(col(name), "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
     return col(name).cast("double")
 
 
 def with_bucket(df: DataFrame, order_by: list[str], buckets: int = 1024) -> DataFrame:
-    """Add ``__b``: equal-width range bucket of the first order column (order-preserving)."""
+    """Add ``__b``: ranges of the first order column that hold about equally many rows, in its order.
+
+    The borders are approximate quantiles, so outlying keys don't crowd the
+    rest into one range. They are read once and fixed in the plan: a row has
+    the same range wherever the plan is run. Only a single value that holds
+    many rows makes a large range.
+    """
     key = _order_number(df, order_by[0])
-    rng = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-    lo = rng.select("lo").scalar()
-    hi = rng.select("hi").scalar()
-    width = (hi - lo) / buckets
-    b = F.when(width > 0, F.least(F.lit(buckets - 1), F.floor((key - lo) / width).cast("int"))).otherwise(F.lit(0))
-    return df.withColumn("__b", F.when(key.isNull(), F.lit(buckets)).otherwise(b))
+    cuts = df.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0] or []
+    cuts = sorted(set(cuts))
+    step = max(1, math.isqrt(len(cuts)))
+    groups = [cuts[i:i + step] for i in range(0, len(cuts), step)] or [[]]
+    # two short searches instead of one long one: first the group of borders, then the place in it
+    group = F.greatest(F.lit(0), _passed(key, F.lit([g[0] for g in groups if g])) - 1)
+    place = _passed(key, F.get(F.array(*[F.lit(g) for g in groups]), group)) if cuts else F.lit(0)
+    return df.withColumn("__b", F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(group * step + place if cuts else F.lit(0)))
+
+
+def _passed(key: Column, borders: Column) -> Column:
+    """How many of the borders are at or below the key."""
+    return F.size(F.filter(borders, lambda x: x <= key))
 
 
 def global_index(df: DataFrame, order_by: list[str], name: str = "__g", buckets: int = 1024) -> DataFrame:

@@ -231,16 +231,15 @@ def fence_pass(long: DataFrame, quart: DataFrame, keys: list[str], null_safe: bo
     return out.withColumn("beyond", F.coalesce("beyond", F.lit(0)).cast("bigint"))
 
 
-def middle_values(df: DataFrame, cols: list[str]) -> Column:
-    """Approximate median of each column over all rows, as a map by column name.
+def middle_values(df: DataFrame, cols: list[str]) -> dict[str, float]:
+    """Approximate median of each column over all rows.
 
     Moments don't change when a constant is subtracted, but columns far from
     zero (identifiers near 1e12, say) keep more digits around their middle. One row reaches the driver.
     """
     sch = schema_of(df)
     row = df.agg(*[F.percentile_approx(as_double(c, sch[c]), 0.5, 100) for c in cols]).first() if cols else []
-    middle = [v if v is not None and abs(v) < float("inf") else 0.0 for v in row]
-    return F.create_map(*[x for c, v in zip(cols, middle) for x in (F.lit(c), F.lit(float(v)))])
+    return {c: float(v) if v is not None and abs(v) < float("inf") else 0.0 for c, v in zip(cols, row)}
 
 
 def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
@@ -252,7 +251,8 @@ def numeric_profile(df: DataFrame, cols: list[str] | None = None, exact: bool =
     """
     cols = cols if cols is not None else numeric_columns(df)
     long = numeric_long(df, cols)
-    middle = F.coalesce(F.element_at(middle_values(df, cols), F.col("column_name")), F.lit(0.0)) if cols else F.lit(0.0)
+    by_name = [F.lit(x) for pair in middle_values(df, cols).items() for x in pair]
+    middle = F.coalesce(F.element_at(F.create_map(*by_name), F.col("column_name")), F.lit(0.0)) if cols else F.lit(0.0)
     long = long.withColumn("__middle", middle)
     v = F.col("value")
     d = v - F.col("__middle")
@@ -385,17 +385,17 @@ def pair_comoments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     is expanded into one (pair, x, y) row per pair inside the scan stage and
     aggregated per pair, so the generated code stays small however many pairs
     there are, and only one partial row per pair and task is shuffled. Nulls
-    and NaN are dropped pair by pair.
+    and NaN are dropped pair by pair. Values are taken from the column's middle,
+    so that even a weak correlation with an identifier keeps its digits.
     """
-    items = F.array(*[
-        F.struct(F.lit(i).alias("pid"), F.nanvl(col(a).cast("double"), F.lit(None).cast("double")).alias("x"),
-                 F.nanvl(col(b).cast("double"), F.lit(None).cast("double")).alias("y"))
-        for i, (a, b) in enumerate(pairs)
-    ])
+    middle = middle_values(df, sorted({c for pair in pairs for c in pair}))
+    value = {c: F.nanvl(col(c).cast("double"), F.lit(None).cast("double")) - m for c, m in middle.items()}
+    items = F.array(*[F.struct(F.lit(i).alias("pid"), value[a].alias("x"), value[b].alias("y"), F.lit(middle[a]).alias("mx"),
+                               F.lit(middle[b]).alias("my")) for i, (a, b) in enumerate(pairs)])
     x, y = F.col("x"), F.col("y")
     agg = df.select(F.inline(items)).groupBy("pid").agg(
-        F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("mean_a"),
-        F.regr_avgy(y, x).alias("mean_b"),
+        F.regr_count(y, x).alias("n"), (F.regr_avgx(y, x) + F.first("mx")).alias("mean_a"),
+        (F.regr_avgy(y, x) + F.first("my")).alias("mean_b"),
         F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
     names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pid int, column_a string, column_b string")
     long = F.broadcast(names).join(agg, "pid", "left").orderBy("pid").drop("pid")
@@ -479,7 +479,8 @@ def describe_all(df: DataFrame) -> DataFrame:
     for name, dt in times:
         tl = df.select(F.lit(name).alias("column_name"), _micros(name, dt).alias("value"))
         v = F.col("value")
-        one = exact_quantiles(tl, ["column_name"], QUARTILES, extra=[F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")])
+        one = exact_quantiles(tl, ["column_name"], QUARTILES, extra=[
+            F.avg(v.cast("decimal(18,0)")).cast("bigint").alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")])
         one = one.select("n", "mean", "min", "max", F.array("q0", "q1", "q2").alias("q"))
         stats = [("count", F.col("n").cast("double"), None), ("mean", None, F.col("mean")), ("min", None, F.col("min")),
                  ("25%", None, F.col("q")[0]), ("50%", None, F.col("q")[1]), ("75%", None, F.col("q")[2]),

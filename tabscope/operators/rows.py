@@ -16,16 +16,25 @@ def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     return df.select(F.row_number().over(w).cast("int").alias("row_no"), "*").where(F.col("row_no") <= n)
 
 
+SAMPLE_RANGE_BITS = 20  # about a million hash ranges, each counted in one row
+
+
 def sample_rows(df: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, the same for any partitioning.
 
     Rows are ranked by a seeded hash of all their columns (ties by the columns
-    themselves) and the n smallest kept: a top-n per task, then a merge of at
-    most n rows per task. Repeated rows hash alike, so which copy is taken
-    does not change the result.
+    themselves) and the n smallest kept. A count of rows per hash range first
+    finds the range where the n-th row lies, so only about n rows take part in
+    the final ranking. Repeated rows hash alike, so which copy is taken does
+    not change the result.
     """
-    h = F.xxhash64(F.lit(seed), *[col(c) for c in df.columns])
-    return df.withColumn("__h", h).orderBy("__h", *[col(c) for c in df.columns]).limit(n).drop("__h")
+    rows = df.withColumn("__h", F.xxhash64(F.lit(seed), *[col(c) for c in df.columns]))
+    part = F.shiftright("__h", 64 - SAMPLE_RANGE_BITS)
+    upto = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).select("part", upto.alias("upto")).where(
+        F.col("upto") >= n).agg(F.min("part").alias("part")).select("part").scalar()
+    near = rows.where(part <= F.coalesce(last, F.lit(1 << SAMPLE_RANGE_BITS)))
+    return near.orderBy("__h", *[col(c) for c in df.columns]).limit(n).drop("__h")
 
 
 _LEADING = re.compile(r"^\s*(--[^\n]*\n\s*|/\*.*?\*/\s*)*", re.S)

@@ -79,8 +79,9 @@ def upload_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_ragged(spark: SparkSession, base: str) -> DataFrame:
-    """Extracted statement tables stacked by position into col_0 ... col_11."""
+    """Extracted statement tables stacked by position into col_0 ... col_11; cells beyond those are written aside."""
     rows = table(spark, base, "extracted_tables")
+    U.surplus_cells(rows, ["doc_id", "table_no", "row_no"], "cells", 12).write.parquet(new_output_dir(spark, "surplus_cells"))
     return U.union_ragged(rows, ["doc_id", "table_no"], "row_no", "cells", max_width=12)
 
 

@@ -325,7 +325,7 @@ def _describe_time(c: str) -> str:
 
     def txt(e):
         return f"strftime(make_timestamp(CAST(floor({e}) AS BIGINT)), '%Y-%m-%d %H:%M:%S.%f')"
-    stats = [("mean", f"avg({us})"), ("min", f"min({us})"), ("25%", f"quantile_cont({us}, 0.25)"),
+    stats = [("mean", f"sum(epoch_us({c})) // nullif(count({c}), 0)"), ("min", f"min({us})"), ("25%", f"quantile_cont({us}, 0.25)"),
              ("50%", f"quantile_cont({us}, 0.5)"), ("75%", f"quantile_cont({us}, 0.75)"), ("max", f"max({us})")]
     return union_all([f"SELECT '{c}', 'count', CAST(count({c}) AS DOUBLE), CAST(NULL AS VARCHAR) FROM loans"]
                      + [f"SELECT '{c}', '{name}', CAST(NULL AS DOUBLE), {txt(e)} FROM loans" for name, e in stats])

@@ -32,3 +32,13 @@ def test_select_keeps_its_own_limit(spark):
 def test_rows_without_a_time_form_a_batch(spark):
     df = spark.sql("select * from values (1, timestamp_ntz'2022-12-31 23:59:59'), (2, timestamp_ntz'2023-01-01 00:00:00'), (3, null) as t(k, at)")
     assert [(y, [r.k for r in rows.collect()]) for y, rows in yearly_batches(df, "at")] == [(0, [3]), (2022, [1]), (2023, [2])]
+
+
+def test_weak_correlation_with_large_identifiers_keeps_its_digits(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    y = rng.normal(size=5000)
+    df = spark.createDataFrame([(8 * 10 ** 12 + i, float(v)) for i, v in enumerate(y)], "id long, y double")
+    got = pair_comoments(df, [("id", "y")]).first()
+    assert abs(got["r"] - np.corrcoef(np.arange(5000), y)[0, 1]) < 1e-12
+    assert got["mean_a"] == 8 * 10 ** 12 + 2499.5
