@@ -177,14 +177,14 @@ def _text_keys(data: np.ndarray, offsets: np.ndarray, ids: list[str], learn: np.
     return ((np.array(keys, np.uint64) & np.uint64(0xFFFFFFFFFFFFFFFE)) | learn.astype(np.uint64)).view(np.int64)
 
 
-def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text", rounds: int = 3, windows_per_text: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text", rounds: int = 3) -> DataFrame:
     """(doc_id, learn, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
     ``learn`` tells which rows to learn from; null counts as no. Null texts are
     empty. ``score`` is the model's log10 probability of all subword ids of the text and its
     end. ``base_score`` adds log10((c + 0.1) / (N + 0.1 (V + 1))) over white-space separated words
     (A-Z lower-cased) and one end; ``n_tokens`` counts these, ``n_known`` those seen in learning texts, and ``train_tokens`` is N.
-    Each round trains on ``windows_per_text`` windows from anywhere in every learning text. With nothing to learn from, all weights stay as they began.
+    Each round trains on every id of every learning text, in the windows that scoring uses. With nothing to learn from, all weights stay as they began.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -247,7 +247,16 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
     totals = stored.where("learn").select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # one row per id of the vocabulary
     id_counts[totals["id"]] = totals["n"]
     classes, shares = _classes(id_counts)
-    as_ids = lambda x: np.append(np.frombuffer(x.as_buffer(), kind).astype(np.int64), end)
+
+    def some_texts(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Row of the first text, and ids of texts that together fit in memory many times."""
+        low, texts, held = 0, [], 0
+        for row, x in enumerate(column):
+            texts.append(np.append(np.frombuffer(x.as_buffer(), kind).astype(np.int64), end))
+            held += len(texts[-1])
+            if held >= 1 << 17 or row == len(column) - 1:
+                yield low, texts
+                low, texts, held = row + 1, [], 0
 
     weights = initial_weights(np.bincount(classes, id_counts, _START))
     for turn in range(rounds):
@@ -257,22 +266,16 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
             w, rng, seen = _shaped(start), np.random.default_rng(turn), 0
             size_of = {k: np.full(v.shape, 1e-6, np.float32) for k, v in w.items()}
             for batch in batches:
-                for low in range(0, len(batch), 64):
-                    some = []
-                    for x in batch.column(0).slice(low, 64):
-                        ids = as_ids(x)
-                        for at in rng.integers(0, max(len(ids) - WINDOW, 0) + 1, windows_per_text):
-                            t = classes[ids[max(at - 1, 0) : at + WINDOW]]
-                            some.append((t[:-1], t[1:]) if at else (np.append(_START, t[:-1]), t))
-                    counted = np.arange(WINDOW) < np.array([len(t) for _, t in some])[:, None]
-                    filled = [np.zeros((len(some), WINDOW), np.int64) for _ in "xy"]
-                    for k in (0, 1):
-                        filled[k][counted] = np.concatenate([s[k][: len(s[1])] for s in some])
-                    _, g = gradient(w, *filled, counted)
-                    for k in w:
-                        size_of[k] += g[k] * g[k]
-                        w[k] -= np.float32(0.05) * g[k] / np.sqrt(size_of[k])
-                    seen += len(some)
+                for _, texts in some_texts(batch.column(0)):
+                    inputs, targets, counted, _ = windows([classes[t] for t in texts])
+                    mixed = rng.permutation(len(inputs))
+                    for k in range(0, len(mixed), 128):
+                        some = mixed[k : k + 128]
+                        _, g = gradient(w, inputs[some], targets[some], counted[some])
+                        for n in w:
+                            size_of[n] += g[n] * g[n]
+                            w[n] -= np.float32(0.05) * g[n] / np.sqrt(size_of[n])
+                    seen += int(counted.sum())
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([(_flat(w) * seen).astype(float).tolist()], pa.list_(pa.float64()))], ["seen", "weights"])
 
@@ -286,13 +289,8 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros(len(batch))
-            ids = batch.column("ids")
-            row = 0
-            while row < len(batch):
-                texts, low = [], row
-                while row < len(batch) and sum(map(len, texts)) < 1 << 17:
-                    texts.append(as_ids(ids[row]))
-                    row += 1
+            for low, texts in some_texts(batch.column("ids")):
+                row = low + len(texts)
                 inputs, targets, counted, text_of = windows([classes[t] for t in texts])
                 out[low:row] = [shares[t].sum() for t in texts]
                 for k in range(0, len(inputs), 64):
