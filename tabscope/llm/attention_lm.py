@@ -1,19 +1,21 @@
 """Language-model scores of documents, and a word-frequency baseline.
 
 The model is one layer of causal self-attention over subword ids, written in
-numpy. It predicts the class of the next id: frequent ids are classes of their own, the
-rest share classes by frequency, and within a class an id has its share of the
-corpus counts. All tasks train copies on their own documents; the copies are
-averaged after each round. Long texts are scored in overlapping windows that
-count each id once.
+numpy. Every id has a vector of its own as context. The next id is predicted in
+two steps, both from the context: its class among all classes, then the id among
+those of its class; classes hold ids of similar frequency. All tasks train copies
+on their own documents; the copies are averaged after each round. Long texts are
+scored in overlapping windows that count each id once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,103 +25,181 @@ from tabscope.session import new_output_dir
 
 #: Ids that a window holds, and those at its start that only give context.
 WINDOW, CONTEXT = 32, 8
-#: Classes of single ids, and classes that the other ids share.
-SINGLE, SHARED = 96, 32
+#: Classes of ids, at most.
+CLASSES = 64
 WIDTH = 16
-_START = SINGLE + SHARED
-_SHAPES = {"embed": (_START + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "hidden": (WIDTH, WIDTH), "out": (WIDTH, _START), "bias": (_START,)}
+#: Rows of weights that are averaged together.
+_BLOCK = 4096
 _LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def initial_weights(class_counts: np.ndarray) -> dict[str, np.ndarray]:
-    rng = np.random.default_rng(11)
-    weights = {k: (rng.normal(size=s) * 0.2).astype(np.float32) for k, s in _SHAPES.items()}
-    weights["bias"] = np.log((class_counts + 1) / (class_counts + 1).sum()).astype(np.float32)
-    weights["out"] *= 0.1
-    return weights
+@dataclass
+class Classes:
+    """Ids by frequency, cut into classes. Weights and windows number ids by their ``rank``; ``first`` has the first rank of each class and the end."""
+
+    rank: np.ndarray
+    first: np.ndarray
+    of: np.ndarray
+    class_share: np.ndarray
+    share: np.ndarray
 
+    def members(self, ranks: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each class of several ids that occurs: its ranks, and places in ``ranks`` that hold one of them."""
+        order = np.argsort(ranks, kind="stable")
+        cuts = np.searchsorted(ranks[order], self.first)
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.first) > 1)).tolist():
+            ids = slice(int(self.first[k]), int(self.first[k + 1]))
+            most = max((1 << 21) // (ids.stop - ids.start), 1)
+            for a in range(cuts[k], cuts[k + 1], most):
+                yield ids, order[a : min(a + most, cuts[k + 1])]
 
-def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([weights[k].ravel() for k in _SHAPES])
 
+def id_classes(counts: np.ndarray) -> Classes:
+    """Classes in which the square roots of the ids' shares add up to about the same: that keeps the work for an average id least."""
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(counts), np.int64)
+    rank[order] = np.arange(len(counts))
+    smooth = counts[order] + 0.1
+    size = np.sqrt(smooth / smooth.sum() + 0.01 / len(counts))
+    _, of = np.unique(((np.cumsum(size) - size / 2) / size.sum() * CLASSES).astype(np.int64), return_inverse=True)
+    sums = np.bincount(of, smooth)
+    return Classes(rank, np.searchsorted(of, np.arange(len(sums) + 1)), of, np.log(sums / sums.sum()).astype(np.float32), np.log(smooth / sums[of]).astype(np.float32))
 
-def _shaped(flat: np.ndarray) -> dict[str, np.ndarray]:
-    cuts = np.cumsum([np.prod(s) for s in _SHAPES.values()])[:-1]
-    return {k: part.reshape(s).astype(np.float32) for (k, s), part in zip(_SHAPES.items(), np.split(flat, cuts), strict=True)}
+
+def initial_weights(classes: Classes) -> dict[str, np.ndarray]:
+    """Weights that predict each id by its share of the corpus. The last row of ``embed`` stands for the start of a text."""
+    rng = np.random.default_rng(11)
+    n, k = len(classes.of), len(classes.class_share)
+    shapes = {"embed": (n + 1, WIDTH), "place": (WINDOW, WIDTH)} | dict.fromkeys(("query", "key", "value", "hidden"), (WIDTH, WIDTH))
+    weights = {name: (rng.normal(size=s) * 0.2).astype(np.float32) for name, s in shapes.items()}
+    return weights | {"class": np.zeros((k, WIDTH), np.float32), "bias": classes.class_share[:, None].copy(), "member": np.zeros((n, WIDTH), np.float32)}
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Log probabilities of the next class at each place of each window, and what the gradient needs."""
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+def _attend(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What each place of each window knows of the ids up to it, last, and before it what the gradient needs."""
+    x = (w["embed"][inputs] + w["place"]).reshape(-1, WIDTH)
+    q, k, v = ((x @ w[name]).reshape(*inputs.shape, WIDTH) for name in ("query", "key", "value"))
+    q *= WIDTH**-0.5
     a = q @ k.transpose(0, 2, 1)
-    a *= np.float32(WIDTH**-0.5)
-    a += _LATER
-    np.exp(a - a.max(2, keepdims=True), out=a)
-    a /= a.sum(2, keepdims=True)
-    y = x + a @ v
-    h = np.tanh(y @ w["hidden"])
-    z = (y + h) @ w["out"] + w["bias"]
-    z -= z.max(2, keepdims=True)
-    z -= np.log(np.exp(z).sum(2, keepdims=True))
-    return z, (x, q, k, v, a, y, h)
-
-
-def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Log probability of each target where it counts, else 0; the same values as ``forward`` gives, with fewer passes over memory."""
-    x = w["embed"][inputs] + w["place"]
-    a = (x @ (w["query"] * np.float32(WIDTH**-0.5))) @ (x @ w["key"]).transpose(0, 2, 1)
     a += _LATER
     a -= a.max(2, keepdims=True)
     np.exp(a, out=a)
-    y = a @ (x @ w["value"])
-    y /= a.sum(2, keepdims=True)
-    y += x
-    y = y[counted]
-    y += np.tanh(y @ w["hidden"])
-    z = y @ w["out"]
-    z += w["bias"]
-    found = np.zeros(targets.shape, np.float32)
-    raw = z[np.arange(len(z)), targets[counted]]
-    top = z.max(1)
-    z -= top[:, None]
+    a /= a.sum(2, keepdims=True)
+    return x, q, k, v, a, x + (a @ v).reshape(-1, WIDTH)
+
+
+def _choose(z: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Log probability of the wanted column of each row; ``z`` becomes the probabilities of all."""
+    z -= z.max(1, keepdims=True)
+    raw = z[np.arange(len(z)), wanted]
     np.exp(z, out=z)
-    found[counted] = raw - top - np.log(z.sum(1))
+    sums = z.sum(1, keepdims=True)
+    z /= sums
+    return raw - np.log(sums[:, 0])
+
+
+def log_probabilities(w: dict[str, np.ndarray], classes: Classes, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Log probability of each target where it counts, else 0."""
+    y = _attend(w, inputs)[-1][counted.ravel()]
+    y += np.tanh(y @ w["hidden"])
+    wanted = targets[counted]
+    some = _choose(y @ w["class"].T + w["bias"][:, 0], classes.of[wanted])
+    for ids, at in classes.members(wanted):
+        some[at] += _choose(y[at] @ w["member"][ids].T + classes.share[ids], wanted[at] - ids.start)
+    found = np.zeros(targets.shape, some.dtype)
+    found[counted] = some
     return found
 
 
-def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss over the counted places and its gradient."""
-    z, (x, q, k, v, a, y, h) = forward(w, inputs)
-    n = max(int(counted.sum()), 1)
-    rows, places = np.indices(targets.shape)
-    loss = -float(z[rows, places, targets][counted].sum()) / n
-    dz = np.exp(z)
-    dz[rows, places, targets] -= 1
-    dz *= (counted / n)[..., None].astype(np.float32)
-    flat = lambda t: t.reshape(-1, t.shape[-1])
-    g = {"out": flat(y + h).T @ flat(dz), "bias": flat(dz).sum(0)}
-    dy = dz @ w["out"].T
-    dh = dy * (1 - h * h)
-    g["hidden"] = flat(y).T @ flat(dh)
-    dy = dy + dh @ w["hidden"].T
-    da, dv = dy @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dy
-    ds = a * (da - (da * a).sum(2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    g |= {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
-    dx = dy + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    g["place"] = dx.sum(0)
-    g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs.ravel(), flat(dx))
-    return loss, g
-
-
-def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, targets, which places count, and the text of each window; every id of every text counts once."""
+def gradient(w: dict[str, np.ndarray], classes: Classes, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> tuple[float, list[tuple]]:
+    """Mean loss over the counted places, and its gradient as (name, rows, gradient of these rows, ids that it rests on)."""
+    x, q, k, v, a, y = _attend(w, inputs)
+    flat = counted.ravel()
+    wanted, n = targets[counted], max(int(flat.sum()), 1)
+    part = y[flat]
+    h = np.tanh(part @ w["hidden"])
+    out = part + h
+
+    def choice(z: np.ndarray, column: np.ndarray) -> tuple[float, np.ndarray]:
+        loss = -float(_choose(z, column).sum()) / n
+        z[np.arange(len(z)), column] -= 1
+        z /= n
+        return loss, z
+
+    loss, dz = choice(out @ w["class"].T + w["bias"][:, 0], classes.of[wanted])
+    found = [("class", slice(None), dz.T @ out, n), ("bias", slice(None), dz.sum(0)[:, None], n)]
+    d = dz @ w["class"]
+    for ids, at in classes.members(wanted):
+        rows = out[at]
+        more, dz = choice(rows @ w["member"][ids].T + classes.share[ids], wanted[at] - ids.start)
+        loss += more
+        d[at] += dz @ w["member"][ids]
+        found.append(("member", ids, dz.T @ rows, len(at)))
+    dh = d * (1 - h * h)
+    found.append(("hidden", slice(None), part.T @ dh, n))
+    dy = np.zeros_like(y)
+    dy[flat] = d + dh @ w["hidden"].T
+    deep = dy.reshape(v.shape)
+    ds = deep @ v.transpose(0, 2, 1)
+    ds -= (ds * a).sum(2, keepdims=True)
+    ds *= a
+    dx = dy
+    for name, g in (("value", a.transpose(0, 2, 1) @ deep), ("query", ds @ k * np.asarray(WIDTH**-0.5, k.dtype)), ("key", ds.transpose(0, 2, 1) @ q)):
+        g = g.reshape(-1, WIDTH)
+        found.append((name, slice(None), x.T @ g, n))
+        dx = dx + g @ w[name].T
+    found.append(("place", slice(None), dx.reshape(v.shape).sum(0), n))
+    order = np.argsort(inputs, axis=None, kind="stable")
+    ids = inputs.ravel()[order]
+    first = np.flatnonzero(np.diff(ids, prepend=-1))
+    return loss, [*found, ("embed", ids[first], np.add.reduceat(dx[order], first), np.diff(first, append=len(ids)))]
+
+
+class Trainer:
+    """A copy of the weights that learns from texts given as ranks; ``seen`` counts for each row of weights the ids that it learnt from."""
+
+    def __init__(self, weights: dict[str, np.ndarray], classes: Classes, seed: int) -> None:
+        self.weights, self.classes, self.rng = {k: v.copy() for k, v in weights.items()}, classes, np.random.default_rng(seed)
+        self.squares = {k: np.full(v.shape, 1e-6 if k not in ("embed", "member") else 1e-8, np.float32) for k, v in weights.items()}
+        self.seen = {k: np.zeros(len(v)) for k, v in weights.items()}
+
+    def learn(self, texts: list[np.ndarray]) -> None:
+        """One pass over all windows of the texts, in mixed order."""
+        inputs, targets, counted, _ = windows(texts, len(self.classes.of))
+        mixed = self.rng.permutation(len(inputs))
+        for k in range(0, len(mixed), 128):
+            some = mixed[k : k + 128]
+            for name, rows, g, n in gradient(self.weights, self.classes, inputs[some], targets[some], counted[some])[1]:
+                squares = self.squares[name][rows] + g * g
+                self.squares[name][rows] = squares
+                self.weights[name][rows] -= np.float32(0.05) * g / np.sqrt(squares)
+                self.seen[name][rows] += n
+
+    def blocks(self) -> Iterator[tuple[str, int, bytes, bytes, bytes]]:
+        """(name, block, rows, times seen, values) of all weights that learnt something."""
+        for name, seen in self.seen.items():
+            rows = np.flatnonzero(seen)
+            for some in np.split(rows, np.flatnonzero(np.diff(rows // _BLOCK)) + 1):
+                if len(some):
+                    yield name, int(some[0] // _BLOCK), some.tobytes(), seen[some].tobytes(), self.weights[name][some].tobytes()
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """Mean of each row of weights over the copies, by how much each copy learnt for it."""
+    rows, seen, values = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("rows", np.int64), ("seen", np.float64), ("values", np.float32)))
+    kept, of = np.unique(rows, return_inverse=True)
+    sums = np.zeros((len(kept), len(values) // len(rows)))
+    np.add.at(sums, of, values.reshape(len(rows), -1) * seen[:, None])
+    sums /= np.bincount(of, seen)[:, None]
+    return pa.table({"name": table.column("name")[:1], "rows": pa.array([kept.tobytes()], pa.binary()), "values": pa.array([sums.astype(np.float32).tobytes()], pa.binary())})
+
+
+def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, targets, which places count, and the text of each window; every id of every text counts once. ``start`` stands before each text."""
     sizes = np.array([len(t) for t in texts])
     step = WINDOW - CONTEXT
     number = np.maximum(-(-(sizes - CONTEXT) // step), 1)
-    joined = np.concatenate([x for t in texts for x in ([_START], t)] + [np.zeros(WINDOW + 1, np.int64)]).astype(np.int64)
+    joined = np.concatenate([x for t in texts for x in ([start], t)] + [np.zeros(WINDOW + 1, np.int64)]).astype(np.int64)
     first = np.cumsum(sizes + 1) - sizes - 1
     text = np.repeat(np.arange(len(texts)), number)
     turn = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
@@ -129,17 +209,6 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return joined[at], np.where(counted, joined[at + 1], 0), counted, text
 
 
-def _classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each id, and the log of its share of the class."""
-    order = np.argsort(-counts, kind="stable")
-    classes = np.zeros(len(counts), np.int64)
-    classes[order[:SINGLE]] = np.arange(len(order[:SINGLE]))
-    rest = counts[order[SINGLE:]] + 0.1
-    classes[order[SINGLE:]] = SINGLE + np.minimum((np.cumsum(rest) - rest) / max(rest.sum(), 1) * SHARED, SHARED - 1).astype(np.int64)
-    smooth = counts + 0.1
-    return classes, np.log(smooth / np.bincount(classes, smooth, _START)[classes])
-
-
 def _word_parts(parts: int):
     """Counts each word over the learning texts and adds up log10(count + 0.1) for each text; key 0 gets the distinct and all counted words."""
 
@@ -246,55 +315,46 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
     id_counts = np.zeros(size + 1)
     totals = stored.where("learn").select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # one row per id of the vocabulary
     id_counts[totals["id"]] = totals["n"]
-    classes, shares = _classes(id_counts)
+    classes = id_classes(id_counts)
+    layout = spark.sparkContext.broadcast(classes)
 
     def some_texts(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """Row of the first text, and ids of texts that together fit in memory many times."""
-        low, texts, held = 0, [], 0
+        """Row of the first text, and ranks of the ids of texts that together fit in memory many times."""
+        rank, low, texts, held = layout.value.rank, 0, [], 0
         for row, x in enumerate(column):
-            texts.append(np.append(np.frombuffer(x.as_buffer(), kind).astype(np.int64), end))
+            texts.append(rank[np.append(np.frombuffer(x.as_buffer(), kind).astype(np.int64), end)])
             held += len(texts[-1])
             if held >= 1 << 17 or row == len(column) - 1:
                 yield low, texts
                 low, texts, held = row + 1, [], 0
 
-    weights = initial_weights(np.bincount(classes, id_counts, _START))
+    weights = initial_weights(classes)
     for turn in range(rounds):
-        start = _flat(weights)
+        start = spark.sparkContext.broadcast(weights)
 
-        def train(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            w, rng, seen = _shaped(start), np.random.default_rng(turn), 0
-            size_of = {k: np.full(v.shape, 1e-6, np.float32) for k, v in w.items()}
+        def train(batches: Iterator[pa.RecordBatch], start: Broadcast = start, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            trainer = Trainer(start.value, layout.value, turn)
             for batch in batches:
                 for _, texts in some_texts(batch.column(0)):
-                    inputs, targets, counted, _ = windows([classes[t] for t in texts])
-                    mixed = rng.permutation(len(inputs))
-                    for k in range(0, len(mixed), 128):
-                        some = mixed[k : k + 128]
-                        _, g = gradient(w, inputs[some], targets[some], counted[some])
-                        for n in w:
-                            size_of[n] += g[n] * g[n]
-                            w[n] -= np.float32(0.05) * g[n] / np.sqrt(size_of[n])
-                    seen += int(counted.sum())
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([(_flat(w) * seen).astype(float).tolist()], pa.list_(pa.float64()))], ["seen", "weights"])
-
-        trained = stored.where("learn").select("ids").mapInArrow(train, "seen double, weights array<double>")
-        summed = trained.select("seen", F.posexplode("weights").alias("k", "v")).groupBy("k").agg((F.sum("v") / F.sum("seen")).alias("v")).toPandas()  # one row per weight
-        if len(summed):
-            flat = np.zeros(len(start))
-            flat[summed["k"]] = summed["v"]
-            weights = _shaped(flat)
+                    trainer.learn(texts)
+            if found := list(trainer.blocks()):
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["name", "block", "rows", "seen", "values"])
+
+        trained = stored.where("learn").select("ids").mapInArrow(train, "name string, block int, rows binary, seen binary, values binary")
+        for name, rows, values in trained.groupBy("name", "block").applyInArrow(_average, "name string, rows binary, values binary").collect():  # a few vectors per id of the vocabulary
+            at = np.frombuffer(rows, np.int64)
+            weights[name][at] = np.frombuffer(values, np.float32).reshape(len(at), -1)
+        start.unpersist()
+    final = spark.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros(len(batch))
             for low, texts in some_texts(batch.column("ids")):
                 row = low + len(texts)
-                inputs, targets, counted, text_of = windows([classes[t] for t in texts])
-                out[low:row] = [shares[t].sum() for t in texts]
+                inputs, targets, counted, text_of = windows(texts, len(layout.value.of))
                 for k in range(0, len(inputs), 64):
-                    found = log_probabilities(weights, *(x[k : k + 64] for x in (inputs, targets, counted)))
+                    found = log_probabilities(final.value, layout.value, *(x[k : k + 64] for x in (inputs, targets, counted)))
                     out[low:row] += np.bincount(text_of[k : k + 64], found.sum(1, dtype=np.float64), row - low)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "learn", "text_key", "n_tokens")), pa.array(out / np.log(10))], ["doc_id", "learn", "text_key", "n_tokens", "score"])
 
