@@ -3,19 +3,22 @@
 Each source's rows form blocks. Block i of a source with weight w out of W is
 released at slot floor((i - 1) * W / w) and due by slot ceil(i * W / w);
 serving the earliest deadline first keeps every source within one block of its
-exact share at any point. The schedule repeats after W slots, so one period is
-worked out from the weights, and each block finds its slot by arithmetic.
+exact share at any point. With the weights as their smallest whole-number ratio,
+the schedule repeats exactly after W slots, so one period is worked out from the
+weights, and each block finds its slot by arithmetic.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from heapq import heappop, heappush
+from math import gcd, lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Weights are rounded to shares of so many slots.
-PERIOD = 1000
+#: Slots that a period may have; the driver works them out.
+MOST_SLOTS = 1_000_000
 
 
 def period_slots(weights: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
@@ -35,15 +38,16 @@ def period_slots(weights: dict[str | None, int]) -> list[tuple[str | None, int,
     return slots
 
 
-def whole_weights(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Positive weights as whole slots of a period: largest remainders, one slot at least."""
-    total = sum(weights.values())
-    exact = {k: v * max(period, len(weights)) / total for k, v in weights.items()}
-    out = {k: max(1, int(v)) for k, v in exact.items()}
-    left = max(period, len(weights)) - sum(out.values())
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))[: max(left, 0)]:
-        out[k] += 1
-    return out
+def whole_weights(weights: dict[str | None, float]) -> dict[str | None, int]:
+    """Positive weights as their smallest whole-number ratio. Each is taken as the simple fraction that it is the nearest float to, if there is one."""
+    simple = {k: Fraction(v).limit_denominator(MOST_SLOTS) for k, v in weights.items()}
+    exact = {k: f if float(f) == v else Fraction(v) for (k, v), f in zip(weights.items(), simple.values(), strict=True)}
+    scale = lcm(*(f.denominator for f in exact.values()))
+    whole = {k: int(f * scale) for k, f in exact.items()}
+    shared = gcd(*whole.values())
+    if sum(whole.values()) // shared > MOST_SLOTS:
+        raise ValueError(f"the whole-number ratio of the weights adds up to more than {MOST_SLOTS}; give rounder weights")
+    return {k: w // shared for k, w in whole.items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source", order_by: str = "doc_id", block_rows: int = 8) -> DataFrame:
@@ -51,7 +55,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     Every row is kept. A column called ``mix_slot`` is replaced. Sources missing
     from ``weights`` get the smallest weight given; without ``weights`` all
-    sources weigh the same. A null source is a source of its own. Once a source
+    sources weigh the same. Weights are kept exactly; a ``ValueError`` tells if their
+    whole-number ratio adds up to more than ``MOST_SLOTS``. A null source is a source of its own. Once a source
     has run out, its slots stay empty. Blocks take a source's rows by ``order_by``, nulls
     first; rows that tie there may fall on either side of a block's edge.
     The list of sources is collected, so it must be one of names, not of rows.
