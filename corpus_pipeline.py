@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabscope.llm.benchmark_overlap import benchmark_hits
 from tabscope.llm.jaccard import similar_documents
-from tabscope.llm.jobs import tokenizer_text
+from tabscope.llm.jobs import SOURCE_WEIGHTS, tokenizer_text
 from tabscope.llm.language import UNDETERMINED, predict_language, train_language_model
 from tabscope.llm.mixing import mix_sources
 from tabscope.llm.token_files import read_token_files, write_token_files
@@ -42,9 +42,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
     return found.where(F.col("n_hit") <= MOST_OVERLAP * F.col("n_words")).withColumn("n_chars", length).select(docs.columns)
 
 
-def mix_in_equal_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Orders the documents so that every source has an equal share at any point, for as long as it lasts."""
-    return mix_sources(docs).orderBy("mix_slot", "doc_id").select(docs.columns)
+def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Orders the documents so that every source has its share by ``SOURCE_WEIGHTS`` at any point, for as long as all last."""
+    return mix_sources(docs, SOURCE_WEIGHTS).orderBy("mix_slot", "doc_id").select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ STAGES = [
     ("languages", keep_known_languages),
     ("near_copies", drop_near_copies),
     ("benchmark_passages", remove_benchmark_passages),
-    ("mixture", mix_in_equal_shares),
+    ("mixture", mix_to_weights),
     ("token_files", write_tokens),
 ]
 

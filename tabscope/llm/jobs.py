@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tabscope.llm import attention_lm, benchmark_overlap, jaccard, language, mixing, repeats, secret_scan, token_files, vector_groups
 
+#: Target weights of the sources in the training mixture; every source that isn't listed weighs 1.
+SOURCE_WEIGHTS = {"src0": 4, "src1": 3, "src2": 2, "src3": 1}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -45,8 +48,8 @@ def document_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_in_mixed_order(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in an order in which every source has an equal share at any point, for as long as it lasts."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).orderBy("mix_slot", "doc_id")
+    """All documents in an order in which every source has its share by ``SOURCE_WEIGHTS`` at any point, for as long as all last."""
+    return mixing.mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS).orderBy("mix_slot", "doc_id")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
