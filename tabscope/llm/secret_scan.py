@@ -2,7 +2,8 @@
 
 Source and configuration syntax is read as (name, value) pairs. A value that is
 itself a known name stands for the literal it was given, so a secret is found
-where it is written even if it reaches its sensitive name through other names.
+where it is written even if it reaches its sensitive name through other names, defined
+before or after their use.
 """
 
 from __future__ import annotations
@@ -50,23 +51,41 @@ def assigned_literals(text: str, least: float = 5.0) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name; ``least`` is the sum of both scores."""
     if not _HINT.search(text):
         return []
+    pairs = list(_PAIR.finditer(text))
+    names = {m[1] for m in pairs}
     given: dict[str, tuple[int, int]] = {}
     found: set[tuple[int, int]] = set()
-    later: list[tuple[str, str]] = []
-    for m in _PAIR.finditer(text):
+    waiting: dict[str, list[tuple[str, tuple[int, int] | None]]] = {}  # by a name without a literal so far: names that refer to it, and what they stood for
+
+    def give(name: str, span: tuple[int, int]) -> None:
+        """From here on the name stands for the literal, and so do those that waited for it."""
+        given[name] = span
+        worth = literal_score(text[slice(*span)])
+        reached = [name]
+        while reached:
+            name = reached.pop()
+            if worth > 0 and (score := name_score(name)) >= 2 and score + worth >= least:
+                found.add(span)
+            for other, before in waiting.pop(name, ()):
+                if given.get(other) == before:
+                    given[other] = span
+                reached.append(other)
+
+    unsure = []
+    for m in pairs:
         name, bare = m[1], m[4]
-        if bare is not None and re.fullmatch(r"[A-Za-z_][A-Za-z_0-9.]*", bare) and (bare in given or not re.search(r"\d", bare)):
-            later.append((name, bare))
+        if bare is not None and re.fullmatch(r"[A-Za-z_][A-Za-z_0-9.]*", bare) and (bare in names or not re.search(r"\d", bare)):
             if bare in given:
-                given[name] = given[bare]
+                give(name, given[bare])
+            else:
+                waiting.setdefault(bare, []).append((name, given.get(name)))
+                if re.search(r"\d", bare):
+                    unsure.append((name, bare, m.span(4)))
         else:
-            given[name] = m.span(2 if m[2] is not None else 3 if m[3] is not None else 4)
-            later.append((name, name))
-        source = later[-1][1]
-        if source in given and (score := name_score(name)) >= 2:
-            a, b = given[source]
-            if score + literal_score(text[a:b]) >= least and literal_score(text[a:b]) > 0:
-                found.add((a, b))
+            give(name, m.span(2 if m[2] is not None else 3 if m[3] is not None else 4))
+    for name, bare, span in unsure:
+        if bare not in given:  # no name of a literal, so one itself
+            give(name, span)
     return sorted(found)
 
 
