@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.llm import attention_lm, benchmark_overlap, jaccard, language, mixing, repeats, secret_scan, token_files, vector_groups
+from tabscope.llm import attention_lm, benchmark_overlap, jaccard, language, mixing, personal_data, repeats, secret_scan, source_divergence, term_search, token_files, vector_groups
 
 #: Target weights of the sources in the training mixture; every source that isn't listed weighs 1.
 SOURCE_WEIGHTS = {"src0": 4, "src1": 3, "src2": 2, "src3": 1}
@@ -64,13 +64,17 @@ def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_groups.near_equal_vectors(_table(spark, folder, "embeddings"))
 
 
+def _places(spans: Column) -> Column:
+    """kind:start:end of each span, joined with commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: how many of each fixed pattern, a digest of their places, and all places found."""
     found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
-    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s["kind"] != "literal")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("secrets")).alias("spans"))
 
 
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +91,22 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 100 bytes that occur earlier in the corpus."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much the fixed patterns find of each kind, a digest of its places, and all places, those that only the tagger found included."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn_finder(docs))
+    base = F.filter("personal", lambda s: s["pattern"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("personal")).alias("spans"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return term_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source departs from the other sources of its language, and which words set it apart."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))

@@ -31,6 +31,8 @@ def byte_class(separators: list[tuple[int, int]]) -> np.ndarray:
 SPACED = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: Words are ASCII letters and digits and everything beyond ASCII.
 ALPHANUMERIC = byte_class([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)])
+#: Words are ASCII letters and everything beyond ASCII.
+LETTERS = byte_class([(0x00, 0x60), (0x7B, 0x7F)])
 
 
 class Words(NamedTuple):
@@ -111,6 +113,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Wo
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def spread(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``rows`` the places from ``first[row]`` to ``first[row + 1]``, all in one array, and the number in ``rows`` that each belongs to."""
+    sizes = first[rows + 1] - first[rows]
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[rows] - ends + sizes, sizes), np.repeat(np.arange(len(rows)), sizes)
+
+
+def word_texts(data: np.ndarray, words: Words, which: np.ndarray) -> pa.Array:
+    """The words numbered ``which``, with A-Z lower-cased."""
+    starts, sizes = words.starts[which], words.ends[which] - words.starts[which]
+    ends = np.cumsum(sizes)
+    place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[place]]))
+
+
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each run of ``size`` words within a text, in order, and the first of each text; shorter texts give one for the whole sequence."""
     h, first = words.hashes, words.first
