@@ -158,7 +158,7 @@ def test_spans_cross_windows():
         w[:] = 0
     weights["input"][:, 48, 3 * tagger.HIDDEN :] = 5  # digits fill the memory, the rest clears it
     weights["input"][:, :48, tagger.HIDDEN : 2 * tagger.HIDDEN] = weights["input"][:, 49:, tagger.HIDDEN : 2 * tagger.HIDDEN] = -9
-    weights["output"][:, 2], weights["bias"][2] = 1, -4
+    weights["output"][:, 1:], weights["bias"][1:] = [0.9, 1], -4
     text = "a" * 130 + "1" * 700 + "b" * 90 + "22" + "c"
     ids = tagger.character_ids(text)
     assert tagger.tagged_spans(weights, [ids, ids[:0]], [ids == 48, ids[:0] == 48]) == [[(0, 130, 830), (0, 920, 922)], []]
