@@ -12,7 +12,15 @@ from tabscope.operators import profile as P
 from tabscope.operators import summaries as S
 from tabscope.operators.columns import choose_targets, id_column_names
 
-FINDING_SCHEMA = "rank int, kind string, subject string, value double, message string"
+#: What a finding of each kind says.
+MESSAGES = {
+    "kpi": "Total %s is %.2f (average %.2f, range %.2f to %.2f).",
+    "missing": "%s is missing in %.2f%% of rows.",
+    "duplicates": "%d rows repeat an earlier row exactly.",
+    "outliers": "%s has %d values outside the 1.5 IQR fences.",
+    "correlation": "%s and %s are strongly correlated (r = %.3f).",
+    "size": "The table has %d rows; every statistic here uses all of them.",
+}
 
 
 def identifiers(df: DataFrame, census: list | None = None) -> set[str]:
@@ -40,29 +48,29 @@ def insights(df: DataFrame, top_k: int = 15, strong_r: float = 0.7, missing_pct:
     kord = F.element_at(F.create_map(*[x for n, i in ords.items() for x in (F.lit(n), F.lit(i))]), F.col("column_name"))
     parts.append(k.select(F.lit(1).alias("__sec"), kord.alias("__pos"), F.lit("kpi").alias("kind"), F.col("column_name").alias("subject"),
                           F.col("total").alias("value"),
-                          F.format_string("Total %s is %.2f (average %.2f, range %.2f to %.2f).", "column_name", "total", "average", "min", "max").alias("message")))
+                          F.format_string(MESSAGES["kpi"], "column_name", "total", "average", "min", "max").alias("message")))
     m = P.missing_by_column(df).where(F.col("missing_pct") >= missing_pct)
     parts.append(m.select(F.lit(2).alias("__sec"), F.col("rank").alias("__pos"), F.lit("missing").alias("kind"), F.col("column_name").alias("subject"),
                           F.col("missing_pct").alias("value"),
-                          F.format_string("%s is missing in %.2f%% of rows.", "column_name", "missing_pct").alias("message")))
+                          F.format_string(MESSAGES["missing"], "column_name", "missing_pct").alias("message")))
     d = P.duplicate_count(df, "t").where(F.col("duplicates") > 0)
     parts.append(d.select(F.lit(3).alias("__sec"), F.lit(1).alias("__pos"), F.lit("duplicates").alias("kind"), F.lit(None).cast("string").alias("subject"),
                           F.col("duplicates").cast("double").alias("value"),
-                          F.format_string("%d rows repeat an earlier row exactly.", "duplicates").alias("message")))
+                          F.format_string(MESSAGES["duplicates"], "duplicates").alias("message")))
     nums = numeric_columns(df)
     if nums:
         o = P.iqr_outlier_counts(df, nums).where((F.col("q3") > F.col("q1")) & (F.col("outliers") > 0))
         parts.append(o.select(F.lit(4).alias("__sec"), F.col("rank").alias("__pos"), F.lit("outliers").alias("kind"), F.col("column_name").alias("subject"),
                               F.col("outliers").cast("double").alias("value"),
-                              F.format_string("%s has %d values outside the 1.5 IQR fences.", "column_name", "outliers").alias("message")))
+                              F.format_string(MESSAGES["outliers"], "column_name", "outliers").alias("message")))
         c = P.top_correlations(df, nums, 5).where(F.col("abs_r") >= strong_r)
         parts.append(c.select(F.lit(5).alias("__sec"), F.col("rank").alias("__pos"), F.lit("correlation").alias("kind"),
                               F.concat_ws(" ~ ", "column_a", "column_b").alias("subject"), F.col("r").alias("value"),
-                              F.format_string("%s and %s are strongly correlated (r = %.3f).", "column_a", "column_b", "r").alias("message")))
+                              F.format_string(MESSAGES["correlation"], "column_a", "column_b", "r").alias("message")))
     n = df.agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > large_rows)
     parts.append(n.select(F.lit(6).alias("__sec"), F.lit(1).alias("__pos"), F.lit("size").alias("kind"), F.lit(None).cast("string").alias("subject"),
                           F.col("rows").cast("double").alias("value"),
-                          F.format_string("The table has %d rows; every statistic here uses all of them.", "rows").alias("message")))
+                          F.format_string(MESSAGES["size"], "rows").alias("message")))
     return _ranked(parts, top_k)
 
 

@@ -12,6 +12,7 @@ from tabscope.functions.columns import (
     kpi_columns, numeric_columns, schema_of, string_columns, type_name,
 )
 from tabscope.functions.stats import corrected_kurtosis, corrected_skewness, half_even, safe_corr
+from tabscope.operators.comoments import comoments
 from tabscope.operators.longform import numeric_long, ordinals, rows_to_long, string_long
 from tabscope.operators.quantiles import exact_quantiles, join_keys
 
@@ -381,28 +382,26 @@ def scaling_advice(df: DataFrame, cols: list[str] | None = None, exact: bool = T
 def pair_comoments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Complete-pair count and centred sums for each (a, b) pair.
 
-    Columns: column_a, column_b, n, mean_a, mean_b, sxx, syy, sxy, r. Each row
-    is expanded into one (pair, x, y) row per pair inside the scan stage and
-    aggregated per pair, so the generated code stays small however many pairs
-    there are, and only one partial row per pair and task is shuffled. Nulls
-    and NaN are dropped pair by pair. Values are taken from the column's middle,
-    so that even a weak correlation with an identifier keeps its digits.
+    Columns: column_a, column_b, n, mean_a, mean_b, sxx, syy, sxy, r. All pairs
+    come from matrix products over blocks of columns, so a row isn't expanded
+    however many pairs there are. Nulls and NaN are dropped pair by pair. Values
+    are taken from the column's middle, so that even a weak correlation with an
+    identifier keeps its digits.
     """
-    middle = middle_values(df, sorted({c for pair in pairs for c in pair}))
-    value = {c: F.nanvl(col(c).cast("double"), F.lit(None).cast("double")) - m for c, m in middle.items()}
-    items = F.array(*[F.struct(F.lit(i).alias("pid"), value[a].alias("x"), value[b].alias("y"), F.lit(middle[a]).alias("mx"),
-                               F.lit(middle[b]).alias("my")) for i, (a, b) in enumerate(pairs)])
-    x, y = F.col("x"), F.col("y")
-    agg = df.select(F.inline(items)).groupBy("pid").agg(
-        F.regr_count(y, x).alias("n"), (F.regr_avgx(y, x) + F.first("mx")).alias("mean_a"),
-        (F.regr_avgy(y, x) + F.first("my")).alias("mean_b"),
-        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
-    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pid int, column_a string, column_b string")
-    long = F.broadcast(names).join(agg, "pid", "left").orderBy("pid").drop("pid")
-    long = long.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    names = list(dict.fromkeys(c for pair in pairs for c in pair))
+    at = {c: i for i, c in enumerate(names)}
+    middle = middle_values(df, names)
+    values = [F.nanvl(col(c).cast("double"), F.lit(None).cast("double")) - middle[c] for c in names]
+    found = comoments(df.select(F.lit("").alias("key"), F.array(*values).alias("values"))).drop("key")
+    wanted = [(i, min(at[x], at[y]), max(at[x], at[y]), at[x] > at[y], x, y, middle[x], middle[y]) for i, (x, y) in enumerate(pairs)]
+    wanted = df.sparkSession.createDataFrame(wanted, "pid int, a int, b int, swapped boolean, column_a string, column_b string, middle_a double, middle_b double")
+    both = wanted.join(found, ["a", "b"], "left").orderBy("pid")
+    pick = lambda one, other: F.when(F.col("swapped"), F.col(other)).otherwise(F.col(one))
     r = F.when(F.col("column_a") == F.col("column_b"), F.when((F.col("sxx") > 0) & (F.col("n") >= 2), F.lit(1.0))) \
         .otherwise(F.when(F.col("n") >= 2, safe_corr(F.col("sxy"), F.col("sxx"), F.col("syy"))))
-    return long.withColumn("r", r)
+    return both.select(
+        "column_a", "column_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), (pick("mean_a", "mean_b") + F.col("middle_a")).alias("mean_a"),
+        (pick("mean_b", "mean_a") + F.col("middle_b")).alias("mean_b"), pick("sxx", "syy").alias("sxx"), pick("syy", "sxx").alias("syy"), "sxy", r.alias("r"))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

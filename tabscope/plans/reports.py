@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscope.operators import findings as FD
+from tabscope.operators.file_findings import file_insights
 from tabscope.plans.tables import table
 from tabscope.session import new_output_dir
+from tabscope.sources.uploads import table_rows
 
 
 def insights(spark: SparkSession, base: str) -> DataFrame:
@@ -17,6 +19,14 @@ def insights(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def upload_insights(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked findings about every uploaded file, each from its own data alone, written as one findings table."""
+    out = new_output_dir(spark, "upload_findings")
+    table_rows(table(spark, base, "uploads")).write.parquet(f"{out}/records")
+    file_insights(spark.read.parquet(f"{out}/records")).write.parquet(f"{out}/findings")
+    return spark.read.parquet(f"{out}/findings")
+
+
 def business_findings(spark: SparkSession, base: str) -> DataFrame:
     """Segment lifts and drivers of churn, KPI ANOVAs on purchases, loan correlations."""
     return FD.business_findings(table(spark, base, "accounts"), "churn", table(spark, base, "purchases"), table(spark, base, "loans"))
