@@ -10,6 +10,7 @@ from tabscope.functions.columns import KPI_WORDS
 from tabscope.functions.stats import half_even, safe_corr
 from tabscope.operators.comoments import comoments
 from tabscope.operators.findings import MESSAGES
+from tabscope.session import shared_dir
 
 _ORDER = ("kpi", "missing", "duplicates", "outliers", "correlation", "size")
 
@@ -46,6 +47,7 @@ def file_insights(rows: DataFrame, top_k: int = 15, strong_r: float = 0.7, missi
     those of ``insights``; equal findings of one kind follow the header's order.
     A file without records or findings gives no rows.
     """
+    shared_dir(rows.sparkSession)
     rows = rows.where("record_no > 0").select("path", "header", "fields")
     columns = file_columns(rows).checkpoint()
     numeric = columns.where("numeric and n > 0")

@@ -34,12 +34,10 @@ def excel_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def auto_scan(spark: SparkSession, base: str) -> DataFrame:
-    """All uploads, each read by its extension, in one wide table, written; unreadable ones are listed beside it."""
-    uploads = table(spark, base, "uploads")
+    """All uploads, each read by its extension, in one wide table, written."""
     out = new_output_dir(spark, "uploads_wide")
-    U.table_rows(uploads).write.parquet(f"{out}/records")
+    U.table_rows(table(spark, base, "uploads")).write.parquet(f"{out}/records")
     U.auto_scan(spark.read.parquet(f"{out}/records")).write.parquet(f"{out}/wide")
-    U.unread_uploads(uploads).write.parquet(f"{out}/unread")
     return spark.read.parquet(f"{out}/wide")
 
 

@@ -1,8 +1,8 @@
 """SQLite and DuckDB database files as Spark tables.
 
-Both readers are Python data sources with one input partition per database
-file, so a folder of shards is read in parallel, one file per task, with no
-row cap unless one is asked for. Each file is opened read-only on the
+Both readers are Python data sources. Each database file is an input partition
+of its own, and a large one is cut into ranges of row numbers, so that many
+tasks read it side by side, with no row cap unless one is asked for. Each file is opened read-only on the
 executor; files must sit on storage every executor can open. Table names are
 quoted as identifiers, never pasted into SQL as text.
 """
@@ -10,7 +10,9 @@ quoted as identifiers, never pasted into SQL as text.
 from __future__ import annotations
 
 import json
+import os
 import sys
+from contextlib import closing
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,29 @@ def column_places(found: list[str], wanted: list[str], path: str) -> list[int |
     return [at.get(name.lower()) for name in wanted]
 
 
+#: Bytes of a database file that one task reads.
+SPLIT_BYTES = 128 << 20
+
+
+def row_ranges(path: str, split_bytes: int, ends) -> list[InputPartition]:
+    """Input partitions (path, first row number, end) that together hold every row once.
+
+    ``ends`` gives the table's first and last row numbers and is asked only for
+    files over ``split_bytes``. Without them, the file is one partition.
+    """
+    parts = -(-os.path.getsize(path) // split_bytes)
+    found = ends(path) if parts > 1 else None
+    if found is None or None in found:
+        return [InputPartition((path, None, None))]
+    first, end = found[0], found[1] + 1
+    cuts = sorted({first + (end - first) * k // parts for k in range(parts + 1)})
+    return [InputPartition((path, a, b)) for a, b in zip(cuts, cuts[1:])]
+
+
+def _in_range(sql: str, row_number: str | None, low: int | None, high: int | None) -> str:
+    return sql if low is None else f"{sql} WHERE {row_number} >= {int(low)} AND {row_number} < {int(high)}"
+
+
 # ---------------------------------------------------------------- SQLite
 
 def _sqlite_type(declared: str) -> str:
@@ -79,22 +104,40 @@ def _sqlite_sql(con, table: str | None, query: str | None, limit: int | None) ->
     return sql
 
 
+def _sqlite_row_number(con, table: str) -> str | None:
+    """The name under which a table's row numbers can be read; None for views, tables without them, and where columns hide all names."""
+    columns = {r[1].lower() for r in con.execute(f"PRAGMA table_info({quote_ident(table)})")}
+    kind = con.execute("SELECT type, wr FROM sqlite_master JOIN (SELECT name AS n, wr FROM pragma_table_list) ON n = name WHERE lower(name) = lower(?) AND type IN ('table', 'view')", [table]).fetchone()
+    if kind != ("table", 0):
+        return None
+    return next((n for n in ("rowid", "_rowid_", "oid") if n not in columns), None)
+
+
 class SqliteReader(DataSourceReader):
     def __init__(self, options, schema):
         self.paths = json.loads(options["paths"])
         self.table = options.get("table")
         self.query = options.get("query")
         self.limit = int(options["limit"]) if options.get("limit") else None
+        self.split_bytes = int(options.get("split_bytes", SPLIT_BYTES))
         self.schema = schema
 
+    def _ends(self, path):
+        with closing(_sqlite_open(path)) as con:
+            name = self.table or _sqlite_first_table(con)
+            number = _sqlite_row_number(con, name) if name else None
+            return con.execute(f"SELECT (SELECT min({number}) FROM {quote_ident(name)}), (SELECT max({number}) FROM {quote_ident(name)})").fetchone() if number else None
+
     def partitions(self):
-        return [InputPartition(p) for p in self.paths]
+        if self.query or self.limit is not None:
+            return [InputPartition((p, None, None)) for p in self.paths]
+        return [part for p in self.paths for part in row_ranges(p, self.split_bytes, self._ends)]
 
     def read(self, partition):
         import pandas as pd
         import pyarrow as pa
 
-        path = partition.value
+        path, low, high = partition.value
         con = _sqlite_open(path)
         arrow = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(),
                  "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}
@@ -102,6 +145,8 @@ class SqliteReader(DataSourceReader):
             sql = _sqlite_sql(con, self.table, self.query, self.limit)
             if sql is None:
                 return
+            if low is not None:
+                sql = _in_range(sql, _sqlite_row_number(con, self.table or _sqlite_first_table(con)), low, high)
             fields = self.schema.fields[:-1]
             names = [f.name for f in self.schema.fields]
             cur = con.execute(sql)
@@ -129,7 +174,7 @@ class SqliteReader(DataSourceReader):
 
 
 class SqliteSource(DataSource):
-    """Options: paths (JSON list), optional table, query and limit."""
+    """Options: paths (JSON list), optional table, query, limit and split_bytes."""
 
     @classmethod
     def name(cls):
@@ -167,10 +212,13 @@ class SqliteSource(DataSource):
 
 
 def sqlite_scan(spark: SparkSession, paths: list[str], table: str | None = None, query: str | None = None,
-                limit: int | None = None) -> DataFrame:
-    """Rows of every SQLite file: a query, else the named table, else the first table by name."""
+                limit: int | None = None, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Rows of every SQLite file: a query, else the named table, else the first table by name.
+
+    A table in a file over ``split_bytes`` is read by several tasks; a query, or a table under a limit, by one for each file.
+    """
     spark.dataSource.register(SqliteSource)
-    r = spark.read.format("tabscope_sqlite").option("paths", json.dumps(list(paths)))
+    r = spark.read.format("tabscope_sqlite").option("paths", json.dumps(list(paths))).option("split_bytes", str(split_bytes))
     if table:
         r = r.option("table", table)
     if query:
@@ -223,27 +271,44 @@ def _arrow_to_spark(t) -> str:
     return "string"
 
 
+def _duck_row_numbers(con, table: str) -> bool:
+    """Whether ``rowid`` gives a table's row numbers: not for views, nor where a column has that name."""
+    stored = con.execute("SELECT count(*) FROM duckdb_tables() WHERE lower(table_name) = lower(?)", [table]).fetchone()[0]
+    hidden = con.execute("SELECT count(*) FROM duckdb_columns() WHERE lower(table_name) = lower(?) AND lower(column_name) = 'rowid'", [table]).fetchone()[0]
+    return stored == 1 and hidden == 0
+
+
 class DuckReader(DataSourceReader):
     def __init__(self, options, schema):
         self.paths = json.loads(options["paths"])
         self.table = options.get("table")
         self.query = options.get("query")
         self.limit = int(options["limit"]) if options.get("limit") else None
+        self.split_bytes = int(options.get("split_bytes", SPLIT_BYTES))
         self.schema = schema
 
+    def _ends(self, path):
+        with closing(_duck_open(path)) as con:
+            name = self.table or _duck_first_table(con)
+            if name is None or not _duck_row_numbers(con, name):
+                return None
+            return con.execute(f"SELECT min(rowid), max(rowid) FROM {quote_ident(name)}").fetchone()
+
     def partitions(self):
-        return [InputPartition(p) for p in self.paths]
+        if self.query or self.limit is not None:
+            return [InputPartition((p, None, None)) for p in self.paths]
+        return [part for p in self.paths for part in row_ranges(p, self.split_bytes, self._ends)]
 
     def read(self, partition):
         import pyarrow as pa
 
-        path = partition.value
+        path, low, high = partition.value
         con = _duck_open(path)
         try:
             sql = _duck_sql(con, self.table, self.query, self.limit)
             if sql is None:
                 return
-            reader = con.execute(sql).to_arrow_reader(65536)
+            reader = con.execute(_in_range(sql, "rowid", low, high)).to_arrow_reader(65536)
             names = [f.name for f in self.schema.fields]
             places = column_places(reader.schema.names, names[:-1], path)
             for batch in reader:
@@ -269,7 +334,7 @@ class DuckReader(DataSourceReader):
 
 
 class DuckSource(DataSource):
-    """Options: paths (JSON list), optional table, query and limit."""
+    """Options: paths (JSON list), optional table, query, limit and split_bytes."""
 
     @classmethod
     def name(cls):
@@ -293,10 +358,13 @@ class DuckSource(DataSource):
 
 
 def duckdb_scan(spark: SparkSession, paths: list[str], table: str | None = None, query: str | None = None,
-                limit: int | None = None) -> DataFrame:
-    """Rows of every DuckDB file, opened read-only; files without tables add no rows."""
+                limit: int | None = None, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Rows of every DuckDB file, opened read-only; files without tables add no rows.
+
+    A table in a file over ``split_bytes`` is read by several tasks; a query, or a table under a limit, by one for each file.
+    """
     spark.dataSource.register(DuckSource)
-    r = spark.read.format("tabscope_duckdb").option("paths", json.dumps(list(paths)))
+    r = spark.read.format("tabscope_duckdb").option("paths", json.dumps(list(paths))).option("split_bytes", str(split_bytes))
     if table:
         r = r.option("table", table)
     if query:

@@ -12,7 +12,7 @@ import zipfile
 import duckdb
 from pyspark.sql import functions as F
 
-from tabscope.sources import databases, feedback, uploads
+from tabscope.sources import databases, feedback, parsers, uploads
 
 
 def _uploads(spark, files):
@@ -113,6 +113,34 @@ def test_excel_first_sheet(spark):
     assert got == {(1, 1): ("city", "Oslo"), (1, 2): ("income", "12.5"), (2, 1): ("city", None), (2, 2): ("income", None)}
 
 
+def test_workbooks_without_cell_references():
+    book = _xlsx('<row><c t="s"><v>0</v></c><c><v>5</v></c></row><row/><row r="4"><c r="B4"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>', ["a"])
+    assert parsers.xlsx_rows(book) == [(1, {1: "a", 2: "5"}), (2, {}), (4, {2: "1", 3: "2"}), (5, {1: "3"})]
+
+
+def test_large_database_files_are_read_in_ranges(spark, tmp_path):
+    """Every row once, whatever the gaps between row numbers; tables without usable row numbers in one piece."""
+    texts = {"plain": "CREATE TABLE t (n BIGINT)", "hidden": "CREATE TABLE t (n BIGINT, rowid BIGINT)", "keyed": "CREATE TABLE t (n BIGINT PRIMARY KEY) WITHOUT ROWID", "all": "CREATE TABLE t (n BIGINT, rowid TEXT, _rowid_ TEXT, oid TEXT)"}
+    for kind, connect, scan in (("sqlite", sqlite3.connect, databases.sqlite_scan), ("duckdb", duckdb.connect, databases.duckdb_scan)):
+        for name, create in texts.items():
+            if kind == "duckdb" and name == "keyed":
+                create = "CREATE TABLE base (n BIGINT); CREATE VIEW t AS SELECT * FROM base"
+            path = str(tmp_path / f"{name}.{kind}")
+            con = connect(path)
+            for sql in create.split(";"):
+                con.execute(sql)
+            con.execute(f"INSERT INTO {'base' if 'VIEW' in create else 't'} (n) WITH RECURSIVE c(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM c WHERE n < 5000) SELECT n FROM c")
+            if "VIEW" not in create:
+                con.execute("DELETE FROM t WHERE n BETWEEN 100 AND 3000")
+            con.commit()
+            con.close()
+            df = scan(spark, [path], table="t", split_bytes=4096)
+            left = [*range(1, 100), *range(3001, 5001)] if "VIEW" not in create else [*range(1, 5001)]
+            assert sorted(r["n"] for r in df.collect()) == left
+            several = name == "plain" or (kind == "sqlite" and name == "hidden")
+            assert (df.rdd.getNumPartitions() > 3) == several, (kind, name)
+
+
 def test_auto_scan_aligns_columns_by_name(spark):
     book = _xlsx('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"><v>3</v></c></row>', ["amount"])
     up = _uploads(spark, [("a.csv", b"name,amount\nAnn,5\n"), ("b.xlsx", book)])

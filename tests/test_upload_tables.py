@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sqlite3
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def test_chosen_table_query_and_first_table(spark):
 
 
 def test_wide_table_keeps_repeated_and_clashing_headers(spark, tmp_path):
-    up = _files(spark, {"a.csv": b"Date,x,x,path\n1,2,3,4\n5,6\n", "b.csv": b"date,x\n7,NA\n1,2,3\n", "c.duckdb": b"?",
+    up = _files(spark, {"a.csv": b"Date,x,x,path\n1,2,3,4\n5,6\n", "b.csv": b"date,x\n7,NA\n1,2,3\n",
                         "d.db": _database("CREATE TABLE t (x REAL)", "INSERT INTO t VALUES (1.5)")})
     U.auto_scan(U.table_rows(up)).write.parquet(str(tmp_path / "wide"))
     got = {(r["path"], r["record_no"]): r.asDict() for r in spark.read.parquet(str(tmp_path / "wide")).collect()}
@@ -77,7 +78,17 @@ def test_wide_table_keeps_repeated_and_clashing_headers(spark, tmp_path):
     assert row("a.csv", 2) == {"Date": "5", "x": "6"}
     assert row("b.csv", 1) == {"date_2": "7"}
     assert row("d.db", 1) == {"x": "1.5"} and len(got) == 4
-    assert [r["path"] for r in U.unread_uploads(up.withColumn("length", F.length("content"))).collect()] == ["c.duckdb"]
+
+
+def test_duckdb_uploads_are_in_the_wide_table(spark, tmp_path):
+    files = {"a.csv": b"x\n1\n", "empty.duckdb": b""}
+    for name, statements in {"b.duckdb": ["CREATE TABLE z (no INT)", 'CREATE TABLE "my ""t" (x DOUBLE, "day" DATE)', """INSERT INTO "my ""t" VALUES (2.5, '2024-01-02'), (NULL, NULL)"""], "C.DuckDB": []}.items():
+        with duckdb.connect(str(tmp_path / name)) as con:
+            for sql in statements:
+                con.execute(sql)
+        files[name] = (tmp_path / name).read_bytes()
+    got = U.auto_scan(U.table_rows(_files(spark, files)))
+    assert sorted(tuple(r[c] for c in ("path", "record_no", "x", "day")) for r in got.collect()) == [("a.csv", 1, "1", None), ("b.duckdb", 1, "2.5", "2024-01-02"), ("b.duckdb", 2, None, None)]
 
 
 @pytest.fixture()
