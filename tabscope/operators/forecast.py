@@ -6,7 +6,8 @@ cycles, fitted by (lightly regularised) least squares. Each series is fitted
 in its own group of a grouped pandas UDF: a series is bounded by its time
 span, while the number of series grows with the data and spreads over tasks.
 The band is cut from the ranked residuals, so it holds the stated share of the
-history even when spikes make residuals heavy-tailed.
+history even when spikes make residuals heavy-tailed. Ahead of the history it
+widens with time, since the trend may change again.
 """
 
 from __future__ import annotations
@@ -41,8 +42,12 @@ def _design(t: np.ndarray, span: float, changepoints: np.ndarray, weekly: int, y
 
 
 def fit_curve(ds: pd.Series, y: np.ndarray, n_changepoints: int = 10, weekly: int = 3, yearly: int = 10,
-              ridge: float = 1e-3) -> Callable[[pd.DatetimeIndex], np.ndarray]:
-    """Fit one series of days in ascending order; the result gives the value of any other day."""
+              ridge: float = 1e-3) -> tuple[Callable[[pd.DatetimeIndex], np.ndarray], np.ndarray, float]:
+    """Fit one series of days in ascending order.
+
+    Returns a function that gives the value of any other day, the changes of the
+    trend's daily slope at the changepoints, and how many of these a day has on average.
+    """
     first = ds.iloc[0]
     t = (ds - first).dt.days.to_numpy(dtype=float)
     span = max(t[-1], 1.0)
@@ -60,7 +65,24 @@ def fit_curve(ds: pd.Series, y: np.ndarray, n_changepoints: int = 10, weekly: in
         since = (days - first).days.to_numpy(dtype=float)
         return _design(since, span, changepoints, *cycles, days.dayofweek.to_numpy(dtype=float)) @ beta * scale + center
 
-    return predict
+    changes = beta[2 : 2 + len(changepoints)] * scale / span
+    return predict, changes, len(changepoints) / max(cp_cut[-1], 1.0)
+
+
+def future_band(resid: np.ndarray, changes: np.ndarray, rate: float, horizon: int, coverage: float, paths: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Distances below and above the curve for each day ahead.
+
+    The trend may go on changing as it did: each path draws days on which the
+    slope changes, and changes of the size seen so far, up or down. Residuals are
+    added to what the paths drift apart. The band never narrows with time.
+    """
+    rng = np.random.default_rng(7)
+    size = np.abs(changes).mean() if len(changes) else 0.0
+    slopes = np.cumsum(np.where(rng.random((paths, horizon)) < rate, rng.laplace(0.0, size, (paths, horizon)), 0.0), axis=1)
+    drift = np.cumsum(slopes, axis=1)
+    near = band(resid, coverage)
+    ends = np.quantile(drift + rng.choice(resid, (paths, horizon)), [(1 - coverage) / 2, (1 + coverage) / 2], axis=0)
+    return np.minimum.accumulate(np.minimum(ends[0], near[0])), np.maximum.accumulate(np.maximum(ends[1], near[1]))
 
 
 def band(resid: np.ndarray, coverage: float) -> tuple[float, float]:
@@ -79,10 +101,12 @@ def _in_order(pdf: pd.DataFrame) -> tuple[pd.Series, np.ndarray]:
 def fit_series(pdf: pd.DataFrame, horizon: int = 30, coverage: float = 0.8) -> pd.DataFrame:
     """Fit one series (columns key, ds, y) and return history plus ``horizon`` future days."""
     ds, y = _in_order(pdf)
-    predict = fit_curve(ds, y)
-    below, above = band(y - predict(pd.DatetimeIndex(ds)), coverage)
+    predict, changes, rate = fit_curve(ds, y)
+    resid = y - predict(pd.DatetimeIndex(ds))
     days = pd.date_range(ds.iloc[0], ds.iloc[-1] + pd.Timedelta(days=horizon), freq="D")
     yhat = predict(days)
+    past = len(days) - horizon
+    below, above = (np.concatenate([np.full(past, near), far]) for near, far in zip(band(resid, coverage), future_band(resid, changes, rate, horizon, coverage)))
     return pd.DataFrame({
         "key": pdf["key"].iloc[0], "ds": days, "yhat": yhat, "yhat_lower": yhat + below, "yhat_upper": yhat + above,
         "is_future": days > ds.iloc[-1],
@@ -93,7 +117,7 @@ def holdout_errors(pdf: pd.DataFrame, held: int) -> pd.DataFrame:
     """Fit all but the last ``held`` days of one series and compare the curve with those days."""
     ds, y = _in_order(pdf)
     past = y[:-held]
-    miss = fit_curve(ds[:-held], past)(pd.DatetimeIndex(ds[-held:])) - y[-held:]
+    miss = fit_curve(ds[:-held], past)[0](pd.DatetimeIndex(ds[-held:])) - y[-held:]
     return pd.DataFrame({
         "key": [pdf["key"].iloc[0]], "test_from": [ds.iloc[-held]], "test_to": [ds.iloc[-1]], "train_days": [len(past)],
         "mae": [np.abs(miss).mean()], "rmse": [np.sqrt((miss ** 2).mean())], "bias": [miss.mean()],

@@ -21,27 +21,41 @@ from pyspark.sql import functions as F
 from tabscope.functions.columns import col, is_string, is_temporal, schema_of
 
 
+#: Characters of a text that a border looks at; longer common starts share a range.
+_BORDER_CHARS = 256
+
+
 def _order_number(df: DataFrame, name: str) -> Column:
-    """The first order column as a double that never reverses its order; text counts by its first six bytes."""
-    dt = schema_of(df)[name]
-    if is_temporal(dt):
+    """A date, time or number as a double that never reverses its order."""
+    if is_temporal(schema_of(df)[name]):
         return F.unix_micros(col(name).cast("timestamp")).cast("double")
-    if is_string(dt):
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(col(name), "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
     return col(name).cast("double")
 
 
+def _text_borders(df: DataFrame, order_by: list[str], key: Column, buckets: int) -> list[str]:
+    """About evenly spaced values of a text key, from a sample picked by hash: some 20 rows for each range reach the driver."""
+    rows = df.where(key.isNotNull())
+    share = min(1.0, 20 * buckets / max(rows.count(), 1))
+    picked = F.pmod(F.xxhash64(*[col(c) for c in order_by]), F.lit(1 << 32)) < int(share * (1 << 32))
+    sample = sorted((r[0] for r in rows.where(picked).select(key).collect()), key=lambda t: t.encode("utf-8", "surrogatepass"))
+    return [sample[len(sample) * i // buckets] for i in range(1, buckets)] if sample else []
+
+
 def with_bucket(df: DataFrame, order_by: list[str], buckets: int = 1024) -> DataFrame:
     """Add ``__b``: ranges of the first order column that hold about equally many rows, in its order.
 
     The borders are approximate quantiles, so outlying keys don't crowd the
-    rest into one range. They are read once and fixed in the plan: a row has
+    rest into one range; those of text are texts, so a common start doesn't either. They are read once and fixed in the plan: a row has
     the same range wherever the plan is run. Only a single value that holds
     many rows makes a large range.
     """
-    key = _order_number(df, order_by[0])
-    cuts = df.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0] or []
-    cuts = sorted(set(cuts))
+    if is_string(schema_of(df)[order_by[0]]):
+        key = F.substring(col(order_by[0]), 1, _BORDER_CHARS)
+        cuts = list(dict.fromkeys(_text_borders(df, order_by, key, buckets)))
+    else:
+        key = _order_number(df, order_by[0])
+        cuts = df.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0] or []
+        cuts = sorted(set(cuts))
     step = max(1, math.isqrt(len(cuts)))
     groups = [cuts[i:i + step] for i in range(0, len(cuts), step)] or [[]]
     # two short searches instead of one long one: first the group of borders, then the place in it

@@ -113,40 +113,41 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")).orderBy("bin")
 
 
-def kde_curve(df: DataFrame, value: str, points: int = 200, bins: int = 30, prebin: int | None = None) -> DataFrame:
+#: Terms of the series behind the density curve.
+_KDE_TERMS = 15
+
+
+def kde_curve(df: DataFrame, value: str, points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max.
 
-    Bandwidth is Scott's rule, sample std x n^(-1/5). Values are first reduced
-    to (value, count) pairs, then each distinct value contributes to every grid
-    point inside one partial aggregate of ``points`` groups: exact, with work
-    proportional to distinct values x points and no large shuffle. For
-    continuous columns with billions of distinct values, ``prebin`` rounds
-    values to that many equal cells between min and max first (a binned
-    estimate whose error is far below the bandwidth for prebin >> points).
+    Bandwidth h is Scott's rule, sample std x n^(-1/5). Values are summed up in
+    cells half a bandwidth wide: the kernel of a value u bandwidths from its
+    cell's middle is a series in u, with Hermite polynomials of the point's
+    distance as coefficients, so a cell needs only the sums of the powers of u.
+    After ``_KDE_TERMS`` terms the rest is below 1e-15 of the kernel's peak for
+    every value (by Cramer's bound on Hermite functions, with u at most 1/4).
+    The grid is then worked out from the cells, not from the values.
     """
     v = _value(df, value)
     vals = df.where(_present(df, value)).select(v.alias("v"))
-    st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    n = st.select("n").scalar()
-    s = st.select("s").scalar()
-    lo = st.select("lo").scalar()
-    hi = st.select("hi").scalar()
-    h = s * F.pow(n.cast("double"), -0.2)
-    if prebin:
-        cell = (hi - lo) / prebin
-        snapped = F.when(cell > 0, lo + (F.floor((F.col("v") - lo) / cell) + 0.5) * cell).otherwise(F.col("v"))
-        vals = vals.select(snapped.alias("v"))
-    vc = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    step = (hi - lo) / (points - 1)
-    grid = vc.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"))
-    x = lo + F.col("point_no") * step
-    z = (x - F.col("v")) / h
-    dens = grid.groupBy("point_no").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
-    norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    out = dens.select(F.col("point_no").cast("int").alias("point_no"), (lo + F.col("point_no") * step).alias("x"),
-                      (F.col("k") * norm).alias("density"))
-    out = out.withColumn("scaled", F.col("density") * n * (hi - lo) / bins)
-    return out.where((n >= 2) & (s > 0)).orderBy("point_no")
+    st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if st["n"] < 2 or not 0 < st["s"] < math.inf:
+        return df.sparkSession.createDataFrame([], "point_no int, x double, density double, scaled double")
+    n, lo, hi, h = st["n"], st["lo"], st["hi"], st["s"] * st["n"] ** -0.2
+    cell = F.floor((F.col("v") - lo) / (h / 2))
+    placed = vals.select(cell.alias("cell"), ((F.col("v") - lo) / h - (cell + 0.5) / 2).alias("u"))
+    sums = placed.groupBy("cell").agg(*[(F.sum(F.pow("u", F.lit(k))) / math.factorial(k)).alias(f"s{k}") for k in range(_KDE_TERMS)])
+
+    grid = sums.select("cell", F.array(*[f"s{k}" for k in range(_KDE_TERMS)]).alias("sums"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"))
+    x = lo + F.col("point_no") * ((hi - lo) / (points - 1))
+    grid = grid.withColumn("z", (x - lo) / h - (F.col("cell") + 0.5) / 2)
+    start = F.struct(F.lit(0.0).alias("last"), F.lit(1.0).alias("hermite"), F.lit(0.0).alias("k"), F.lit(0.0).alias("total"))
+    series = F.aggregate("sums", start, lambda a, s: F.struct(
+        a["hermite"].alias("last"), (F.col("z") * a["hermite"] - a["k"] * a["last"]).alias("hermite"), (a["k"] + 1).alias("k"), (a["total"] + s * a["hermite"]).alias("total")), lambda a: a["total"])
+    near = F.abs("z") < 40  # further away, the kernel is 0 in double precision
+    dens = grid.groupBy("point_no").agg(F.sum(F.when(near, F.exp(-0.5 * F.col("z") * F.col("z")) * series).otherwise(0.0)).alias("k"))
+    density = F.greatest(F.col("k"), F.lit(0.0)) / (n * h * math.sqrt(2.0 * math.pi))
+    return dens.select(F.col("point_no").cast("int").alias("point_no"), x.alias("x"), density.alias("density"), (density * n * (hi - lo) / bins).alias("scaled")).orderBy("point_no")
 
 
 def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.operators import summaries as S
+from tabscope.operators.bootstrap import scatter_band
 from tabscope.functions.columns import numeric_columns
 from tabscope.plans.tables import table
 
@@ -68,6 +69,11 @@ def scatter_fit(spark: SparkSession, base: str) -> DataFrame:
     return S.scatter_fit(table(spark, base, "purchases"), "revenue", "cost")
 
 
+def scatter_fit_band(spark: SparkSession, base: str) -> DataFrame:
+    """95% band around the line of purchase cost on revenue, from resampled purchases."""
+    return scatter_band(table(spark, base, "purchases"), "revenue", "cost")
+
+
 def account_cohort_churn(spark: SparkSession, base: str) -> DataFrame:
     """Churn per signup-month cohort and plan: accounts with a known churn label
     and their churn rate in percent, to see whether newer cohorts churn differently."""

@@ -70,3 +70,13 @@ def test_trend_breaks_matches_single_window(spark, series):
     s = r.select(F.stddev_samp("d")).first()[0]
     want = {x["id"] for x in r.where(F.col("d") > 2 * s).collect()}
     assert got == want and got
+
+
+def test_text_with_a_common_start_spreads_over_ranges(spark):
+    rows = [(f"https://www.example.org/{'é' * (i % 3)}{i * 7919 % 5000:05d}", i) for i in range(5000)] + [(None, 5000), ("", 5001)]
+    df = spark.createDataFrame(rows, "url string, id long").repartition(5)
+    sizes = [r["count"] for r in ordering.with_bucket(df, ["url", "id"], 50).groupBy("__b").count().collect()]
+    assert len(sizes) > 45 and max(sizes) < 300
+    got = {r["id"]: r["__g"] for r in ordering.global_index(df, ["url", "id"], buckets=50).collect()}
+    want = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0].encode(), r[1])) + [(None, 5000)]
+    assert got == {i: k for k, (_, i) in enumerate(want)}

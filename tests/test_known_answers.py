@@ -167,10 +167,6 @@ def test_sketch_options_stay_close(spark, sf001):
     approx = {r["column_name"]: r["distinct_with_null"] for r in profile.column_roles(p, exact=False).collect()}
     for c in exact:
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c] + 1
-    loans = table(spark, sf001, "loans")
-    a = [r["density"] for r in summaries.kde_curve(loans, "interest_rate").collect()]
-    b = [r["density"] for r in summaries.kde_curve(loans, "interest_rate", prebin=100000).collect()]
-    assert max(abs(x - y) for x, y in zip(a, b)) <= 1e-4 * max(a)
 
 
 @pytest.mark.parametrize("max_bracket", [None, 5])
