@@ -156,7 +156,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     # The leader has the fewest rarer n-grams before the shared one: of near copies, the one closest to all others.
     leaders = prefixes.groupBy("rank").agg(F.min(F.struct("at", "key", "n")).alias("lead"), F.count("*").alias("members")).where("members > 1")
-    first = prefixes.join(leaders, "rank").where("key != lead.key").where(possible("n", "at", "lead.n", "lead.at")).select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
+    first = prefixes.join(leaders, "rank").where("key != lead.key").where(possible("n", "at", "lead.n", "lead.at")).select(F.least("lead.key", "key").alias("a"), F.greatest("lead.key", "key").alias("b")).distinct().checkpoint()
     groups = connected_components(linked(first)).checkpoint()
 
     placed = prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -7,7 +7,6 @@ Document frequencies are counted over all labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,15 +21,15 @@ from tabscope.llm.frames import schema_with
 FEATURES = 1 << 16
 #: Returned for texts that are null or hold no letter.
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _CHARS = 1 << 21
 
 
 @dataclass
 class LanguageModel:
-    """Labels, a weight per feature and label with the inverse document frequency multiplied in, and a bias per label; both divided by the temperature."""
+    """Labels, the inverse document frequency of each feature, a weight per feature and label, and a bias per label; the last two divided by the temperature."""
 
     labels: list[str]
+    idf: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
@@ -51,6 +50,11 @@ def _pieces(text: str) -> Iterator[np.ndarray]:
         yield _grams(text[k : k + _CHARS])
 
 
+def _unit(x: np.ndarray) -> np.ndarray:
+    """Scaled to length 1, so that long and short texts weigh the same."""
+    return x / np.sqrt((x * x).sum())
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found, seen, texts = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, bool), 0
     for batch in batches:
@@ -116,7 +120,7 @@ def train_language_model(docs: DataFrame, sample_per_label: int = 800, passes: i
     sums = docs.select("text").mapInArrow(_document_frequencies, "texts long, found array<long>")
     totals = sums.select("texts", F.posexplode("found").alias("feature", "n")).groupBy("feature").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).toPandas()
     if not len(totals) or not totals["texts"].max():
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0, np.float32))
+        return LanguageModel([], np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32), np.zeros(0, np.float32))
     idf = np.zeros(FEATURES)
     idf[totals["feature"]] = np.log((1 + totals["texts"]) / (1 + totals["n"])) + 1
 
@@ -129,7 +133,7 @@ def train_language_model(docs: DataFrame, sample_per_label: int = 800, passes: i
     rows = []
     for lang, features, counts in zip(sample["lang"], sample["features"], sample["counts"], strict=True):
         at, c = np.frombuffer(features, np.uint16).astype(np.int64), np.frombuffer(counts, np.float32)
-        rows.append((at, c / c.sum() * idf[at], labels.index(lang)))
+        rows.append((at, _unit(c * idf[at]), labels.index(lang)))
     held = rows[::5] if len(rows) >= 50 else []
     weights, bias = _ftrl([r for k, r in enumerate(rows) if k % 5] if held else rows, len(labels), passes, alpha, beta, l1, l2)
     heat = 1.0
@@ -143,7 +147,7 @@ def train_language_model(docs: DataFrame, sample_per_label: int = 800, passes: i
             return float(np.mean(top + np.log(np.exp(s - top[:, None]).sum(axis=1)) - s[np.arange(len(s)), truth]))
 
         heat = min(np.geomspace(0.05, 5, 80), key=loss)
-    return LanguageModel(labels, (weights * idf[:, None] / heat).astype(np.float32), (bias / heat).astype(np.float32))
+    return LanguageModel(labels, idf.astype(np.float32), (weights / heat).astype(np.float32), (bias / heat).astype(np.float32))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -161,15 +165,13 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             names, scores = [], []
             for value in batch.column(column):
                 value = value.as_py()
-                if value is None or not model.labels or not _LETTER.search(value):
+                if value is None or not model.labels or not any(map(str.isalpha, value)):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                total, grams = np.zeros(len(model.labels)), 0
-                for g in _pieces(value):
-                    total += np.bincount(g, minlength=FEATURES).astype(np.float32) @ model.weights if len(g) > FEATURES else model.weights[g].sum(axis=0, dtype=np.float64)
-                    grams += len(g)
-                p = total / grams + model.bias
+                counts = sum(np.bincount(g, minlength=FEATURES) for g in _pieces(value))
+                at = np.flatnonzero(counts)
+                p = _unit(counts[at] * model.idf[at]) @ model.weights[at] + model.bias
                 p = np.exp(p - p.max())
                 best = int(p.argmax())
                 names.append(model.labels[best])

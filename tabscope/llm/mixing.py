@@ -38,6 +38,10 @@ def period_slots(weights: dict[str | None, int]) -> list[tuple[str | None, int,
     return slots
 
 
+#: Parts that a source's rows are numbered in.
+BUCKETS = 1024
+
+
 def whole_weights(weights: dict[str | None, float]) -> dict[str | None, int]:
     """Positive weights as their smallest whole-number ratio. Each is taken as the simple fraction that it is the nearest float to, if there is one."""
     simple = {k: Fraction(v).limit_denominator(MOST_SLOTS) for k, v in weights.items()}
@@ -57,8 +61,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     from ``weights`` get the smallest weight given; without ``weights`` all
     sources weigh the same. Weights are kept exactly; a ``ValueError`` tells if their
     whole-number ratio adds up to more than ``MOST_SLOTS``. A null source is a source of its own. Once a source
-    has run out, its slots stay empty. Blocks take a source's rows by ``order_by``, nulls
-    first; rows that tie there may fall on either side of a block's edge.
+    has run out, its slots stay empty. Blocks take a source's rows in an order that follows
+    from ``order_by`` alone, by hash and then by value, so the same rows give the same blocks
+    whatever the session's settings; rows that tie there may fall on either side of a block's edge.
     The list of sources is collected, so it must be one of names, not of rows.
     """
     spark = docs.sparkSession
@@ -73,8 +78,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     slots = spark.createDataFrame(list(turns.items()), "_name string, _turns array<long>").select(key("_name").alias("_source"), "_turns")  # one row per source
 
     # Rows are numbered in two steps, so that no source needs a task of its own: within hash buckets, then by the buckets' sizes.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.withColumn("_source", key(source)).withColumn("_bucket", F.pmod(F.xxhash64(order_by), F.lit(buckets)))
+    keyed = docs.withColumn("_source", key(source)).withColumn("_bucket", F.pmod(F.xxhash64(order_by), F.lit(BUCKETS)))
     sizes = keyed.groupBy("_source", "_bucket").agg(F.count("*").alias("_rows"))
     before = F.sum("_rows").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("_rows")
     sizes = sizes.select("_source", "_bucket", before.alias("_before"))

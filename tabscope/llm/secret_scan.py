@@ -26,7 +26,7 @@ PATTERNS = {
 #: Words in a name that make its value sensitive, and how much.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3, "credentials": 3, "private": 1, "access": 1, "auth": 1, "key": 1}
 #: Values that stand for a secret without being one.
-PLACEHOLDERS = re.compile(r"(?i)change_?me|example|placeholder|your[_-]|x{4,}|\*{3,}|<.*>|\$\{.*\}|none|null|true|false")
+PLACEHOLDERS = re.compile(r"(?i)change_?me|example|placeholder|your[_-]|x{4,}|\*{3,}|<[^<>]*>|\$\{[^{}]*\}|none|null|true|false")
 
 _HINT = re.compile(r"(?i)passw|pwd|secret|token|key|credential|auth")
 _PAIR = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,80}+)["']?[ \t]*(?::=|=>|[:=])[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9_$+/.=-]+))""")

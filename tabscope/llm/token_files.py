@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabscope.llm.words import text_groups
+from tabscope.llm.words import SPACED, find_words, text_groups
 from tabscope.session import new_output_dir
 
 #: Ids in a block, at most, unless one document has more.
@@ -93,17 +93,26 @@ class WordEncoder:
         ends = np.cumsum(lengths)
         return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + lengths, lengths)], lengths
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids of each text, the same as the tokenizer gives for it."""
+    def encode(self, data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """Ids of each text between the offsets ``at`` in ``data``, the same as the tokenizer gives for it. Each distinct word is looked up once."""
         if len(self.places) > _REMEMBERED:
             self.forget()
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if new := {w for words in split for w in words if w not in self.places}:
+        whole = data.tobytes()
+        if b"<|" in whole:  # the case of special tokens counts
+            texts = [whole[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+            split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+            first = np.cumsum([0, *map(len, split)])
+            distinct = list({w for words in split for w in words})
+            number = {w: k for k, w in enumerate(distinct)}
+            of = np.fromiter((number[w] for words in split for w in words), np.int64, first[-1])
+        else:
+            words, whole = find_words(data, at, SPACED), whole.lower()
+            _, one, of = np.unique(words.hashes, return_index=True, return_inverse=True)
+            distinct, first = [whole[a:b] for a, b in zip(words.starts[one].tolist(), words.ends[one].tolist(), strict=True)], words.first
+        if new := {w for w in distinct if w not in self.places}:
             self._learn(new)
-        get = self.places.__getitem__
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        ids, lengths = self._gather(np.fromiter((get(w) for words in split for w in words), np.int64, counts.sum()))
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        ids, lengths = self._gather(np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[of])
+        ends = np.concatenate([[0], np.cumsum(lengths)])[first]
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
@@ -214,8 +223,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, order_by: list[Colum
         encoder = _encoder(source.value)
         for batch in batches:
             for low, high, data, at in text_groups(batch.column("text")):
-                whole = data.tobytes()
-                found = encoder.encode([whole[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
+                found = encoder.encode(data, at)
                 ids = pa.array([np.concatenate([x.astype(kind), end]).tobytes() for x in found], pa.binary())
                 yield pa.RecordBatch.from_arrays([*(c.slice(low, high - low) for c in batch.columns[:2]), ids], ["key", "place", "ids"])
 
@@ -240,7 +248,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, order_by: list[Colum
     key_type = pa.list_(_arrow_type(ids, "key"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, keys, held = TaskContext.get().partitionId(), 0, [], []
+        part, before, size, keys, held = TaskContext.get().partitionId(), 0, 0, [], []
 
         def block() -> pa.RecordBatch:
             sizes, found = [len(x) for x in held], np.concatenate(held)
@@ -253,10 +261,11 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, order_by: list[Colum
         for batch in batches:
             for k, x in zip(batch.column("key").to_pylist(), batch.column("ids"), strict=True):
                 x = np.frombuffer(x.as_buffer(), kind)
-                if held and sum(map(len, held)) + len(x) > BLOCK_IDS:
+                if held and size + len(x) > BLOCK_IDS:
                     yield block()
-                    before += sum(map(len, held))
+                    before, size = before + size, 0
                     keys, held = [], []
+                size += len(x)
                 keys.append(k)
                 held.append(x)
         if held:
