@@ -15,19 +15,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscope.llm.token_files import _encoder
-from tabscope.llm.words import SPACED, find_words, mix, text_groups
-from tabscope.session import new_output_dir
+from tabscope.llm.token_files import _encoder, forget_encoder
+from tabscope.llm.words import SPACED, Words, find_words, text_groups
+from tabscope.session import new_output_dir, shared_dir
 
 #: Ids that a window holds, and those at its start that only give context.
 WINDOW, CONTEXT = 32, 8
 #: Classes of ids, at most.
 CLASSES = 64
 WIDTH = 16
+#: Words whose counts every task gets; the counts of all others are joined.
+COMMON_WORDS = 1 << 18
 #: Rows of weights that are averaged together.
 _BLOCK = 4096
 _LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -209,41 +211,47 @@ def windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray
     return joined[at], np.where(counted, joined[at + 1], 0), counted, text
 
 
-def _word_parts(parts: int):
-    """Counts each word over the learning texts and adds up log10(count + 0.1) for each text; key 0 gets the distinct and all counted words."""
-
-    def reduce(table: pa.Table) -> pa.Table:
-        keys, words, times = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("keys", np.int64), ("words", np.uint64), ("times", np.uint32)))
-        order = np.argsort(words)
-        keys, words, times = keys[order], words[order], times[order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-        count = np.add.reduceat(np.where(keys & 1, times, 0), first)
-        sizes = np.diff(first, append=len(words))
-        each = np.repeat(np.log10(count + 0.1), sizes) * times
-        texts, of = np.unique(keys, return_inverse=True)
-        sums, known = np.bincount(of, each), np.bincount(of, np.repeat(count > 0, sizes) * times)
-        texts, sums, known = np.append(texts, 0), np.append(sums, float((count > 0).sum())), np.append(known, count.sum()).astype(np.int64)
-        part = (texts.view(np.uint64) >> np.uint64(8)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        cuts = [*np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1)).tolist(), len(order)]
-        spans = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return pa.table({"part": pa.array([int(part[s[0]]) for s in spans], pa.int32()), **{n: pa.array([x[s].tobytes() for s in spans], pa.binary()) for n, x in (("keys", texts), ("sums", sums), ("known", known))}})
-
-    return reduce
-
-
-def _text_sums(table: pa.Table) -> pa.Table:
-    keys, sums, known = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("keys", np.int64), ("sums", np.float64), ("known", np.int64)))
-    texts, of = np.unique(keys, return_inverse=True)
-    return pa.table({"text_key": texts, "log_sum": np.bincount(of, sums), "n_known": np.bincount(of, known).astype(np.int64)})
-
-
-def _text_keys(data: np.ndarray, offsets: np.ndarray, ids: list[str], learn: np.ndarray) -> np.ndarray:
-    """A key for each (id, text), odd for learning texts. Rows that repeat both share it."""
-    import hashlib
-
-    keys = [int.from_bytes(hashlib.blake2b(data[a:b].tobytes(), digest_size=8, key=i.encode()[:64]).digest(), "little") for i, a, b in zip(ids, offsets[:-1], offsets[1:], strict=True)]
-    return ((np.array(keys, np.uint64) & np.uint64(0xFFFFFFFFFFFFFFFE)) | learn.astype(np.uint64)).view(np.int64)
+def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``COMMON_WORDS`` most frequent words in order, and log10(count + 0.1) of each."""
+    found = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).orderBy("word").toPandas()
+    return found["word"].to_numpy(np.int64), np.log10(found["n"].to_numpy(np.float64) + 0.1)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text) rows to (word, n), summed up over many texts at a time."""
+    forget_encoder()
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        words, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        distinct, of = np.unique(words, return_inverse=True)
+        return distinct, np.bincount(of, n, len(distinct)).astype(np.int64)
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        for _, _, data, at in text_groups(batch.column(0)):
+            held.append(np.unique(find_words(data, at, SPACED).hashes.view(np.int64), return_counts=True))
+            if len(held) == 32:
+                held = [merged(held)]
+            if len(held[0][0]) > 1 << 19:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], ["word", "n"])
+                held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], ["word", "n"])
+
+
+def _base_parts(found: Words, common: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
+    """For each text: the sum of the common words' logarithms, how many they are, and the other words with their counts."""
+    texts, words = len(found.first) - 1, found.hashes.view(np.int64)
+    text = np.repeat(np.arange(texts), np.diff(found.first))
+    place = np.searchsorted(common[0], words)
+    place[place == len(common[0])] = 0
+    known = common[0][place] == words if len(common[0]) else np.zeros(len(words), bool)
+    order = np.lexsort((words[~known], text[~known]))
+    rare, of = words[~known][order], text[~known][order]
+    new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(rare, prepend=rare[:1]) != 0))
+    offsets = pa.array(np.searchsorted(of[new], np.arange(texts + 1)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, pa.array(x, pa.int64())) for x in (rare[new], np.diff(new, append=len(rare))))
+    return [pa.array(np.bincount(text[known], common[1][place[known]], texts), pa.float64()), pa.array(np.bincount(text[known], minlength=texts)), *lists]
 
 
 def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text", rounds: int = 3) -> DataFrame:
@@ -256,49 +264,32 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
     Each round trains on every id of every learning text, in the windows that scoring uses. With nothing to learn from, all weights stay as they began.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
     source = spark.sparkContext.broadcast(tokenizer_json)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("name"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
+    words = rows.where("learn").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    common = spark.sparkContext.broadcast(_common_words(words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(source.value)
+        encoder, row = _encoder(source.value), TaskContext.get().partitionId() << 40
         for batch in batches:
             for low, high, data, at in text_groups(batch.column("text")):
                 part = batch.slice(low, high - low)
-                whole = data.tobytes()
-                ids = encoder.encode([whole[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
-                n = np.diff(find_words(data, at, SPACED).first) + 1
-                keys = _text_keys(data, at, part.column("name").to_pylist(), part.column("learn").to_numpy(zero_copy_only=False))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learn"), pa.array(keys), pa.array(n, pa.int64()), pa.array([x.astype(np.uint16 if len(encoder.ends) < 65536 else np.uint32).tobytes() for x in ids], pa.binary())], ["doc_id", "learn", "text_key", "n_tokens", "ids"])
-
-    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = []
-            for low, high, data, at in text_groups(batch.column("text")):
-                part = batch.slice(low, high - low)
-                keys = _text_keys(data, at, part.column("name").to_pylist(), part.column("learn").to_numpy(zero_copy_only=False))
+                ids = [x.astype(np.uint16 if len(encoder.ends) < 65536 else np.uint32).tobytes() for x in encoder.encode(data, at)]
                 found = find_words(data, at, SPACED)
-                for key, a, b in zip(keys.tolist(), found.first[:-1], found.first[1:], strict=True):
-                    words, times = np.unique(found.hashes[a:b], return_counts=True)
-                    held.append((np.full(len(words), key, np.int64), words, times.astype(np.uint32)))
-            keys, words, times = (np.concatenate(x) for x in zip(*held, strict=True)) if held else (np.zeros(0, t) for t in (np.int64, np.uint64, np.uint32))
-            part = (mix(words) % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            cuts = [*np.flatnonzero(np.diff(part[order], prepend=-1)).tolist(), len(order)]
-            spans = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([int(part[s[0]]) for s in spans], pa.int32()), *(pa.array([x[s].tobytes() for s in spans], pa.binary()) for x in (keys, words, times))], ["part", "keys", "words", "times"])
+                columns = [part.column("doc_id"), part.column("learn"), pa.array(np.arange(row, row + len(part))), pa.array(np.diff(found.first) + 1), pa.array(ids, pa.binary()), *_base_parts(found, common.value)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "row", "n_tokens", "ids", "log_sum", "n_known", "rare", "times"])
+                row += len(part)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, learn boolean, text_key long, n_tokens long, ids binary"
+    schema = f"doc_id {id_type}, learn boolean, row long, n_tokens long, ids binary, log_sum double, n_known long, rare array<long>, times array<long>"
     folder = new_output_dir(spark, "model_ids")
     rows.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(folder)
     stored = spark.read.schema(schema).parquet(folder)
 
-    packed = rows.select("learn", "name", "text").mapInArrow(word_counts, "part int, keys binary, words binary, times binary")
-    sums = packed.groupBy("part").applyInArrow(_word_parts(parts), "part int, keys binary, sums binary, known binary").groupBy("part").applyInArrow(_text_sums, "text_key long, log_sum double, n_known long").checkpoint()
-    distinct, counted = (sums.where("text_key = 0").select("log_sum", "n_known").first() or (0.0, 0))
+    counted, distinct = words.agg(F.sum("n"), F.count("*")).first()
     ends = stored.where("learn").count()
-    total, vocabulary = counted + ends, int(distinct) + (ends > 0)
+    total, vocabulary = (counted or 0) + ends, distinct + (ends > 0)
 
     size = int(max(_encoder(tokenizer_json).ends.shape[0], 1))
     kind, end = (np.uint16 if size < 65536 else np.uint32), size
@@ -333,6 +324,7 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
         start = spark.sparkContext.broadcast(weights)
 
         def train(batches: Iterator[pa.RecordBatch], start: Broadcast = start, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            forget_encoder()
             trainer = Trainer(start.value, layout.value, turn)
             for batch in batches:
                 for _, texts in some_texts(batch.column(0)):
@@ -347,7 +339,10 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
         start.unpersist()
     final = spark.sparkContext.broadcast(weights)
 
+    given = ["doc_id", "learn", "row", "n_tokens", "log_sum", "n_known"]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         for batch in batches:
             out = np.zeros(len(batch))
             for low, texts in some_texts(batch.column("ids")):
@@ -356,10 +351,12 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer_json: str, doc_id:
                 for k in range(0, len(inputs), 64):
                     found = log_probabilities(final.value, layout.value, *(x[k : k + 64] for x in (inputs, targets, counted)))
                     out[low:row] += np.bincount(text_of[k : k + 64], found.sum(1, dtype=np.float64), row - low)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "learn", "text_key", "n_tokens")), pa.array(out / np.log(10))], ["doc_id", "learn", "text_key", "n_tokens", "score"])
-
-    scored = stored.mapInArrow(score, f"doc_id {id_type}, learn boolean, text_key long, n_tokens long, score double")
-    copies = stored.groupBy("text_key").agg(F.count("*").alias("copies"))
-    sums = sums.where("text_key != 0").join(copies, "text_key").select("text_key", (F.col("log_sum") / F.col("copies")).alias("log_sum"), (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"))
-    base = F.coalesce("log_sum", F.lit(0.0)) + float(np.log10(ends + 0.1)) - F.col("n_tokens") * float(np.log10(total + 0.1 * (vocabulary + 1)))
-    return scored.join(sums, "text_key", "left").select("doc_id", "learn", "n_tokens", (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+            yield pa.RecordBatch.from_arrays([*map(batch.column, given), pa.array(out / np.log(10))], [*given, "score"])
+
+    scored = stored.select(*given, "ids").mapInArrow(score, f"doc_id {id_type}, learn boolean, row long, n_tokens long, log_sum double, n_known long, score double")
+    rare = stored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), "w.times").join(words, "word", "left")
+    rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) * F.col("times")).alias("rare_sum"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"))
+    log_sum = F.col("log_sum") + F.coalesce("rare_sum", F.lit(0.0))
+    base = log_sum + float(np.log10(ends + 0.1)) - F.col("n_tokens") * float(np.log10(total + 0.1 * (vocabulary + 1)))
+    known = F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)
+    return scored.join(rare, "row", "left").select("doc_id", "learn", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

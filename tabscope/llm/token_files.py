@@ -126,6 +126,11 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[0]
 
 
+def forget_encoder() -> None:
+    """Free the memory of the worker's encoder, for tasks that encode nothing."""
+    _encoders.clear()
+
+
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
     """Lengths of an optimal prefix code with no code over ``limit`` bits (package-merge); 0 for ids that don't occur."""
     used = np.flatnonzero(counts)
