@@ -109,7 +109,10 @@ def exact_split(df: DataFrame, key_cols: list[str], strata: str | None = None, t
     found in two levels: counts per (stratum, hash bucket) give each bucket's
     offset, and rows are ranked only within their bucket. Buckets are uniform
     in the hash, so no task receives more than about 1/buckets of a stratum.
+    With ``strata``, rows of a single class are refused.
     """
+    if strata and df.select(strata).distinct().count() == 1:
+        raise ValueError(f"a split by {strata} needs at least two classes, but there is only one")
     h = F.xxhash64(F.lit(seed), *[col(c) for c in key_cols])
     shift = 64 - int(math.log2(buckets))
     s = col(strata) if strata else F.lit(0)

@@ -103,17 +103,18 @@ def positive_probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def classification_metrics(df: DataFrame, actual: str, predicted: str, places: int = 4) -> DataFrame:
+def classification_metrics(df: DataFrame, actual: str, predicted: str, places: int = 4, classes: tuple[str, ...] = ("0", "1")) -> DataFrame:
     """Per-class precision, recall, F1 and support, plus accuracy, macro and weighted averages.
 
-    Only the confusion counts (classes x classes rows) are aggregated further.
+    All ``classes`` have a row, also those that never occur. A null prediction is a miss, not a class. Only the confusion counts (classes x classes rows) are aggregated further.
     """
     base = df.where(col(actual).isNotNull()).select(col(actual).cast("string").alias("a"), col(predicted).cast("string").alias("p"))
     conf = base.groupBy("a", "p").agg(F.count(F.lit(1)).alias("n"))
     sup = conf.groupBy(F.col("a").alias("label")).agg(F.sum("n").alias("support"))
-    pred = conf.groupBy(F.col("p").alias("label")).agg(F.sum("n").alias("predicted"))
+    pred = conf.where("p is not null").groupBy(F.col("p").alias("label")).agg(F.sum("n").alias("predicted"))
     tp = conf.where(F.col("a") == F.col("p")).select(F.col("a").alias("label"), F.col("n").alias("tp"))
-    per = sup.join(pred, "label", "full").join(tp, "label", "left").fillna(0, ["support", "predicted", "tp"])
+    named = df.sparkSession.createDataFrame([(c,) for c in classes], "label string")
+    per = sup.join(pred, "label", "full").join(named, "label", "full").join(tp, "label", "left").fillna(0, ["support", "predicted", "tp"])
     prec = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     rec = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
     per = per.select("label", prec.alias("precision"), rec.alias("recall"), "support", "tp")

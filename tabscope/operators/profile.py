@@ -35,12 +35,17 @@ def _census_value(name: str, dt: T.DataType) -> F.Column:
     return c.cast("string")
 
 
+def _census_present(name: str, dt: T.DataType) -> F.Column:
+    """A column that is null where the value is missing."""
+    return col(name) if isinstance(dt, (T.MapType, T.VariantType)) else clean(name, dt)
+
+
 def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> DataFrame:
     """One row per column: name, ordinal, type, rows, non-null, missing, distinct non-null.
 
-    NaN counts as missing. Columns are unpivoted into (column, value) rows in
-    the scan stage; counts are a partial aggregate per column, and exact
-    distinct counts first collapse each (column, value) pair map-side, so only
+    NaN counts as missing. Without ``distinct``, all counts are one wide
+    aggregate. Else columns are unpivoted into (column, value) rows in the scan
+    stage; counts are a partial aggregate per column, and exact distinct counts first collapse each (column, value) pair map-side, so only
     distinct pairs are shuffled. With ``exact=False`` distinct counts come
     from a HyperLogLog++ sketch per column (1% relative error) and nothing but
     the sketches is shuffled.
@@ -48,7 +53,7 @@ def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> Da
     fs = fields(df)
     items = F.array(*[
         F.struct(F.lit(i).alias("ordinal"), _census_value(name, dt).alias("value"),
-                 col(name).isNotNull().alias("present") if isinstance(dt, (T.MapType, T.VariantType)) else clean(name, dt).isNotNull().alias("present"))
+                 _census_present(name, dt).isNotNull().alias("present"))
         for i, name, dt in fs
     ])
     long = df.select(F.inline(items))
@@ -61,8 +66,9 @@ def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> Da
             F.sum("__n").alias("rows"), F.sum(F.when(F.col("present"), F.col("__n")).otherwise(0)).alias("non_null"),
             F.count("value").alias("distinct_non_null"))
     else:
-        per = long.groupBy("ordinal").agg(F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("non_null")).withColumn(
-            "distinct_non_null", F.lit(None).cast("bigint"))
+        found = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(_census_present(name, dt)).alias(f"n{i}") for i, name, dt in fs])
+        counts = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.col("rows"), F.col(f"n{i}").alias("non_null")) for i, _, _ in fs])
+        per = found.select(F.inline(counts)).withColumn("distinct_non_null", F.lit(None).cast("bigint"))
     meta = df.sparkSession.createDataFrame([(i, name, type_name(dt)) for i, name, dt in fs], "ordinal int, column_name string, data_type string")
     j = F.broadcast(meta).join(per, "ordinal", "left")
     return j.select(

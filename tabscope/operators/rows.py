@@ -39,7 +39,7 @@ def sample_rows(df: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
 
 _LEADING = re.compile(r"^\s*(--[^\n]*\n\s*|/\*.*?\*/\s*)*", re.S)
 _LIMIT = re.compile(r"\blimit\s+(\d+|all)\s*(offset\s+\d+\s*)?$", re.I)
-_COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
+_COMMENT_OR_LITERAL = re.compile(r"(--[^\n]*|/\*.*?\*/)|'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.|\"\")*\"|`(?:[^`]|``)*`", re.S)
 
 
 def sql_select(df: DataFrame, statement: str, name: str = "df", limit: int = 200) -> DataFrame:
@@ -54,14 +54,16 @@ def sql_select(df: DataFrame, statement: str, name: str = "df", limit: int = 200
     head = _LEADING.sub("", body).lower()
     if not (head.startswith("select") or head.startswith("with")):
         raise ValueError("only a single SELECT statement is accepted")
-    if ";" in _strip_literals(body):
+    plain = _without_text(body)
+    if ";" in plain:
         raise ValueError("only a single SELECT statement is accepted")
     df.createOrReplaceTempView(name)
     out = df.sparkSession.sql(f"SELECT * FROM ({body}\n) AS q")
-    if not _LIMIT.search(_COMMENT.sub(" ", _strip_literals(body))):
+    if not _LIMIT.search(plain.rstrip()):
         out = out.limit(limit)
     return out
 
 
-def _strip_literals(sql: str) -> str:
-    return re.sub(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`(?:[^`]|``)*`", "''", sql)
+def _without_text(sql: str) -> str:
+    """The statement with comments as spaces and literals as empty ones, found in one pass, so that neither hides in the other."""
+    return _COMMENT_OR_LITERAL.sub(lambda m: " " if m[1] else "''", sql)

@@ -10,7 +10,7 @@ from tabscope.plans.tables import table
 from tabscope.session import new_output_dir
 from tabscope.sources import feedback as FB
 from tabscope.sources import uploads as U
-from tabscope.sources.typed import read_files, typed_tables
+from tabscope.sources.typed import header_changes, read_files, typed_tables
 from tabscope.streaming.jobs import append_stream, table_stream
 
 
@@ -66,6 +66,14 @@ def typed_folder(spark: SparkSession, path: str) -> DataFrame:
     return summary
 
 
+def upload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How the header of each recurring upload changed since the one before it in its feed."""
+    uploads = table(spark, base, "recurring_uploads")
+    out = new_output_dir(spark, "recurring_records")
+    U.table_rows(uploads).write.parquet(out)
+    return header_changes(spark.read.parquet(out), uploads)
+
+
 def upload_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One profile row per CSV upload, written."""
     uploads = table(spark, base, "uploads")
