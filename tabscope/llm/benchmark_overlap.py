@@ -7,6 +7,7 @@ reaches the window length, the words are part of a benchmark passage.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tabscope.llm.frames import schema_with
 from tabscope.llm.words import ALPHANUMERIC, find_words, text_groups
+from tabscope.session import new_output_dir
 
-#: Characters of benchmark text in one automaton. A larger benchmark gets more automata, and each document passes through all.
+#: Characters of benchmark text in one automaton. A larger benchmark gets more automata, one for each pass over the documents.
 ITEM_CHARS = 4_000_000
 
 
@@ -158,16 +160,22 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def _automata(benchmark: DataFrame, item_id: str, text: str, window: int) -> list[PassageAutomaton]:
-    """One automaton for each bounded share of the items."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null")
-    shares = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARS + 1)
-    share = F.pmod(F.xxhash64("text"), F.lit(shares))
-    built = (build_automaton([tuple(r) for r in items.where(share == k).collect()], window) for k in range(shares))
-    return [a for a in built if a]
+def _write_automata(benchmark: DataFrame, item_id: str, text: str, window: int, item_chars: int) -> DataFrame:
+    """An automaton for each bounded share of the items, built by a task of its own and written to the shared folder: share, automaton."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null").distinct()
+    shares = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // item_chars + 1)
 
+    def build(rows: pa.Table) -> pa.Table:
+        made = build_automaton([(r["item"], r["text"]) for r in rows.to_pylist()], window)
+        return pa.table({"share": rows["share"][: 1 if made else 0].cast(pa.int64()), "automaton": pa.array([pickle.dumps(made)] if made else [], pa.binary())})
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, remove: bool = False) -> DataFrame:
+    path = new_output_dir(benchmark.sparkSession, "benchmark_automata")
+    dealt = items.withColumn("share", F.pmod(F.xxhash64("item", "text"), F.lit(shares)))
+    dealt.groupBy("share").applyInArrow(build, "share long, automaton binary").write.parquet(path)
+    return benchmark.sparkSession.read.parquet(path)
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, remove: bool = False, item_chars: int = ITEM_CHARS) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside a passage), ``items`` (ids as sorted strings) and ``spans`` (byte offsets of the passages).
 
     Columns of these names are replaced. A-Z is lower-cased; words are runs of
@@ -176,14 +184,31 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     texts have no words. Repeated items count once; an item without an id is
     found but not listed. With ``remove`` the text comes back without its
     passages; a text without hits stays as it is, null included.
+
+    A benchmark of more than ``item_chars`` characters is searched share by
+    share. Each share takes a pass over the documents, written in between, so
+    that a task only ever holds one automaton.
     """
-    automata = _automata(benchmark, item_id, item_text, window)
-    docs = docs.drop("n_words", "n_hit", "items", "spans")
-    schema = schema_with(docs, "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
-    column = docs.columns.index(text)
+    spark = docs.sparkSession
+    stored = _write_automata(benchmark, item_id, item_text, window, item_chars)
+    shares = sorted(r.share for r in stored.select("share").collect())
+    found = docs.drop("n_words", "n_hit", "items", "spans")
+    for k in shares[:-1]:
+        path = new_output_dir(spark, "benchmark_hits")
+        _pass(found, text, stored.where(F.col("share") == k).first().automaton).write.parquet(path)
+        found = spark.read.parquet(path)
+    return _pass(found, text, stored.where(F.col("share") == shares[-1]).first().automaton if shares else None, last=True, remove=remove)
+
+
+def _pass(docs: DataFrame, text: str, automaton: bytes | None, last: bool = False, remove: bool = False) -> DataFrame:
+    """Adds one automaton's hits to those of earlier passes. ``spans`` counts in words up to the last pass, which turns it into bytes."""
+    own = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "spans")]
+    schema = schema_with(docs.select(own), "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
+    column, earlier = own.index(text), len(own) < len(docs.columns)
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = pickle.loads(automaton) if automaton else None
         for batch in batches:
             texts = batch.column(column)
             n_words, n_hit, items, spans, cleaned = [], [], [], [], {}
@@ -191,7 +216,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
                 words = find_words(data, offsets, ALPHANUMERIC)
                 hit: dict[int, list] = defaultdict(list)
                 found: dict[int, set] = defaultdict(set)
-                for a in automata:
+                if earlier:
+                    for row, (ids, runs) in enumerate(zip(*(batch.column(len(own) + c).slice(low, high - low).to_pylist() for c in (2, 3)), strict=True)):
+                        if runs:
+                            found[row] |= set(ids)
+                            hit[row] += [(int(words.first[row]) + r["start"], int(words.first[row]) + r["end"]) for r in runs]
+                if a:
                     at = np.searchsorted(a.vocabulary, words.hashes)
                     at[at == len(a.vocabulary)] = 0
                     for row, start, end in _runs(a.vocabulary[at] == words.hashes, words.first, a.least):
@@ -203,13 +233,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
                     runs = _merged(hit[row]) if row in hit else []
                     n_hit.append(sum(y - x for x, y in runs))
                     items.append(sorted(found[row]) if runs else [])
-                    cuts = [(int(words.starts[x] - offsets[row]), int(words.ends[y - 1] - offsets[row])) for x, y in runs]
+                    if last:
+                        cuts = [(int(words.starts[x] - offsets[row]), int(words.ends[y - 1] - offsets[row])) for x, y in runs]
+                    else:
+                        cuts = [(int(x - words.first[row]), int(y - words.first[row])) for x, y in runs]
                     spans.append([{"start": x, "end": y} for x, y in cuts])
                     if remove and cuts:
                         whole = data[offsets[row] : offsets[row + 1]].tobytes()
                         edges = [0, *(e for cut in cuts for e in cut), len(whole)]
                         cleaned[low + row] = b"".join(whole[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)).decode()
-            columns = list(batch.columns)
+            columns = list(batch.columns)[: len(own)]
             if cleaned:
                 columns[column] = pa.array([cleaned.get(k, t) if k in cleaned else t.as_py() for k, t in enumerate(texts)], texts.type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(spans, span_type)], schema.names)
