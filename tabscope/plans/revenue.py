@@ -112,6 +112,32 @@ def churn_purchase_drivers(spark: SparkSession, base: str) -> DataFrame:
     return I.numeric_drivers(spark.read.parquet(f"{out}/accounts"), "churn", HABITS)
 
 
+def retention(rows: DataFrame, who: str, time: str, value: str) -> DataFrame:
+    """For everyone who first appears in the same month, how many return in each later month and what ``value`` they add up to.
+
+    Rows are summed per person and month first, so one with many rows is no
+    burden. Months without anyone are kept, up to the last month of all rows.
+    """
+    month = F.trunc(time, "month").alias("month")
+    own = rows.groupBy(who, month).agg(F.sum(F.nanvl(value, F.lit(None).cast("double"))).alias("value"))
+    own = own.withColumn("cohort", F.min("month").over(Window.partitionBy(who)))
+    cells = own.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("value").alias("value"))
+    # from here on there is one row per pair of months
+    cells = cells.withColumn("last", F.max("month").over(Window.partitionBy(F.lit(0))))
+    cohorts = cells.groupBy("cohort").agg(F.max("last").alias("last"), F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "value")))).alias("found"))
+    months = cohorts.select("cohort", "found", F.posexplode(F.expr("sequence(cohort, last, interval 1 month)")).alias("month_no", "month"))
+    months = months.select("cohort", "month_no", F.col("found")[F.col("cohort")]["active"].alias("accounts"),
+                           F.coalesce(F.col("found")[F.col("month")]["active"], F.lit(0)).alias("active"), F.coalesce(F.col("found")[F.col("month")]["value"], F.lit(0.0)).alias("value"))
+    return months.select("cohort", "month_no", "accounts", "active", (100 * F.col("active") / F.col("accounts")).alias("retention_pct"), "value")
+
+
+def purchase_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many accounts still buy in each month after their first purchase, and the revenue they bring."""
+    needed = table(spark, base, "purchases").select("txn_id", "ingested_at", "account_id", "purchased_at", "revenue")
+    cur = latest_per_key(needed, ["txn_id"], "ingested_at").where("account_id is not null and purchased_at is not null")
+    return retention(cur, "account_id", "purchased_at", "revenue").withColumnRenamed("value", "revenue")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CURRENT = "(SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) = 1)"
@@ -155,3 +181,14 @@ CLEAN_PURCHASES_SQL = (
     "CASE WHEN isnan(discount_pct) THEN NULL WHEN discount_pct > 1 THEN discount_pct / 100 ELSE discount_pct END AS discount "
     f"FROM {_CURRENT}"
 )
+
+PURCHASE_RETENTION_SQL = (
+    f"WITH cur AS (SELECT account_id, date_trunc('month', purchased_at) AS month, {_REVENUE} AS v FROM {_CURRENT} "
+    "WHERE account_id IS NOT NULL AND purchased_at IS NOT NULL), "
+    "a AS (SELECT account_id, min(month) AS cohort FROM cur GROUP BY 1), "
+    "c AS (SELECT cohort, count(*) AS accounts FROM a GROUP BY 1), "
+    "g AS (SELECT cohort, accounts, unnest(generate_series(cohort::TIMESTAMP, (SELECT max(month) FROM cur)::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM c), "
+    "s AS (SELECT cohort, month, count(DISTINCT account_id) AS active, sum(v) AS revenue FROM cur JOIN a USING (account_id) GROUP BY 1, 2) "
+    "SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, g.month) AS INTEGER) AS month_no, accounts, coalesce(active, 0) AS active, "
+    "100 * coalesce(active, 0) / accounts AS retention_pct, coalesce(revenue, 0) AS revenue FROM g LEFT JOIN s USING (cohort, month)"
+)

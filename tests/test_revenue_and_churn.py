@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabscope.operators.drift import monthly_drift
 from tabscope.operators.forecast import forecast, forecast_accuracy
 from tabscope.plans import inference, revenue, series, streams
 from tabscope.plans.tables import table
@@ -25,6 +26,8 @@ CASES = [
     (revenue.churn_purchase_drivers, revenue.CHURN_PURCHASE_DRIVERS_SQL, ["feature", "n_1", "n_0", "mean_1", "mean_0"]),
     (revenue.clean_purchases, revenue.CLEAN_PURCHASES_SQL,
      ["txn_id", "account_id", "purchased_at", *revenue.LABELS, "revenue", "cost", "discount"]),
+    (revenue.purchase_retention, revenue.PURCHASE_RETENTION_SQL, None),
+    (series.monthly_data_drift, series.MONTHLY_DATA_DRIFT_SQL, None),
     (streams.live_daily_revenue, streams.LIVE_DAILY_REVENUE_SQL, None),
     (inference.churn_lift_by_plan_and_segment, inference.COMBINATION_LIFT_SQL, ["plan", "segment", "rows", "rate_pct", "lift_pts"]),
 ]
@@ -60,6 +63,27 @@ def test_later_levels_and_empty_months(spark):
     assert got == {("2024-02-01", "web"): -10.0, ("2024-02-01", None): -1.0, ("2024-03-01", "web"): 4.0}
 
 
+def test_retention_keeps_months_without_purchases(spark):
+    rows = spark.createDataFrame([(1, "2024-01-05", 10.0), (1, "2024-01-06", None), (2, "2024-01-09", 1.0), (2, "2024-04-02", float("nan")), (3, "2024-04-02", 4.0)],
+                                 "who long, day string, v double").withColumn("day", F.to_date("day"))
+    got = sorted((str(r["cohort"]), *r[1:]) for r in revenue.retention(rows, "who", "day", "v").collect())
+    assert got == [("2024-01-01", 0, 2, 2, 100.0, 11.0), ("2024-01-01", 1, 2, 0, 0.0, 0.0), ("2024-01-01", 2, 2, 0, 0.0, 0.0),
+                   ("2024-01-01", 3, 2, 1, 50.0, 0.0), ("2024-04-01", 0, 1, 1, 100.0, 4.0)]
+
+
+def test_drift_between_months_with_rows(spark):
+    inf = float("inf")
+    rows = [("2024-01-05", -inf, "a"), ("2024-01-06", -2.5, "a"), ("2024-01-07", 0.0, "b"), ("2024-01-08", 1e300, None),
+            ("2024-03-01", -2.5, "A"), ("2024-03-01", -0.0, "b"), ("2024-03-02", float("nan"), None), ("2024-04-01", None, "b")]
+    df = spark.createDataFrame(rows, "day string, v double, t string").withColumn("day", F.to_date("day"))
+    got = {(str(r["month"]), r["column_name"]): tuple(r)[2:] for r in monthly_drift(df, "day", ["v", "t"]).collect()}
+    assert got[("2024-03-01", "v")] == pytest.approx((3, 4, 100 / 3, 0.0, 0.25))
+    assert got[("2024-03-01", "t")] == pytest.approx((3, 4, 100 / 3, 25.0, 2 / 3))
+    assert got[("2024-04-01", "v")] == (1, 3, 100.0, pytest.approx(100 / 3), None)
+    assert got[("2024-04-01", "t")] == pytest.approx((1, 3, 0.0, 100 / 3, 0.5))
+    assert len(got) == 4
+
+
 def test_forecast_accuracy_figures(spark, folder):
     rows = series.forecast_accuracy(spark, folder).collect()
     assert rows
