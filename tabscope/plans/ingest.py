@@ -10,6 +10,7 @@ from tabscope.plans.tables import table
 from tabscope.session import new_output_dir
 from tabscope.sources import feedback as FB
 from tabscope.sources import uploads as U
+from tabscope.sources.feeds import mark_resent
 from tabscope.sources.typed import header_changes, read_files, typed_tables
 from tabscope.streaming.jobs import append_stream, table_stream
 
@@ -74,6 +75,21 @@ def upload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
     return header_changes(spark.read.parquet(out), uploads)
 
 
+def recurring_upload_merge(spark: SparkSession, base: str) -> DataFrame:
+    """How many records each recurring upload adds to its feed, and how many an earlier upload had delivered.
+
+    Writes all records with their values by column name; the combined table of
+    new ones is the part with ``resent=false``.
+    """
+    uploads = table(spark, base, "recurring_uploads")
+    out = new_output_dir(spark, "recurring_merge")
+    U.table_rows(uploads).write.parquet(f"{out}/read")
+    mark_resent(spark.read.parquet(f"{out}/read"), uploads).write.partitionBy("resent").parquet(f"{out}/combined")
+    records = spark.read.schema("path string, resent boolean").parquet(f"{out}/combined")
+    counts = records.groupBy("path").agg(F.count("*").alias("records"), F.count_if("resent").alias("resent_records"), F.count_if(~F.col("resent")).alias("new_records"))
+    return uploads.select("path", "feed_id").join(counts, "path", "left").fillna(0, ["records", "resent_records", "new_records"])
+
+
 def upload_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One profile row per CSV upload, written."""
     uploads = table(spark, base, "uploads")
