@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscope.llm.frames import schema_with
+from tabscope.llm.token_files import forget_encoder
 from tabscope.llm.words import ALPHANUMERIC, find_words, text_groups
 from tabscope.session import new_output_dir
 
@@ -246,5 +247,6 @@ def _pass(docs: DataFrame, text: str, automaton: bytes | None, last: bool = Fals
             if cleaned:
                 columns[column] = pa.array([cleaned.get(k, t) if k in cleaned else t.as_py() for k, t in enumerate(texts)], texts.type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(spans, span_type)], schema.names)
+        forget_encoder()
 
     return docs.mapInArrow(scan, schema)

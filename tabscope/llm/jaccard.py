@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabscope.llm.components import connected_components
 from tabscope.llm.frames import PACKED, packed_rows, unpacked
+from tabscope.llm.token_files import forget_encoder
 from tabscope.llm.words import SPACED, find_words, mix, shingle_hashes, text_groups
 from tabscope.session import shared_dir
 
@@ -95,6 +96,7 @@ def _verified(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     ok = 100 * both >= percent * (int(n_a + n_b) - both)
                 keep.append(ok)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        forget_encoder()
 
     return check
 
@@ -135,6 +137,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 if sum(len(x[1]) for x in held) > _BUFFER:
                     yield from flush()
         yield from flush()
+        forget_encoder()
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     known = texts.mapInArrow(sizes, f"doc_id {id_type}, key long, n long").checkpoint()

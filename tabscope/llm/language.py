@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.llm.frames import schema_with
+from tabscope.llm.token_files import forget_encoder
 
 #: n-grams of 1 to 3 characters are hashed to so many features.
 FEATURES = 1 << 16
@@ -56,6 +57,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_encoder()
     found, seen, texts = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, bool), 0
     for batch in batches:
         for text in batch.column(0).to_pylist():
@@ -177,5 +179,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                 names.append(model.labels[best])
                 scores.append(float(p[best] / p.sum()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], schema.names)
+        forget_encoder()
 
     return docs.mapInArrow(predict, schema)

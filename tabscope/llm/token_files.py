@@ -127,8 +127,9 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def forget_encoder() -> None:
-    """Free the memory of the worker's encoder, for tasks that encode nothing."""
+    """Free the memory of the worker's encoder and of Arrow data no longer in use, for tasks that encode nothing."""
     _encoders.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
