@@ -59,39 +59,49 @@ def tally_stream(stream: DataFrame, table_root: str, checkpoint: str, available_
     return w.start()
 
 
-DAILY_TOTALS = "day date, rows bigint, total double"
+DAILY_TOTALS = "day date, rows bigint, valued bigint, total double"
 
 
 def daily_total_stream(stream: DataFrame, root: str, key: str, order_col: str, time: str, value: str, available_now: bool = True):
     """Start a query keeping rows and the sum of ``value`` per day of ``time``, over the latest version of each key.
 
-    Each micro-batch upserts its versions into a current table of just these
-    columns, sums that table per day, and upserts the sums. So a correction
-    takes its former version out of the day where that stood, and a repeated
-    or replayed batch changes nothing. A day left without rows stays with 0
-    rows, which ``read_daily_totals`` leaves out.
+    Spark's state store holds the versions of each key with the time of the
+    micro-batch that brought them. A micro-batch gets the versions of just the
+    keys that it touched: where the latest one is new, the former one is taken out of its
+    day and the new one is added to its own. So its work follows its own rows,
+    not the history, and a repeated or replayed batch changes nothing. A day
+    left without rows stays with 0 rows, which ``read_daily_totals`` leaves out.
+
+    The clock must not go back between micro-batches. For tables whose keys
+    exceed the executors' memory, choose Spark's RocksDB state store.
     """
-    rows = stream.select(key, order_col, time, F.nanvl(value, F.lit(None).cast("double")).alias(value))
-    schema = rows.schema
+    version = F.struct(
+        F.col(order_col).alias("order"), F.current_timestamp().alias("arrived"), F.to_date(time).alias("day"),
+        F.nanvl(value, F.lit(None).cast("double")).alias("value"))
+    versions = stream.select(F.col(key).alias("key"), version.alias("version")).groupBy("key").agg(F.collect_set("version").alias("versions"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upsert(spark, f"{root}/current", batch_id, batch, [key], order_col)
-        now = read_current(spark, f"{root}/current", schema, [key], order_col).where(F.col(time).isNotNull()).groupBy(
-            F.to_date(time).alias("day")).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(value), F.lit(0.0)).alias("total"))
-        before = read_current(spark, f"{root}/days", DAILY_TOTALS, ["day"], upto=batch_id - 1).select("day")
-        totals = now.join(before, "day", "full").select(
-            "day", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("total", F.lit(0.0)).alias("total"))
-        upsert(spark, f"{root}/days", batch_id, totals, ["day"])
-
-    w = rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
+        seen = batch.withColumn("arrived", F.array_max(F.transform("versions", lambda v: v["arrived"])))
+        latest = seen.select(F.array_max("versions").alias("new"), F.array_max(F.expr("filter(versions, v -> v.arrived < arrived)")).alias("old"))
+        moved = latest.where("not (new.day <=> old.day and new.value <=> old.value)").selectExpr(
+            "inline(array(struct(1L as sign, new.day as day, new.value as value), struct(-1L as sign, old.day as day, old.value as value)))")
+        change = moved.where("day is not null").groupBy("day").agg(
+            F.sum("sign").alias("more_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("sign")).otherwise(0)).alias("more_valued"),
+            F.coalesce(F.sum(F.col("sign") * F.col("value")), F.lit(0.0)).alias("more_total"))
+        before = read_current(spark, f"{root}/days", DAILY_TOTALS, ["day"], upto=batch_id - 1)
+        sums = change.join(before, "day", "left").select(
+            "day", *[(F.coalesce(c, F.lit(0)) + F.col(f"more_{c}")).alias(c) for c in ("rows", "valued", "total")])
+        upsert(spark, f"{root}/days", batch_id, sums.withColumn("total", F.when(F.col("valued") > 0, F.col("total")).otherwise(0.0)), ["day"])
+
+    w = versions.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
 def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """The totals that ``daily_total_stream`` keeps under ``root``: day, rows, total."""
-    return read_current(spark, f"{root}/days", DAILY_TOTALS, ["day"]).where(F.col("rows") > 0)
+    return read_current(spark, f"{root}/days", DAILY_TOTALS, ["day"]).where(F.col("rows") > 0).drop("valued")
 
 
 def append_stream(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from tabscope.operators.clean import latest_per_key
 from tabscope.plans.tables import table
 from tabscope.sources.feedback import feedback_tally
 from tabscope.streaming.current_table import committed_batches, committed_snapshots, read_current
-from tabscope.streaming.jobs import append_stream, table_stream, tally_stream, upsert_stream
+from tabscope.streaming.jobs import append_stream, daily_total_stream, read_daily_totals, table_stream, tally_stream, upsert_stream
 
 
 def _write_parts(df, folder, name, cuts, order_col):
@@ -118,3 +119,26 @@ def test_streams_read_tables_of_part_files_and_no_neighbours(spark, sf001):
     assert got.count() == want.count() > 0 and got.exceptAll(want.select(got.columns)).count() == 0
     tally, _ = feedback_tally(table(spark, sf001, "feedback_log"))
     assert sorted(map(tuple, feedback_stream_tally(spark, base).select(tally.columns).collect())) == sorted(map(tuple, tally.collect()))
+
+
+def test_daily_totals_follow_corrections_between_days(spark):
+    incoming, out = tempfile.mkdtemp(prefix="tabscope-in-"), tempfile.mkdtemp(prefix="tabscope-out-")
+    os.makedirs(f"{incoming}/sales.parquet")
+    schema = "id long, sent int, at timestamp_ntz, amount double"
+    day = lambda d: datetime.datetime(2024, 1, d, 12)
+    batches = [
+        [(1, 1, day(1), 10.0), (2, 1, day(1), 5.0), (3, 1, day(2), 7.0), (4, 1, None, 3.0), (5, 1, day(3), 1e17)],
+        [(1, 2, day(2), 11.0), (2, 1, day(1), 5.0), (3, 1, day(2), 7.0), (5, 2, day(3), float("nan"))],  # 1 moves, 2 and 3 come again
+        [(2, 0, day(4), 99.0), (4, 2, day(4), 4.0), (6, 1, day(4), None)],  # an older version of 2 comes late
+        [(2, 3, None, 5.0), (1, 3, day(2), 12.0), (1, 4, day(2), 13.0)],  # the first day is left without rows
+    ]
+    want = [
+        {1: (2, 15.0), 2: (1, 7.0), 3: (1, 1e17)},
+        {1: (1, 5.0), 2: (2, 18.0), 3: (1, 0.0)},
+        {1: (1, 5.0), 2: (2, 18.0), 3: (1, 0.0), 4: (2, 4.0)},
+        {2: (2, 20.0), 3: (1, 0.0), 4: (2, 4.0)},
+    ]
+    for i, (rows, totals) in enumerate(zip(batches, want, strict=True)):
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{incoming}/sales.parquet/part-{i}.parquet")
+        daily_total_stream(table_stream(spark, incoming, "sales", max_files=1), out, "id", "sent", "at", "amount").awaitTermination()
+        assert {r["day"].day: (r["rows"], r["total"]) for r in read_daily_totals(spark, out).collect()} == totals
