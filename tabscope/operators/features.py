@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabscope.functions.columns import clean, col, fields, is_numeric, is_string, schema_of
 from tabscope.operators.joins import join_small
 from tabscope.operators.longform import numeric_long, string_long
+from tabscope.operators.ordering import with_rank
 from tabscope.operators.profile import column_stats
 
 
@@ -86,7 +87,7 @@ def encode_target(df: DataFrame, key: str, target: str) -> DataFrame:
     if is_numeric(dt):
         return base.select(col(key), col(target), col(target).cast("double").alias("label"), F.lit("regression").alias("task"))
     levels = base.select(col(target).alias("__lv")).distinct()
-    codes = levels.select("__lv", (F.row_number().over(Window.orderBy("__lv")) - 1).cast("int").alias("label"))
+    codes = with_rank(levels, [F.col("__lv")]).select("__lv", (F.col("rank") - 1).alias("label"))
     return base.join(codes, col(target) == F.col("__lv")).select(
         col(key), col(target), "label", F.lit("classification").alias("task"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import col, is_string, is_temporal, schema_of
+from tabscope.session import shared_dir
 
 
 #: Characters of a text that a border looks at; longer common starts share a range.
@@ -80,6 +81,24 @@ def global_index(df: DataFrame, order_by: list[str], name: str = "__g", buckets:
         name, (F.col("__o") + F.col("__r") - 1).cast("bigint")).drop("__o", "__r")
 
 
+def with_rank(df: DataFrame, order_by: list[Column], name: str = "rank") -> DataFrame:
+    """Add the place of each row in the given order, from 1.
+
+    Rows are sorted in ranges over all order columns, so a common first value
+    doesn't crowd one task; only the ranges' sizes, a row each, are summed up in one place.
+    The sorted rows are written to the shared folder, so that a lost executor can't
+    change their places.
+    """
+    shared_dir(df.sparkSession)
+    placed = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("__range", F.shiftright("__at", 33))
+    sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__n")
+    in_range = F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(sizes.select("__range", before.alias("__before"))), "__range").select(
+        *[col(c) for c in df.columns], (F.col("__before") + in_range + 1).cast("int").alias(name))
+
+
 def fill_global(df: DataFrame, order_by: list[str], cols: list[str], backward: bool = False, buckets: int = 1024) -> DataFrame:
     """Forward (or backward) fill over one global series, bucket by bucket.
 

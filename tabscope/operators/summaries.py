@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabscope.functions.columns import as_double, col, is_numeric, is_temporal, present, schema_of
 from tabscope.functions.stats import safe_corr
 from tabscope.operators.longform import numeric_long
+from tabscope.operators.ordering import with_rank
 from tabscope.operators.profile import fence_pass, quartile_stats
 
 
@@ -27,11 +28,10 @@ def mean_by_group(df: DataFrame, group: str, value: str, top: int | None = None)
     v = _value(df, value)
     base = df.where(col(group).isNotNull() & _present(df, value)).select(col(group).alias("group"), v.alias("v"))
     agg = base.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"))
-    w = Window.orderBy(F.col("mean").desc(), F.col("group"))
-    out = agg.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("mean").desc(), F.col("group")]
     if top is not None:
-        out = out.where(F.col("rank") <= top)
-    return out.withColumnRenamed("group", group)
+        agg = agg.orderBy(*order).limit(top)
+    return with_rank(agg, order).withColumnRenamed("group", group)
 
 
 def rate_by_group(df: DataFrame, group: str, flag: str) -> DataFrame:
@@ -39,15 +39,13 @@ def rate_by_group(df: DataFrame, group: str, flag: str) -> DataFrame:
     v = _value(df, flag)
     base = df.where(col(group).isNotNull() & _present(df, flag)).select(col(group).alias("group"), v.alias("v"))
     agg = base.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), (100.0 * F.avg("v")).alias("rate_pct"))
-    w = Window.orderBy(F.col("rate_pct").desc(), F.col("group"))
-    return agg.withColumn("rank", F.row_number().over(w).cast("int")).withColumnRenamed("group", group)
+    return with_rank(agg, [F.col("rate_pct").desc(), F.col("group")]).withColumnRenamed("group", group)
 
 
 def count_by_group(df: DataFrame, group: str) -> DataFrame:
     """Rows per non-null group, most first (ties by group)."""
     agg = df.where(col(group).isNotNull()).groupBy(col(group).alias("group")).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.orderBy(F.col("rows").desc(), F.col("group"))
-    return agg.withColumn("rank", F.row_number().over(w).cast("int")).withColumnRenamed("group", group)
+    return with_rank(agg, [F.col("rows").desc(), F.col("group")]).withColumnRenamed("group", group)
 
 
 def crosstab_top(df: DataFrame, x: str, y: str, k: int = 25) -> DataFrame:

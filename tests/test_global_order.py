@@ -80,3 +80,11 @@ def test_text_with_a_common_start_spreads_over_ranges(spark):
     got = {r["id"]: r["__g"] for r in ordering.global_index(df, ["url", "id"], buckets=50).collect()}
     want = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0].encode(), r[1])) + [(None, 5000)]
     assert got == {i: k for k, (_, i) in enumerate(want)}
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5000])
+def test_ranks_match_single_window(spark, rows):
+    df = spark.range(rows).select((F.col("id") % 3).alias("n"), F.concat(F.lit("g"), "id").alias("g")).repartition(5)
+    order = [F.col("n").desc(), F.col("g")]
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, ordering.with_rank(df, order).collect())) == sorted(map(tuple, want.collect()))
