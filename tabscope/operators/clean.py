@@ -76,16 +76,11 @@ def column_modes(df: DataFrame, cols: list[str]) -> DataFrame:
 def impute_mode(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataFrame:
     """Nulls replaced by the column's most frequent value; other values unchanged."""
     sch = schema_of(df)
-    modes = column_modes(df, cols)
-    out = [col(k) for k in keep]
-    for c in cols:
-        m = modes.where(F.col("column_name") == c)
-        if is_numeric(sch[c]):
-            fill = m.select(F.col("mode_number").cast(sch[c])).scalar()
-        else:
-            fill = m.select(F.col("mode_text")).scalar()
-        out.append(F.coalesce(clean(c, sch[c]), fill).alias(c))
-    return df.select(*out)
+    mode = [F.col("mode_number").cast(sch[c]) if is_numeric(sch[c]) else F.col("mode_text") for c in cols]
+    # one row for all columns, so that their values are counted once
+    found = column_modes(df, cols).agg(F.struct(*[F.max(F.when(F.col("column_name") == c, m)).alias(f"s{i}") for i, (c, m) in enumerate(zip(cols, mode))]).alias("s"))
+    fills = found.scalar()
+    return df.select(*[col(k) for k in keep], *[F.coalesce(clean(c, sch[c]), fills[f"s{i}"]).alias(c) for i, c in enumerate(cols)])
 
 
 def fill_forward(df: DataFrame, partition_by: list[str], order_by: list[str], cols: list[str], keep: list[str] = ()) -> DataFrame:
