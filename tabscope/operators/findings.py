@@ -3,10 +3,11 @@ and a stored report, all assembled from the other operators as DataFrames."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscope.functions.columns import col, fields, is_numeric, is_string, kpi_columns, numeric_columns, string_columns
+from tabscope.functions.columns import as_double, col, fields, is_missing, is_numeric, is_string, kpi_columns, numeric_columns, string_columns
+from tabscope.functions.stats import half_even
 from tabscope.operators import inference as I
 from tabscope.operators import profile as P
 from tabscope.operators import summaries as S
@@ -38,21 +39,36 @@ def _ranked(parts: list[DataFrame], top_k: int | None) -> DataFrame:
     return out.where(F.col("rank") <= top_k) if top_k else out
 
 
+def _single_pass_findings(df: DataFrame, missing_pct: float, large_rows: int) -> DataFrame:
+    """Findings on KPIs, heavy missingness and size, from one wide aggregate over the table."""
+    columns, kpis = fields(df), set(kpi_columns(df))
+    sums = [F.count(F.lit(1)).alias("rows"), *[F.count_if(is_missing(n, d)).alias(f"missing{i}") for i, n, d in columns]]
+    for i, n, d in columns:
+        if n in kpis:
+            sums += [f(as_double(n, d)).alias(f"{name}{i}") for name, f in (("total", F.sum), ("average", F.avg), ("min", F.min), ("max", F.max))]
+
+    def finding(holds: Column, section: int, place: Column, kind: str, subject: str | None, value: Column, *shown: Column) -> Column:
+        return F.when(holds, F.struct(
+            F.lit(section).alias("__sec"), place.cast("bigint").alias("__pos"), F.lit(kind).alias("kind"), F.lit(subject).cast("string").alias("subject"),
+            value.cast("double").alias("value"), F.format_string(MESSAGES[kind], *shown).alias("message")))
+
+    rows = F.col("rows")
+    found = [finding(rows > large_rows, 6, F.lit(1), "size", None, rows, rows)]
+    for i, n, _ in columns:
+        missing = F.col(f"missing{i}")
+        share = F.when(rows > 0, half_even(100.0 * missing / rows, 2)).otherwise(0.0)
+        found.append(finding(share >= missing_pct, 2, i - missing * len(columns), "missing", n, share, F.lit(n), share))
+        if n in kpis:
+            shown = [F.col(f"{name}{i}") for name in ("total", "average", "min", "max")]
+            found.append(finding(shown[0].isNotNull(), 1, F.lit(i), "kpi", n, shown[0], F.lit(n), *shown))
+    return df.agg(*sums).select(F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+
+
 def insights(df: DataFrame, top_k: int = 15, strong_r: float = 0.7, missing_pct: float = 20.0,
              large_rows: int = 200000) -> DataFrame:
     """Findings in a fixed order: KPIs, heavy missingness, duplicates, outliers,
     strong correlations and a size note; cut to ``top_k``."""
-    parts = []
-    k = P.kpi_summary(df, "t")
-    ords = {n: i for i, n, _ in fields(df)}
-    kord = F.element_at(F.create_map(*[x for n, i in ords.items() for x in (F.lit(n), F.lit(i))]), F.col("column_name"))
-    parts.append(k.select(F.lit(1).alias("__sec"), kord.alias("__pos"), F.lit("kpi").alias("kind"), F.col("column_name").alias("subject"),
-                          F.col("total").alias("value"),
-                          F.format_string(MESSAGES["kpi"], "column_name", "total", "average", "min", "max").alias("message")))
-    m = P.missing_by_column(df).where(F.col("missing_pct") >= missing_pct)
-    parts.append(m.select(F.lit(2).alias("__sec"), F.col("rank").alias("__pos"), F.lit("missing").alias("kind"), F.col("column_name").alias("subject"),
-                          F.col("missing_pct").alias("value"),
-                          F.format_string(MESSAGES["missing"], "column_name", "missing_pct").alias("message")))
+    parts = [_single_pass_findings(df, missing_pct, large_rows)]
     d = P.duplicate_count(df, "t").where(F.col("duplicates") > 0)
     parts.append(d.select(F.lit(3).alias("__sec"), F.lit(1).alias("__pos"), F.lit("duplicates").alias("kind"), F.lit(None).cast("string").alias("subject"),
                           F.col("duplicates").cast("double").alias("value"),
@@ -67,10 +83,6 @@ def insights(df: DataFrame, top_k: int = 15, strong_r: float = 0.7, missing_pct:
         parts.append(c.select(F.lit(5).alias("__sec"), F.col("rank").alias("__pos"), F.lit("correlation").alias("kind"),
                               F.concat_ws(" ~ ", "column_a", "column_b").alias("subject"), F.col("r").alias("value"),
                               F.format_string(MESSAGES["correlation"], "column_a", "column_b", "r").alias("message")))
-    n = df.agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > large_rows)
-    parts.append(n.select(F.lit(6).alias("__sec"), F.lit(1).alias("__pos"), F.lit("size").alias("kind"), F.lit(None).cast("string").alias("subject"),
-                          F.col("rows").cast("double").alias("value"),
-                          F.format_string(MESSAGES["size"], "rows").alias("message")))
     return _ranked(parts, top_k)
 
 
