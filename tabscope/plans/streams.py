@@ -29,7 +29,7 @@ def feedback_stream_tally(spark: SparkSession, base: str) -> DataFrame:
 def live_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Purchases and revenue per day, kept current while purchases stream in."""
     out = new_output_dir(spark, "daily_revenue")
-    stream = table_stream(spark, base, "purchases", max_files=1)
+    stream = table_stream(spark, base, "purchases")
     daily_total_stream(stream, out, "txn_id", "ingested_at", "purchased_at", "revenue").awaitTermination()
     return read_daily_totals(spark, out).withColumnRenamed("rows", "purchases").withColumnRenamed("total", "revenue")
 

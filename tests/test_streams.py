@@ -13,7 +13,7 @@ from tabscope.operators.clean import latest_per_key
 from tabscope.plans.tables import table
 from tabscope.sources.feedback import feedback_tally
 from tabscope.streaming.current_table import committed_batches, committed_snapshots, read_current
-from tabscope.streaming.jobs import append_stream, daily_total_stream, read_daily_totals, table_stream, tally_stream, upsert_stream
+from tabscope.streaming.jobs import STATE_STORE, append_stream, daily_total_stream, read_daily_totals, table_stream, tally_stream, upsert_stream
 
 
 def _write_parts(df, folder, name, cuts, order_col):
@@ -142,3 +142,27 @@ def test_daily_totals_follow_corrections_between_days(spark):
         pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{incoming}/sales.parquet/part-{i}.parquet")
         daily_total_stream(table_stream(spark, incoming, "sales", max_files=1), out, "id", "sent", "at", "amount").awaitTermination()
         assert {r["day"].day: (r["rows"], r["total"]) for r in read_daily_totals(spark, out).collect()} == totals
+
+
+def test_micro_batches_follow_bytes_not_files(spark):
+    incoming, out = tempfile.mkdtemp(prefix="tabscope-in-"), tempfile.mkdtemp(prefix="tabscope-out-")
+    os.makedirs(f"{incoming}/votes.parquet")
+    for i in range(6):
+        pq.write_table(spark.createDataFrame([(i % 4, i)], "id int, sent int").toArrow(), f"{incoming}/votes.parquet/part-{i}.parquet")
+    for name, options, batches in (("all", {}, 1), ("each", {"max_bytes": 1}, 6)):
+        upsert_stream(table_stream(spark, incoming, "votes", **options), f"{out}/{name}", f"{out}/{name}_progress", ["id"], "sent").awaitTermination()
+        assert len(committed_batches(spark, f"{out}/{name}")) == batches
+        current = read_current(spark, f"{out}/{name}", "id int, sent int", ["id"], "sent")
+        assert sorted(map(tuple, current.collect())) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+
+
+def test_daily_totals_keep_versions_on_disk(spark):
+    incoming, out = tempfile.mkdtemp(prefix="tabscope-in-"), tempfile.mkdtemp(prefix="tabscope-out-")
+    os.makedirs(f"{incoming}/sales.parquet")
+    rows = spark.createDataFrame([(1, 1, datetime.datetime(2024, 1, 1), 2.0)], "id long, sent int, at timestamp_ntz, amount double")
+    pq.write_table(rows.toArrow(), f"{incoming}/sales.parquet/part-0.parquet")
+    setting = spark.conf.get(STATE_STORE, None)
+    query = daily_total_stream(table_stream(spark, incoming, "sales"), out, "id", "sent", "at", "amount")
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(STATE_STORE, None) == setting
