@@ -5,8 +5,9 @@ the number of distinct values. Here each target rank is first bracketed with
 a quantile sketch (``percentile_approx``, rank error n/accuracy), then one
 more pass counts the values below each bracket and ranks only the values
 inside it. The bracket is widened for small groups so it always contains the
-target ranks; for large groups it holds about 6 n / accuracy values. When
-``max_bracket`` is given and a bracket still holds more values than that,
+target ranks; for large groups it holds a fifth of a percent of the values, and
+any number of copies of its two ends. Equal values are counted, not kept, so only
+distinct ones matter. When ``max_bracket`` is given and a bracket may still hold more distinct values than that,
 extra passes cut it into equal-width cells, count them exactly and keep the
 cells around the target ranks, until the bracket is small; only bracket
 values are ever ranked together.
@@ -72,16 +73,23 @@ def _narrow(vals: DataFrame, stats: DataFrame, keys: list[str], k: int, few_grou
 
 
 def _bracket_sizes(vals: DataFrame, stats: DataFrame, keys: list[str], k: int, few_groups: bool) -> int:
-    """The largest number of values inside any bracket (one number reaches the driver)."""
+    """About the largest number of distinct values inside any bracket (one number reaches the driver)."""
     bounds = stats.select(*keys, *[c for i in range(k) for c in (f"__lo{i}", f"__hi{i}")])
     joined = join_keys(vals, bounds, keys, broadcast=few_groups)
-    inside = [F.count_if((F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}"))).alias(f"__m{i}") for i in range(k)]
+    inside = [F.approx_count_distinct(F.when((F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}")), F.col("__v"))).alias(f"__m{i}")
+              for i in range(k)]
     per = joined.groupBy(*keys).agg(*inside)
     biggest = F.col("__m0") if k == 1 else F.greatest(*[F.col(f"__m{i}") for i in range(k)])
     top = per.agg(F.max(biggest)).first()[0]
     return int(top or 0)
 
 
+def _most_distinct(n: int, offsets: list[float], eps: float) -> float:
+    """The most distinct values that a first bracket can hold in a group of ``n``: both ends, and the ranks between them with the sketch's error."""
+    wide = next((o for o in offsets if n and o >= 3 * eps + 3 / n), 1.0)
+    return min(n, (2 * wide + 4 * eps) * n + 2)
+
+
 def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000,
                     extra: list[Column] = (), value: str = "value", few_groups: bool = True,
                     max_bracket: int | None = 5_000_000, cells: int = 1000, max_rounds: int = 4) -> DataFrame:
@@ -121,7 +129,7 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
         rows = stats.collect()
         stats = long.sparkSession.createDataFrame(rows, stats.schema)
         first = stats
-        largest = max([r["n"] for r in rows], default=0)
+        largest = max([_most_distinct(r["n"], offs, eps) for r in rows], default=0)
     vals = long.where(v.isNotNull()).select(*keys, v.alias("__v"))
     if max_bracket is not None and (largest is None or largest > max_bracket):
         rounds = 0

@@ -195,3 +195,12 @@ def test_sample_text_uses_shortest_form(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(_sample_text("x", T.DoubleType())).collect()]
     assert got == [repr(round(v, 4)) for v in vals]
+
+
+def test_quantiles_of_a_repeated_value_need_no_narrowing(spark, monkeypatch):
+    from tabscope.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "_narrow", lambda *_: pytest.fail("copies of one value can't be cut apart"))
+    df = spark.range(2000).selectExpr("1 as g", "cast(if(id < 1900, 0, id) as double) as value")
+    row = quantiles.exact_quantiles(df, ["g"], [0.25, 0.5, 0.99], accuracy=100, max_bracket=500).first()
+    assert (row["n"], row["q0"], row["q1"], row["q2"]) == (2000, 0.0, 0.0, pytest.approx(1979.01))
