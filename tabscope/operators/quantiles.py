@@ -135,6 +135,8 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
         rounds = 0
         while rounds < max_rounds and _bracket_sizes(vals, stats, keys, len(probs), few_groups) > max_bracket:
             stats = _narrow(vals, stats, keys, len(probs), few_groups, cells)
+            if few_groups:  # else each round would repeat all passes before it
+                stats = long.sparkSession.createDataFrame(stats.collect(), stats.schema)
             rounds += 1
     bounds = stats.select(*keys, *[c for i in range(len(probs)) for c in (f"__lo{i}", f"__hi{i}")])
     joined = join_keys(vals, bounds, keys, broadcast=few_groups)
