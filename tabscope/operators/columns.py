@@ -145,16 +145,23 @@ def _sample_text(name: str, dt) -> F.Column:
 def column_samples(df: DataFrame, order_by: list[str], k: int = 5) -> DataFrame:
     """Each column's role and its first k non-null values (in ``order_by`` order) as text.
 
-    The per-column ranking is a limited window, run as a partial top-k in each
-    task before the shuffle, so no column's values are gathered in one place.
+    Only rows that can be among a column's first k are ranked. Rows are dealt over
+    slots; the k-th smallest of the slots' first values has k rows up to it, so
+    no later row is wanted.
     """
     fs = fields(df)
-    roles = column_stats(df).select("column_name", _role_expr(df).alias("role"))
+    by_levels = [name for _, name, dt in fs if not is_numeric(dt) and not is_temporal(dt)]  # the type tells the role of all others
+    roles = column_stats(df, only=by_levels).select("column_name", _role_expr(df).alias("role"))
+    first = col(order_by[0])
+    slots = df.groupBy(F.pmod(F.monotonically_increasing_id(), F.lit(64 * k)).alias("__slot")).agg(*[
+        F.min(F.when(_sample_text(name, dt).isNotNull(), first)).alias(f"__m{i}") for i, name, dt in fs])
+    last = slots.agg(*[F.get(F.array_sort(F.collect_list(f"__m{i}")), F.lit(k - 1)).alias(f"__last{i}") for i, _, _ in fs])
+    wanted = lambda i: F.col(f"__last{i}").isNull() | (first <= F.col(f"__last{i}"))
     items = F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.lit(i).alias("ordinal"), _sample_text(name, dt).alias("sample"))
+        F.struct(F.lit(name).alias("column_name"), F.lit(i).alias("ordinal"), F.when(wanted(i), _sample_text(name, dt)).alias("sample"))
         for i, name, dt in fs
     ])
-    long = df.select(*[col(c).alias(f"__o{j}") for j, c in enumerate(order_by)], F.inline(items)).where(F.col("sample").isNotNull())
+    long = df.crossJoin(F.broadcast(last)).select(*[col(c).alias(f"__o{j}") for j, c in enumerate(order_by)], F.inline(items)).where(F.col("sample").isNotNull())
     w = Window.partitionBy("column_name").orderBy(*[F.col(f"__o{j}").asc_nulls_last() for j in range(len(order_by))], F.col("sample"))
     top = long.withColumn("sample_no", F.row_number().over(w)).where(F.col("sample_no") <= k)
     return top.join(F.broadcast(roles), "column_name").select(

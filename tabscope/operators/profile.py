@@ -40,7 +40,7 @@ def _census_present(name: str, dt: T.DataType) -> F.Column:
     return col(name) if isinstance(dt, (T.MapType, T.VariantType)) else clean(name, dt)
 
 
-def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> DataFrame:
+def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True, only: list[str] | None = None) -> DataFrame:
     """One row per column: name, ordinal, type, rows, non-null, missing, distinct non-null.
 
     NaN counts as missing. Without ``distinct``, all counts are one wide
@@ -48,11 +48,13 @@ def column_stats(df: DataFrame, distinct: bool = True, exact: bool = True) -> Da
     stage; counts are a partial aggregate per column, and exact distinct counts first collapse each (column, value) pair map-side, so only
     distinct pairs are shuffled. With ``exact=False`` distinct counts come
     from a HyperLogLog++ sketch per column (1% relative error) and nothing but
-    the sketches is shuffled.
+    the sketches is shuffled. With ``only``, the values of other columns are not
+    compared, and their distinct count is 0.
     """
     fs = fields(df)
+    value = lambda name, dt: _census_value(name, dt) if only is None or name in only else F.lit(None).cast("string")
     items = F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), _census_value(name, dt).alias("value"),
+        F.struct(F.lit(i).alias("ordinal"), value(name, dt).alias("value"),
                  _census_present(name, dt).isNotNull().alias("present"))
         for i, name, dt in fs
     ])

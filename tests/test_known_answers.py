@@ -204,3 +204,23 @@ def test_quantiles_of_a_repeated_value_need_no_narrowing(spark, monkeypatch):
     df = spark.range(2000).selectExpr("1 as g", "cast(if(id < 1900, 0, id) as double) as value")
     row = quantiles.exact_quantiles(df, ["g"], [0.25, 0.5, 0.99], accuracy=100, max_bracket=500).first()
     assert (row["n"], row["q0"], row["q1"], row["q2"]) == (2000, 0.0, 0.0, pytest.approx(1979.01))
+
+
+def test_column_stats_compares_only_the_values_asked_for(spark):
+    from tabscope.operators.profile import column_stats
+
+    df = spark.createDataFrame([(1, "a", 1.0), (2, "b", None), (3, None, float("nan"))], "n int, s string, d double")
+    found = {r["column_name"]: (r["rows"], r["non_null"], r["missing"], r["distinct_non_null"]) for r in column_stats(df, only=["s"]).collect()}
+    assert found == {"n": (3, 3, 0, 0), "s": (3, 2, 1, 2), "d": (3, 1, 2, 0)}
+
+
+def test_column_samples_with_ties_gaps_and_missing_order(spark):
+    from tabscope.operators.columns import column_samples
+
+    df = spark.range(3000).selectExpr(
+        "if(id < 2990, cast(id div 7 as int), null) as at", "id", "if(id % 1000 = 999, concat('s', id), null) as rare",
+        "if(id >= 2990, concat('t', id), null) as late").repartition(7)
+    found: dict[str, list[str]] = {}
+    for r in column_samples(df, ["at", "id"]).orderBy("column_name", "sample_no").collect():
+        found.setdefault(r["column_name"], []).append(r["sample"])
+    assert found == {"at": ["0"] * 5, "id": ["0", "1", "2", "3", "4"], "rare": ["s999", "s1999", "s2999"], "late": [f"t{i}" for i in range(2990, 2995)]}
