@@ -113,6 +113,27 @@ def _sqlite_row_number(con, table: str) -> str | None:
     return next((n for n in ("rowid", "_rowid_", "oid") if n not in columns), None)
 
 
+def _sqlite_column(values: tuple, kind: str):
+    """Values of one column as an Arrow array of the Spark type ``kind``.
+
+    Arrow converts a whole column at once. SQLite lets any value stand in any
+    column, so what Arrow refuses is converted value by value.
+    """
+    import pandas as pd
+    import pyarrow as pa
+
+    target = {"bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}.get(kind, pa.string())
+    try:
+        return pa.array(values, pa.string()).cast(target) if kind == "timestamp_ntz" else pa.array(values, target)
+    except (pa.ArrowException, TypeError, OverflowError):
+        if kind == "double":
+            return pa.array([None if v is None else float(v) for v in values], target)
+        if kind not in ("timestamp_ntz", "date"):
+            raise
+    parsed = pd.to_datetime(pd.Series(values, dtype=object), format="ISO8601")
+    return pa.array(parsed.dt.date if kind == "date" else parsed, type=target, from_pandas=True)
+
+
 class SqliteReader(DataSourceReader):
     def __init__(self, options, schema):
         self.paths = json.loads(options["paths"])
@@ -134,13 +155,10 @@ class SqliteReader(DataSourceReader):
         return [part for p in self.paths for part in row_ranges(p, self.split_bytes, self._ends)]
 
     def read(self, partition):
-        import pandas as pd
         import pyarrow as pa
 
         path, low, high = partition.value
         con = _sqlite_open(path)
-        arrow = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(),
-                 "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}
         try:
             sql = _sqlite_sql(con, self.table, self.query, self.limit)
             if sql is None:
@@ -152,21 +170,11 @@ class SqliteReader(DataSourceReader):
             cur = con.execute(sql)
             places = column_places([d[0] for d in cur.description], names[:-1], path)
             while True:
-                chunk = cur.fetchmany(65536)
+                chunk = cur.fetchmany(8192)
                 if not chunk:
                     break
-                cols = []
-                for j, f in zip(places, fields):
-                    t = f.dataType.simpleString()
-                    vals = [None if j is None else r[j] for r in chunk]
-                    if t in ("timestamp_ntz", "date"):
-                        parsed = pd.to_datetime(pd.Series(vals, dtype=object), format="ISO8601")
-                        arr = pa.array(parsed.dt.date if t == "date" else parsed, type=arrow[t], from_pandas=True)
-                    elif t == "double":
-                        arr = pa.array([None if v is None else float(v) for v in vals], type=pa.float64())
-                    else:
-                        arr = pa.array(vals, type=arrow.get(t, pa.string()))
-                    cols.append(arr)
+                found = list(zip(*chunk))
+                cols = [_sqlite_column((None,) * len(chunk) if j is None else found[j], f.dataType.simpleString()) for j, f in zip(places, fields)]
                 cols.append(pa.array([path] * len(chunk), pa.string()))
                 yield pa.RecordBatch.from_arrays(cols, names=names)
         finally:

@@ -255,3 +255,14 @@ def test_sqlite_query_keeps_types(spark):
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["bigint", "timestamp_ntz", "double", "string"]
     r = got.first()
     assert (r["id"], r["at"], r["doubled"]) == (1, dt.datetime(2024, 1, 2, 3, 4, 5, 6), 3.0)
+
+
+def test_sqlite_columns_keep_values_that_differ_from_their_type(spark, tmp_path):
+    path = str(tmp_path / "odd.sqlite")
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE t (at TIMESTAMP, v DOUBLE)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", [("9999-12-31 00:00:00.000001", 1), (None, None), ("2024-02-29", 2**53 + 1)])
+    con.commit()
+    con.close()
+    got = databases.sqlite_scan(spark, [path]).selectExpr("cast(at AS string)", "v").collect()
+    assert [tuple(r) for r in got] == [("9999-12-31 00:00:00.000001", 1.0), (None, None), ("2024-02-29 00:00:00", float(2**53 + 1))]
