@@ -244,9 +244,9 @@ def _duck_open(path: str):
 
 
 def _duck_first_table(con) -> str | None:
-    row = con.execute(
-        "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' ORDER BY table_name LIMIT 1").fetchone()
-    return row[0] if row else None
+    rows = con.execute(
+        "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' ORDER BY table_name LIMIT 1").fetchall()
+    return rows[0][0] if rows else None
 
 
 def _duck_sql(con, table, query, limit):
@@ -316,7 +316,9 @@ class DuckReader(DataSourceReader):
             sql = _duck_sql(con, self.table, self.query, self.limit)
             if sql is None:
                 return
-            reader = con.execute(_in_range(sql, "rowid", low, high)).to_arrow_reader(65536)
+            con.sql("SET threads = 1")  # the task has one core, and each thread holds rows of its own
+            # a relation gives its rows as they are read; the result of execute() is held whole
+            reader = con.sql(_in_range(sql, "rowid", low, high)).to_arrow_reader(8192)
             names = [f.name for f in self.schema.fields]
             places = column_places(reader.schema.names, names[:-1], path)
             for batch in reader:
@@ -355,7 +357,7 @@ class DuckSource(DataSource):
                 sql = _duck_sql(con, self.options.get("table"), self.options.get("query"), 0)
                 if sql is None:
                     continue
-                sch = con.execute(sql).to_arrow_table().schema
+                sch = con.sql(sql).to_arrow_table().schema
                 return ", ".join([f"`{f.name}` {_arrow_to_spark(f.type)}" for f in sch] + ["source_file string"])
             finally:
                 con.close()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import os
 import sqlite3
 import tempfile
@@ -11,6 +12,7 @@ import zipfile
 
 import duckdb
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabscope.sources import databases, feedback, parsers, uploads
 
@@ -266,3 +268,20 @@ def test_sqlite_columns_keep_values_that_differ_from_their_type(spark, tmp_path)
     con.close()
     got = databases.sqlite_scan(spark, [path]).selectExpr("cast(at AS string)", "v").collect()
     assert [tuple(r) for r in got] == [("9999-12-31 00:00:00.000001", 1.0), (None, None), ("2024-02-29 00:00:00", float(2**53 + 1))]
+
+
+def test_duckdb_rows_are_not_held_whole(tmp_path):
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    path = str(tmp_path / "long.duckdb")
+    with duckdb.connect(path) as con:
+        con.execute("CREATE TABLE t AS SELECT range // 100000 AS a, range // 100000 AS b FROM range(20000000)")
+    reader = databases.DuckReader({"paths": json.dumps([path])}, StructType().add("a", "long").add("b", "long").add("source_file", "string"))
+    before, rows, most = resident(), 0, 0
+    for part in reader.partitions():
+        for batch in reader.read(part):
+            rows, most = rows + batch.num_rows, max(most, resident())
+    assert rows == 20_000_000
+    assert most - before < 150 << 20  # all rows take 320 MB
