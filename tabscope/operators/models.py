@@ -1,17 +1,19 @@
-"""Baseline models with MLlib random forests, and their scores."""
+"""Baseline random forests, and their scores."""
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscope.functions.columns import col, fields, is_numeric, is_string, is_temporal
 from tabscope.operators.features import indicator_columns, level_lists
+from tabscope.operators.forest import fit_forest
 
 
 WIDE_SLOTS = 32
@@ -80,9 +82,22 @@ def train_forest_regressor(train: DataFrame, features: list[str], label: str, tr
     """Fit a random-forest regressor over all features at each split."""
     x, names, numeric, levels = design_matrix(train, features)
     x = x.withColumn("__label", col(label).cast("double"))
-    rf = RandomForestRegressor(featuresCol="features", labelCol="__label", numTrees=trees, seed=seed,
-                               featureSubsetStrategy="all", maxDepth=max_depth)
-    return _pipeline(len(names), numeric, rf).fit(x), names, levels
+    stages = []
+    if numeric:
+        stages.append(Imputer(inputCols=numeric, outputCols=numeric, strategy="median").fit(x))
+        x = stages[0].transform(x)
+    numbers = [int(c.removeprefix("__f")) for c in numeric]
+    stages.append(fit_forest(x, _indicator_groups(len(names), numbers, levels), numbers, "__label", trees, seed, max_depth))
+    return PipelineModel(stages), names, levels
+
+
+def _indicator_groups(n_features: int, numbers: list[int], levels: dict[str, list[str]]) -> list[list[int]]:
+    """Places of the indicators of each string column, in the order of ``feature_exprs``."""
+    sizes = [len(found) - 1 for found in levels.values() if len(found) > 1]
+    places = [i for i in range(n_features) if i not in numbers]
+    sizes += [WIDE_SLOTS] * ((len(places) - sum(sizes)) // WIDE_SLOTS)
+    ends = list(accumulate(sizes))
+    return [places[end - size:end] for size, end in zip(sizes, ends)]
 
 
 def apply_model(model: PipelineModel, df: DataFrame, features: list[str], levels: dict[str, list[str]]) -> DataFrame:
